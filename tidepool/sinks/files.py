@@ -26,9 +26,13 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 def read_csv_table(spark: SparkSession, path: str,
                    schema: str = schemas.READING_CSV_OUT) -> DataFrame:
-    """Read a folder of headerless CSV files with a declared schema; malformed lines fail."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
-            .csv(path))
+    """Read a folder of headerless CSV files with a declared schema; malformed lines fail.
+
+    An unquoted empty field reads as null and a quoted empty field as the empty string: the
+    reader's null marker is a character that never occurs in the data, so only truly empty
+    fields become null."""
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("mode", "FAILFAST").csv(path))
 
 
 def write_by_outcome(tagged: DataFrame, path: str, flag: str = "accepted") -> None:
