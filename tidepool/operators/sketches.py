@@ -76,12 +76,13 @@ def misra_gries(df: DataFrame, item_col: str, k: int,
     return df.select(*cols).mapInPandas(summarise, schema)
 
 
-def frequent_items(df: DataFrame, item_col: str, k: int,
-                   group_cols: Sequence[str] = ()) -> DataFrame:
-    """Candidates with upper-bound estimates: (groups, item, est, lower, N, D) where
-    lower <= true <= est = lower + D and D <= N / (k+1)."""
+def combine_summaries(summaries: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Merge summary rows (groups, item, mg, dec, n) into estimates per group and item:
+    (groups, item, est, lower, N, D) with lower <= true <= est = lower + D.
+
+    Summaries of disjoint parts of a group (tasks, or time panes of a window) may be mixed
+    freely: the sums stay within D <= N / (k+1)."""
     group_cols = list(group_cols)
-    summaries = misra_gries(df, item_col, k, group_cols)
     key = group_cols or ["_all"]
     if not group_cols:
         summaries = summaries.withColumn("_all", F.lit(0))
@@ -95,3 +96,10 @@ def frequent_items(df: DataFrame, item_col: str, k: int,
     out = (candidates.join(totals, key, "inner")
            .withColumn("est", F.col("lower") + F.col("D")))
     return out.drop("_all") if not group_cols else out
+
+
+def frequent_items(df: DataFrame, item_col: str, k: int,
+                   group_cols: Sequence[str] = ()) -> DataFrame:
+    """Candidates with upper-bound estimates: (groups, item, est, lower, N, D) where
+    lower <= true <= est = lower + D and D <= N / (k+1)."""
+    return combine_summaries(misra_gries(df, item_col, k, group_cols), group_cols)

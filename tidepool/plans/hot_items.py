@@ -144,18 +144,21 @@ def hot_items_late_views(spark: SparkSession, data_dir: str,
 def hot_items_approx(spark: SparkSession, data_dir: str, counters: int = 499) -> DataFrame:
     """Approximate hot items in bounded memory.
 
-    Each task keeps at most ``counters`` item counters per window (a mergeable Misra-Gries
-    summary), so memory does not grow with the number of distinct items. Estimates never fall
-    below the true count and exceed it by at most N / (counters + 1) for a window of N views.
+    Each task keeps at most ``counters`` item counters per five-minute pane (a mergeable
+    Misra-Gries summary), so memory does not grow with the number of distinct items. The small
+    pane summaries are then fanned out to the 12 windows each pane belongs to and summed.
+    Estimates never fall below the true count and exceed it by at most N / (counters + 1) for
+    a window of N views.
     """
-    views = page_views(spark, data_dir)
     per_window = WINDOW_SECONDS // SLIDE_SECONDS
-    slot = F.floor(F.col("timestamp") / SLIDE_SECONDS).cast("bigint")
-    memberships = (views.select("item_id", slot.alias("_slot"),
-                                F.explode(F.sequence(F.lit(1), F.lit(per_window))).alias("_j"))
-                   .select("item_id",
-                           ((F.col("_slot") + F.col("_j")) * SLIDE_SECONDS).alias("_end")))
-    est = sketches.frequent_items(memberships, "item_id", counters, group_cols=["_end"])
+    views = page_views(spark, data_dir).select(
+        "item_id", F.floor(F.col("timestamp") / SLIDE_SECONDS).cast("bigint").alias("_slot"))
+    panes = sketches.misra_gries(views, "item_id", counters, group_cols=["_slot"])
+    fanned = panes.select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(per_window))).alias("_j")).select(
+        ((F.col("_slot") + F.col("_j")) * SLIDE_SECONDS).alias("_end"),
+        "item", "mg", "dec", "n")
+    est = sketches.combine_summaries(fanned, ["_end"])
     ranked = ranking.top_n_per_group(
         est.select(F.col("_end"), F.col("item").alias("item_id"),
                    F.col("est").cast("bigint").alias("est_cnt")),
