@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import ranking
+from tidepool.operators.changelog import retract_changes
 from tidepool.operators.parsing import (
     accepted_rows, rejected_rows, tag_behavior_lines, tag_sensor_messages)
 from tidepool.operators.wordcount import words
@@ -280,3 +281,77 @@ def rolling_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling fold from keyed state on the reading stream."""
     return _keyed_stream_job(spark, data_dir, stateful.rolling_fold_stream,
                              stateful.READING_SCHEMA, "rolling_reduce")
+
+
+# --- Retract stream of the hot-items ranking ----------------------------------------------------
+
+TOP_SCHEMA = "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, row_num BIGINT"
+
+
+def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 millisecond",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hot items as a retract stream: per micro-batch, each change of a window's top five as a
+    withdrawal of the old row and an addition of the new one.
+
+    Window counts run in update mode, so a batch carries the new totals of the (window, item)
+    pairs it changed. Counts only grow, so an item that neither changed nor was in a window's
+    previous top five cannot enter it: the new top five is ranked from the previous top five
+    (with updated counts) and the changed items alone. The current top five per window is kept
+    as a versioned folder, one version per batch, so a replayed batch recomputes the same
+    changes. Returns every change row with its batch id, in the order a consumer applies them.
+    """
+    root = new_work_dir(spark, "hot_items_changelog")
+    checkpoint, changes_dir, tops_dir = f"{root}/checkpoint", f"{root}/changes", f"{root}/top"
+    counts = (stream_table(spark, data_dir, "user_behavior", max_files_per_trigger)
+              .withColumn("ts", F.timestamp_seconds("timestamp"))
+              .withWatermark("ts", delay)
+              .where(F.col("behavior") == "pv")
+              .groupBy(F.window("ts", HOT_WINDOW, HOT_SLIDE), "item_id")
+              .agg(F.count(F.lit(1)).alias("cnt")))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("item_id", "cnt", F.col("window.end").alias("window_end"))
+        if batch_id == 0:
+            old = spark.createDataFrame([], TOP_SCHEMA)
+        else:
+            old = spark.read.schema(TOP_SCHEMA).parquet(f"{tops_dir}/v={batch_id - 1}")
+        touched = changed.select("window_end").distinct()
+        old_touched = old.join(touched, "window_end", "left_semi").select(*old.columns)
+        pool = (old_touched.select("item_id", "cnt", "window_end")
+                .join(changed.select("item_id", "window_end"), ["item_id", "window_end"],
+                      "left_anti")
+                .unionByName(changed))
+        new_touched = _rank_windows(pool)
+        new_top = (old.join(touched, "window_end", "left_anti").select(*old.columns)
+                   .unionByName(new_touched))
+        new_top.write.mode("overwrite").parquet(f"{tops_dir}/v={batch_id}")
+        write_batch(retract_changes(old_touched, new_touched), changes_dir, batch_id)
+
+    run_until_done(counts.writeStream.outputMode("update").foreachBatch(deliver), checkpoint)
+    return (read_batches(spark, changes_dir, TOP_SCHEMA + ", is_add BOOLEAN")
+            .withColumn("batch", F.col("batch").cast("bigint"))
+            .select("batch", "is_add", "item_id", "cnt", "window_end", "row_num"))
+
+
+# --- Rising alert with processing-time timers ---------------------------------------------------
+
+def rising_alert_processing_time(spark: SparkSession, data_dir: str,
+                                 timer_ms: int = 1000, trigger: str = "1 second",
+                                 run_seconds: float = 20.0) -> DataFrame:
+    """The rising alert on wall-clock timers: a rise starts a ``timer_ms`` processing-time timer
+    when none is pending, a fall cancels it, and a timer that expires emits an alert.
+
+    Wall-clock timers only fire while the query runs, so this bounded run keeps the stream going
+    for ``run_seconds`` (long enough to consume the input and let pending timers expire), then
+    stops it and returns the alerts delivered so far."""
+    checkpoint, out = _work(spark, "rising_alert_processing_time")
+    readings = stream_table(spark, data_dir, "sensor_readings").where(
+        F.col("temperature").isNotNull())
+    alerts = stateful.rising_alert_wall_clock(readings, timer_ms)
+    query = (alerts.writeStream.outputMode("append").format("parquet").option("path", out)
+             .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())
+    try:
+        query.awaitTermination(run_seconds)
+    finally:
+        query.stop()
+    return spark.read.schema(stateful.WALL_CLOCK_ALERT_SCHEMA).parquet(out)

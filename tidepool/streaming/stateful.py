@@ -69,3 +69,48 @@ def rolling_fold_stream(readings: DataFrame, bump: float = 10.0) -> DataFrame:
     ship_package(readings.sparkSession)
     return readings.groupBy("id").applyInPandasWithState(
         step, READING_SCHEMA, "first_ts BIGINT, n BIGINT", "append", GroupStateTimeout.NoTimeout)
+
+
+WALL_CLOCK_ALERT_SCHEMA = "id STRING, fired_at TIMESTAMP, message STRING"
+
+
+def rising_alert_wall_clock(readings: DataFrame, timer_ms: int = 1000,
+                            message: str = "温度连续上升") -> DataFrame:
+    """Rising alert on processing-time timers (the alert text means "temperature keeps rising").
+
+    State per sensor: the previous temperature and whether a timer is pending. Within a batch,
+    rows are taken in arrival order: a rise with no pending timer starts one, a fall cancels it.
+    A pending timer is registered as the group's processing-time timeout; when it expires with
+    no new rows for the sensor, the alert is emitted and the timer cleared.
+    """
+    from datetime import datetime, timezone
+
+    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            prev, _ = state.get
+            state.update((prev, False))
+            yield pd.DataFrame({"id": pd.Series([sensor], dtype=object),
+                                "fired_at": [datetime.now(timezone.utc).replace(tzinfo=None)],
+                                "message": pd.Series([sensor + message], dtype=object)})
+            return
+        rows = _gather(chunks)
+        prev, pending = state.get if state.exists else (None, False)
+        for t in rows["temperature"].to_numpy(dtype="float64"):
+            if prev is not None:
+                if t > prev and not pending:
+                    pending = True
+                elif t < prev:
+                    pending = False
+            prev = float(t)
+        state.update((prev, pending))
+        if pending:
+            state.setTimeoutDuration(timer_ms)
+        yield pd.DataFrame({"id": pd.Series([], dtype=object),
+                            "fired_at": pd.Series([], dtype="datetime64[us]"),
+                            "message": pd.Series([], dtype=object)})
+
+    ship_package(readings.sparkSession)
+    return readings.groupBy("id").applyInPandasWithState(
+        step, WALL_CLOCK_ALERT_SCHEMA, "prev DOUBLE, pending BOOLEAN", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
