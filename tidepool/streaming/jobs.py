@@ -310,7 +310,9 @@ def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 mill
               .agg(F.count(F.lit(1)).alias("cnt")))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("item_id", "cnt", F.col("window.end").alias("window_end"))
+        # The batch feeds several writes; keep it so its stateful plan runs once.
+        changed = batch.select("item_id", "cnt",
+                               F.col("window.end").alias("window_end")).persist()
         if batch_id == 0:
             old = spark.createDataFrame([], TOP_SCHEMA)
         else:
@@ -322,10 +324,13 @@ def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 mill
                       "left_anti")
                 .unionByName(changed))
         new_touched = _rank_windows(pool)
+        new_touched = new_touched.persist()
         new_top = (old.join(touched, "window_end", "left_anti").select(*old.columns)
                    .unionByName(new_touched))
         new_top.write.mode("overwrite").parquet(f"{tops_dir}/v={batch_id}")
         write_batch(retract_changes(old_touched, new_touched), changes_dir, batch_id)
+        new_touched.unpersist()
+        changed.unpersist()
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(deliver), checkpoint)
     return (read_batches(spark, changes_dir, TOP_SCHEMA + ", is_add BOOLEAN")
