@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as that SQL run in DuckDB,
+"""Every job with an expected-result SQL statement returns the same rows as that SQL run in DuckDB,
 on the regular tables and on the small tables with nulls, repeats and duplicate keys."""
 
 import pytest
@@ -71,12 +71,12 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_batch_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_batch_job_matches_expected_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(to_pandas(job(spark, data_dir)), duck_frame(data_dir, sql))
 
 
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_reference_sql(spark, data_root, job, sql):
+def test_stream_job_matches_expected_sql(spark, data_root, job, sql):
     data_dir = f"{data_root}/sf0.001"
     assert_same_rows(to_pandas(job(spark, data_dir)), duck_frame(data_dir, sql))

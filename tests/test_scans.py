@@ -80,7 +80,7 @@ def test_watermark_running_max(df, rows, chunk):
         best = r[2] if best is None else max(best, r[2])
 
 
-def _rising_reference(rows, horizon):
+def _rising_fold(rows, horizon):
     """A direct per-sensor fold in (timestamp, seq) order."""
     out = []
     for sensor, seq_rows in _by_key(rows, lambda r: (r[2], r[0])).items():
@@ -105,7 +105,7 @@ def _rising_reference(rows, horizon):
 def test_rising_alerts_match_fold(df, rows, horizon, chunk):
     got = sorted((r.id, r.deadline) for r in keyed.rising_alerts(
         df, horizon=horizon, chunk_seconds=chunk).collect())
-    assert got == _rising_reference(rows, horizon)
+    assert got == _rising_fold(rows, horizon)
 
 
 def test_running_word_count_spans_chunks(spark):

@@ -56,7 +56,7 @@ def db_query_job(spark: SparkSession, data_dir: str, sensor: str | None = None)
                      args={"sensor": sensor})
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 DB_UPSERT_SQL = """
 WITH latest AS (

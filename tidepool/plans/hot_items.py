@@ -177,7 +177,7 @@ def user_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 18
     return sessions.select("user_id", "session_start", "session_end", "cnt", "views")
 
 
-# Reference SQL (DuckDB dialect) over tables named like the project tables.
+# Expected results as SQL (DuckDB dialect) over tables named like the project tables.
 
 SLIDING_ITEM_COUNTS_SQL = """
 SELECT item_id, make_timestamp(((timestamp // 300) + j) * 300 * 1000000) AS window_end,

@@ -75,7 +75,7 @@ def window_min_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("id", "window_end").agg(F.min("temperature").alias("min_temperature"))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 _AUDIT_CTE = """
 WITH a AS (

@@ -139,7 +139,7 @@ def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"), F.max("temperature").alias("max_temperature"))
 
 
-# Reference SQL (DuckDB dialect) over tables named like the project tables.
+# Expected results as SQL (DuckDB dialect) over tables named like the project tables.
 
 SENSOR_WINDOW_STATS_SQL = """
 SELECT id, make_timestamp((timestamp // 10) * 10 * 1000000) AS window_start,

@@ -55,7 +55,7 @@ def topic_latest_table(spark: SparkSession, data_dir: str, parsed: DataFrame) ->
     return merge_upsert(prior, latest_temperatures(parsed, "msg_offset"), "sensor")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 _LENIENT_CTE = r"""
 WITH f AS (

@@ -51,7 +51,7 @@ def word_count_approx(spark: SparkSession, data_dir: str, counters: int = 1999,
             .select(F.col("item").alias("word"), F.col("est").cast("bigint").alias("est_cnt")))
 
 
-# Reference SQL (DuckDB dialect). Tokens follow a JVM split(" "): an empty line is one empty
+# Expected results as SQL (DuckDB dialect). Tokens follow a JVM split(" "): an empty line is one empty
 # token, a line of spaces none, otherwise trailing spaces are dropped before cutting.
 
 _TOKENS_CTE = """
