@@ -109,3 +109,30 @@ def test_word_count_stream_resumes(spark, tmp_path, data_root):
     want = wordcount.word_count(spark.read.parquet(f"{data_dir}/text_lines.parquet"),
                                 drop_empty=True)
     assert sorted(tuple(r) for r in results.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_punctuated_watermark_closes_windows_only_on_markers(spark, tmp_path):
+    from tidepool.streaming.watermarks import punctuated_session, punctuated_window_counts
+    session = punctuated_session(spark)
+    batches = [[("m", 101), ("b", 102), ("b", 500)], [("b", 600)], [("b", 103)], [("m", 115)]]
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    files = []
+    for i, rows in enumerate(batches):
+        part = staged / f"b{i}"
+        session.createDataFrame([(i * 10 + j, k, t, 20.0) for j, (k, t) in enumerate(rows)],
+                                schemas.SENSOR_READINGS).coalesce(1).write.parquet(str(part))
+        files.append(next(p for p in part.iterdir() if p.name.endswith(".parquet")))
+    inbox = tmp_path / "inbox"
+    emitted = []
+    for upto in range(1, len(files) + 1):
+        _arrive(files, inbox, upto)
+        stream = stream_parquet(session, str(inbox), schemas.SENSOR_READINGS,
+                                max_files_per_trigger=1)
+        counts = punctuated_window_counts(stream, marker="m", delay="1 second")
+        run_until_done(counts.writeStream.outputMode("append").foreachBatch(
+            lambda b, i: emitted.extend((r.id, int(r.window_end.timestamp()), r.cnt)
+                                        for r in b.collect())), str(tmp_path / "ckpt"))
+        if upto < len(files):
+            assert emitted == []
+    assert sorted(emitted) == [("b", 110, 2), ("m", 110, 1)]
