@@ -17,8 +17,9 @@ from tidepool.operators.scans import (
 # Decimal type for exact running sums of temperatures: order-independent, so chunking cannot
 # change the result.
 EXACT_SUM = "decimal(38,18)"
-# Width, in seconds of event time, of the chunks used for event-time ordered scans.
-DEFAULT_CHUNK_SECONDS = 3600
+# Width, in seconds of event time, of the chunks used for event-time ordered scans: a task
+# holds at most 10 seconds of one sensor, and a sensor has at most 8,640 chunks a day.
+DEFAULT_CHUNK_SECONDS = 10
 
 
 def with_rolling_fold(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,

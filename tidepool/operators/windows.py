@@ -49,7 +49,7 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
 
 def gap_sessions(events: DataFrame, keys: Sequence[str], gap_seconds: int,
                  aggs: dict[str, Column], epoch_col: str = "timestamp",
-                 chunk_seconds: int = 86400) -> DataFrame:
+                 chunk_seconds: int = 60) -> DataFrame:
     """Sessions per key: a new session starts where the next event is more than ``gap_seconds``
     after the previous one (events exactly a gap apart share a session).
 

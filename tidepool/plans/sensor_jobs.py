@@ -129,7 +129,7 @@ def window_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
     """Readings per gap session of each sensor."""
     sessions = windows.gap_sessions(readings(spark, data_dir), ["id"], gap_seconds,
-                                    {"cnt": F.count(F.lit(1))}, chunk_seconds=3600)
+                                    {"cnt": F.count(F.lit(1))})
     return sessions.select("id", "session_start", "session_end", "cnt")
 
 
