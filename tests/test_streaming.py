@@ -136,3 +136,29 @@ def test_punctuated_watermark_closes_windows_only_on_markers(spark, tmp_path):
         if upto < len(files):
             assert emitted == []
     assert sorted(emitted) == [("b", 110, 2), ("m", 110, 1)]
+
+
+def test_rising_alert_stream_across_batches_and_restart(spark, tmp_path, data_root,
+                                                        readings_files):
+    inbox = tmp_path / "inbox"
+    sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    for upto in (2, len(readings_files)):
+        _arrive(readings_files, inbox, upto)
+        stream = (stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
+                                 max_files_per_trigger=1)
+                  .where(F.col("temperature").isNotNull())
+                  .withColumn("ts", F.timestamp_seconds("timestamp"))
+                  .withWatermark("ts", "7 hours"))
+        run_until_done(stateful.rising_alert_event_time(stream, 1).writeStream
+                       .outputMode("append").format("parquet").option("path", sink), ckpt)
+    fired = {(r.id, r.deadline) for r in spark.read.schema(stateful.DEADLINE_SCHEMA)
+             .parquet(sink).collect()}
+    state = spark.read.format("statestore").load(ckpt)
+    pending = {(r.id, r.deadline) for r in state.where(
+        F.col("value.groupState.deadline").isNotNull()).select(
+        F.col("key.id").alias("id"), F.col("value.groupState.deadline").alias("deadline"))
+        .collect()}
+    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
+        .where(F.col("temperature").isNotNull())
+    want = {(r.id, r.deadline) for r in keyed.rising_alerts(batch, horizon=1).collect()}
+    assert fired | pending == want

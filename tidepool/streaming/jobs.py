@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import ranking
+from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.operators.changelog import retract_changes
 from tidepool.operators.parsing import (
     accepted_rows, rejected_rows, tag_behavior_lines, tag_sensor_messages)
@@ -360,3 +361,25 @@ def rising_alert_processing_time(spark: SparkSession, data_dir: str,
     finally:
         query.stop()
     return spark.read.schema(stateful.WALL_CLOCK_ALERT_SCHEMA).parquet(out)
+
+
+def rising_alert_stream_job(spark: SparkSession, data_dir: str, horizon: int = 1,
+                            delay: str = "30 minutes") -> DataFrame:
+    """Rising alerts from keyed state and event-time timers on the reading stream; at the end of
+    a bounded input, deadlines still pending in the checkpointed state fire."""
+    checkpoint, out = _work(spark, "rising_alert_stream")
+    readings = (stream_table(spark, data_dir, "sensor_readings")
+                .where(F.col("temperature").isNotNull())
+                .withColumn("ts", F.timestamp_seconds("timestamp"))
+                .withWatermark("ts", delay))
+    alerts = stateful.rising_alert_event_time(readings, horizon)
+    run_until_done(alerts.writeStream.outputMode("append").format("parquet")
+                   .option("path", out), checkpoint)
+    fired = spark.read.schema(stateful.DEADLINE_SCHEMA).parquet(out)
+    state = spark.read.format("statestore").load(checkpoint)
+    # Each state row holds the sensor's key and its group state (prev, deadline).
+    pending = (state.where(F.col("value.groupState.deadline").isNotNull())
+               .select(F.col("key.id").alias("id"),
+                       F.col("value.groupState.deadline").alias("deadline"))
+               .withColumn("message", F.concat("id", F.lit(RISING_MESSAGE))))
+    return fired.unionByName(pending)

@@ -114,3 +114,51 @@ def rising_alert_wall_clock(readings: DataFrame, timer_ms: int = 1000,
     return readings.groupBy("id").applyInPandasWithState(
         step, WALL_CLOCK_ALERT_SCHEMA, "prev DOUBLE, pending BOOLEAN", "append",
         GroupStateTimeout.ProcessingTimeTimeout)
+
+
+DEADLINE_SCHEMA = "id STRING, deadline BIGINT, message STRING"
+
+
+def rising_alert_event_time(readings: DataFrame, horizon: int = 1,
+                            message: str = "温度连续上升") -> DataFrame:
+    """Rising alert on event-time timers (the alert text means "temperature keeps rising").
+
+    ``readings`` needs a watermark on ``ts``. State per sensor: the previous temperature and the
+    pending deadline. Within a batch, rows are taken in (timestamp, seq) order: a pending
+    deadline strictly before a row's time fires, a rise with nothing pending sets time + horizon,
+    a fall clears the deadline. A deadline still pending is registered as the sensor's event-time
+    timeout, which fires once the watermark passes it.
+    """
+
+    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        fired = []
+        if state.hasTimedOut:
+            prev, deadline = state.get
+            fired.append(int(deadline))
+            state.update((prev, None))
+        else:
+            rows = pd.concat(list(chunks), ignore_index=True).sort_values(
+                ["timestamp", "seq"], kind="mergesort")
+            prev, deadline = state.get if state.exists else (None, None)
+            for ts, t in zip(rows["timestamp"].to_numpy(), rows["temperature"].to_numpy()):
+                if deadline is not None and deadline < ts:
+                    fired.append(int(deadline))
+                    deadline = None
+                if prev is not None:
+                    if t > prev and deadline is None:
+                        deadline = int(ts) + horizon
+                    elif t < prev:
+                        deadline = None
+                prev = float(t)
+            state.update((prev, deadline))
+            if deadline is not None:
+                state.setTimeoutTimestamp(deadline * 1000 + 1)
+        yield pd.DataFrame({"id": pd.Series([sensor] * len(fired), dtype=object),
+                            "deadline": pd.Series(fired, dtype="int64"),
+                            "message": pd.Series([sensor + message] * len(fired), dtype=object)})
+
+    ship_package(readings.sparkSession)
+    return readings.groupBy("id").applyInPandasWithState(
+        step, DEADLINE_SCHEMA, "prev DOUBLE, deadline BIGINT", "append",
+        GroupStateTimeout.EventTimeTimeout)
