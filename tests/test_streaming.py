@@ -162,3 +162,41 @@ def test_rising_alert_stream_across_batches_and_restart(spark, tmp_path, data_ro
         .where(F.col("temperature").isNotNull())
     want = {(r.id, r.deadline) for r in keyed.rising_alerts(batch, horizon=1).collect()}
     assert fired | pending == want
+
+
+def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    files = _split(spark, tmp_path, data_dir, "user_behavior", "seq", 3)
+    inbox = tmp_path / "inbox"
+    _arrive(files, inbox, len(files))
+    stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
+    changes = jobs.hot_items_changelog_stream(spark, stream, delay="7 hours").collect()
+    assert len({r.batch for r in changes}) > 1
+    table = {}
+    for r in sorted(changes, key=lambda r: (r.batch, r.is_add)):
+        row = (r.item_id, r.cnt, r.window_end, r.row_num)
+        if r.is_add:
+            table[row] = table.get(row, 0) + 1
+        else:
+            assert table.get(row, 0) > 0
+            table[row] -= 1
+    rebuilt = sorted(row for row, n in table.items() for _ in range(n))
+    want = sorted(tuple(r) for r in hot_items.hot_items_job(spark, data_dir).collect())
+    assert rebuilt == want
+
+
+def test_rolling_sum_stream_across_batches_and_restart(spark, tmp_path, data_root,
+                                                       readings_files):
+    inbox = tmp_path / "inbox"
+    sink, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
+    _run_in_two_parts(spark, readings_files, inbox, schemas.SENSOR_READINGS,
+                      lambda s: stateful.rolling_sum_stream(s.where(F.col("temperature")
+                                                                    .isNotNull())),
+                      sink, ckpt)
+    got = {r.seq: r.running_sum for r in spark.read.schema(stateful.RUNNING_SUM_SCHEMA)
+           .parquet(sink).collect()}
+    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
+        .where(F.col("temperature").isNotNull())
+    want = {r.seq: r.running_sum for r in keyed.rolling_sum(batch).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)

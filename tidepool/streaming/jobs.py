@@ -291,6 +291,14 @@ TOP_SCHEMA = "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, row_num BIGINT"
 
 def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 millisecond",
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hot items over the behaviour log's files as a retract stream; see
+    ``hot_items_changelog_stream``."""
+    return hot_items_changelog_stream(
+        spark, stream_table(spark, data_dir, "user_behavior", max_files_per_trigger), delay)
+
+
+def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame,
+                               delay: str = "1 millisecond") -> DataFrame:
     """Hot items as a retract stream: per micro-batch, each change of a window's top five as a
     withdrawal of the old row and an addition of the new one.
 
@@ -299,12 +307,12 @@ def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 mill
     previous top five cannot enter it: the new top five is ranked from the previous top five
     (with updated counts) and the changed items alone. The current top five per window is kept
     as a versioned folder, one version per batch, so a replayed batch recomputes the same
-    changes. Returns every change row with its batch id, in the order a consumer applies them.
+    changes. Returns every change row with its batch id; applying them in batch order rebuilds
+    the current top five.
     """
     root = new_work_dir(spark, "hot_items_changelog")
     checkpoint, changes_dir, tops_dir = f"{root}/checkpoint", f"{root}/changes", f"{root}/top"
-    counts = (stream_table(spark, data_dir, "user_behavior", max_files_per_trigger)
-              .withColumn("ts", F.timestamp_seconds("timestamp"))
+    counts = (behavior.withColumn("ts", F.timestamp_seconds("timestamp"))
               .withWatermark("ts", delay)
               .where(F.col("behavior") == "pv")
               .groupBy(F.window("ts", HOT_WINDOW, HOT_SLIDE), "item_id")
@@ -324,8 +332,7 @@ def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 mill
                 .join(changed.select("item_id", "window_end"), ["item_id", "window_end"],
                       "left_anti")
                 .unionByName(changed))
-        new_touched = _rank_windows(pool)
-        new_touched = new_touched.persist()
+        new_touched = _rank_windows(pool).persist()
         new_top = (old.join(touched, "window_end", "left_anti").select(*old.columns)
                    .unionByName(new_touched))
         new_top.write.mode("overwrite").parquet(f"{tops_dir}/v={batch_id}")

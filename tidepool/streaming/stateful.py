@@ -162,3 +162,29 @@ def rising_alert_event_time(readings: DataFrame, horizon: int = 1,
     return readings.groupBy("id").applyInPandasWithState(
         step, DEADLINE_SCHEMA, "prev DOUBLE, deadline BIGINT", "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+RUNNING_SUM_SCHEMA = "seq BIGINT, id STRING, running_sum DOUBLE"
+
+
+def rolling_sum_stream(readings: DataFrame) -> DataFrame:
+    """Streaming running temperature sum per sensor, one value per reading in arrival order.
+    The state is the sensor's exact decimal total, so the result does not depend on how the
+    readings were cut into micro-batches."""
+    from decimal import Decimal
+
+    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _gather(chunks)
+        total = Decimal(state.get[0]) if state.exists else Decimal(0)
+        sums = []
+        for t in rows["temperature"].to_numpy(dtype="float64"):
+            total += Decimal(float(t))
+            sums.append(float(total))
+        state.update((str(total),))
+        yield pd.DataFrame({"seq": rows["seq"].to_numpy(),
+                            "id": pd.Series([key[0]] * len(rows), dtype=object),
+                            "running_sum": np.asarray(sums, dtype="float64")})
+
+    ship_package(readings.sparkSession)
+    return readings.groupBy("id").applyInPandasWithState(
+        step, RUNNING_SUM_SCHEMA, "total STRING", "append", GroupStateTimeout.NoTimeout)
