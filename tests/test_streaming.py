@@ -200,3 +200,27 @@ def test_rolling_sum_stream_across_batches_and_restart(spark, tmp_path, data_roo
     want = {r.seq: r.running_sum for r in keyed.rolling_sum(batch).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_over_rows_stream_across_batches_and_restart(spark, tmp_path, data_root,
+                                                     readings_files):
+    inbox = tmp_path / "inbox"
+    sink, ckpt = str(tmp_path / "frames"), str(tmp_path / "ckpt")
+    for upto in (2, len(readings_files)):
+        _arrive(readings_files, inbox, upto)
+        stream = (stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
+                                 max_files_per_trigger=1)
+                  .where(F.col("temperature").isNotNull())
+                  .withColumn("ts", F.timestamp_seconds("timestamp"))
+                  .withWatermark("ts", "7 hours"))
+        run_until_done(stateful.over_rows_stream(stream).writeStream.outputMode("append")
+                       .format("parquet").option("path", sink), ckpt)
+    emitted = spark.read.schema(stateful.OVER_ROWS_SCHEMA).parquet(sink)
+    rest = stateful.finish_over_rows(spark.read.format("statestore").load(ckpt))
+    got = {r.seq: (r.cnt, round(r.avg_temperature, 9))
+           for r in emitted.unionByName(rest).collect()}
+    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
+        .where(F.col("temperature").isNotNull())
+    want = {r.seq: (r.cnt, round(r.avg_temperature, 9))
+            for r in keyed.over_rows_count_avg(batch).collect()}
+    assert got == want

@@ -390,3 +390,24 @@ def rising_alert_stream_job(spark: SparkSession, data_dir: str, horizon: int = 1
                        F.col("value.groupState.deadline").alias("deadline"))
                .withColumn("message", F.concat("id", F.lit(RISING_MESSAGE))))
     return fired.unionByName(pending)
+
+
+def over_rows_stream_job(spark: SparkSession, data_dir: str, delay: str = "1 second") -> DataFrame:
+    """The three-row count and average on the reading stream (1 s out-of-order bound): each
+    reading emitted once its frame is final, the rest finished from state at end of input."""
+    checkpoint, out = _work(spark, "over_rows_stream")
+    readings = (stream_table(spark, data_dir, "sensor_readings")
+                .where(F.col("temperature").isNotNull())
+                .withColumn("ts", F.timestamp_seconds("timestamp"))
+                .withWatermark("ts", delay))
+    run_until_done(stateful.over_rows_stream(readings).writeStream.outputMode("append")
+                   .format("parquet").option("path", out), checkpoint)
+    emitted = spark.read.schema(stateful.OVER_ROWS_SCHEMA).parquet(out)
+    rest = stateful.finish_over_rows(spark.read.format("statestore").load(checkpoint))
+    return emitted.unionByName(rest)
+
+
+def window_sql_outputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of the windowed SQL job on the reading stream: the per-window counts and the
+    three-row count and average per reading, each append-only."""
+    return window_sql_job(spark, data_dir), over_rows_stream_job(spark, data_dir)

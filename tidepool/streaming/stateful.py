@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.session import ship_package
@@ -188,3 +189,90 @@ def rolling_sum_stream(readings: DataFrame) -> DataFrame:
     ship_package(readings.sparkSession)
     return readings.groupBy("id").applyInPandasWithState(
         step, RUNNING_SUM_SCHEMA, "total STRING", "append", GroupStateTimeout.NoTimeout)
+
+
+OVER_ROWS_SCHEMA = "seq BIGINT, id STRING, ts TIMESTAMP, cnt BIGINT, avg_temperature DOUBLE"
+_OVER_ROWS_STATE = ("pend_ts ARRAY<BIGINT>, pend_seq ARRAY<BIGINT>, pend_t ARRAY<DOUBLE>, "
+                    "tail ARRAY<DOUBLE>")
+
+
+def over_rows_frames(ts, seq, temps, tail, preceding: int, sensor: str) -> pd.DataFrame:
+    """Count and mean over each reading and its ``preceding`` predecessors, given the readings
+    (sorted by time, then arrival) and the temperatures already emitted before them."""
+    window = list(tail)
+    cnts, avgs = [], []
+    for t in temps:
+        frame = window[-preceding:] + [float(t)] if preceding else [float(t)]
+        total = 0.0
+        for value in frame:
+            total += value
+        cnts.append(len(frame))
+        avgs.append(total / len(frame))
+        window = frame
+    return pd.DataFrame({
+        "seq": np.asarray(seq, dtype="int64"),
+        "id": pd.Series([sensor] * len(temps), dtype=object),
+        "ts": pd.to_datetime(np.asarray(ts, dtype="int64"), unit="s"),
+        "cnt": np.asarray(cnts, dtype="int64"),
+        "avg_temperature": np.asarray(avgs, dtype="float64")})
+
+
+def over_rows_stream(readings: DataFrame, preceding: int = 2) -> DataFrame:
+    """Count and mean temperature over each reading and its sensor's ``preceding`` previous
+    readings in event-time order, on a stream with a watermark on ``ts``.
+
+    A reading's frame is final once no earlier reading can still arrive, that is once the
+    watermark reaches its time (later arrivals carry larger ``seq``). Until then readings wait in
+    the sensor's state; each is emitted exactly once, in (timestamp, seq) order, and the state
+    keeps the last ``preceding`` emitted temperatures for the next frames.
+    """
+
+    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.exists:
+            p_ts, p_seq, p_t, tail = state.get
+        else:
+            p_ts, p_seq, p_t, tail = [], [], [], []
+        frames = [pd.DataFrame({"timestamp": list(p_ts), "seq": list(p_seq),
+                                "temperature": list(p_t)})]
+        if not state.hasTimedOut:
+            frames += [c[["timestamp", "seq", "temperature"]] for c in chunks]
+        rows = pd.concat(frames, ignore_index=True).sort_values(["timestamp", "seq"],
+                                                                kind="mergesort")
+        watermark_ms = state.getCurrentWatermarkMs()
+        final = rows["timestamp"].to_numpy(dtype="int64") * 1000 <= watermark_ms
+        done, rest = rows[final], rows[~final]
+        out = over_rows_frames(done["timestamp"], done["seq"], done["temperature"], tail,
+                               preceding, sensor)
+        if len(done):
+            tail = (list(tail) + [float(t) for t in done["temperature"]])[-preceding:]
+        state.update(([int(v) for v in rest["timestamp"]], [int(v) for v in rest["seq"]],
+                      [float(v) for v in rest["temperature"]], list(tail)))
+        if len(rest):
+            state.setTimeoutTimestamp(int(rest["timestamp"].min()) * 1000 - 1)
+        yield out
+
+    ship_package(readings.sparkSession)
+    return readings.groupBy("id").applyInPandasWithState(
+        step, OVER_ROWS_SCHEMA, _OVER_ROWS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def finish_over_rows(state: DataFrame, preceding: int = 2) -> DataFrame:
+    """Frames of the readings still waiting in an ``over_rows_stream`` state at the end of a
+    bounded input, computed from the state rows (key.id, value.groupState)."""
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for sensor, p_ts, p_seq, p_t, tail in zip(pdf["id"], pdf["pend_ts"], pdf["pend_seq"],
+                                                      pdf["pend_t"], pdf["tail"]):
+                if p_ts is None or len(p_ts) == 0:
+                    continue
+                rows = pd.DataFrame({"timestamp": list(p_ts), "seq": list(p_seq),
+                                     "temperature": list(p_t)}).sort_values(
+                    ["timestamp", "seq"], kind="mergesort")
+                yield over_rows_frames(rows["timestamp"], rows["seq"], rows["temperature"],
+                                       list(tail) if tail is not None else [], preceding, sensor)
+
+    ship_package(state.sparkSession)
+    flat = state.select(F.col("key.id").alias("id"), "value.groupState.*")
+    return flat.mapInPandas(finish, OVER_ROWS_SCHEMA)
