@@ -10,13 +10,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Target bytes per shuffle partition: small enough to sort and aggregate without heavy spills.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           minimum: int = 200, maximum: int = 200_000) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions after each stage, so starting high costs
+    little, while starting too low makes partitions spill (100 TB gives about 800,000 x 128 MB;
+    the maximum keeps task bookkeeping in check and lets AQE split skewed ones further).
+    """
+    return max(minimum, min(maximum, -(-int(input_bytes) // partition_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "tidepool",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here relies on.
 
     UTC session time makes epoch-second event times print and window identically everywhere,
-    and adaptive execution re-plans joins and coalesces shuffle partitions at run time.
+    and adaptive execution re-plans joins, splits skewed partitions and coalesces small ones
+    at run time. With ``input_bytes`` the shuffle partition count is sized to the input.
     """
+    if shuffle_partitions is None and input_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +44,7 @@ def build_session(master: str | None = None, app_name: str = "tidepool",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
