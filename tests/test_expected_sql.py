@@ -60,6 +60,7 @@ STREAM_CASES = [
     (stream_jobs.rolling_reduce_job, sensor_jobs.ROLLING_REDUCE_SQL),
     (stream_jobs.window_min_job, sensor_jobs.WINDOW_MIN_SQL),
     (stream_jobs.window_sql_job, sensor_jobs.WINDOW_COUNT_SQL),
+    (stream_jobs.session_count_stream_job, sensor_jobs.SESSION_COUNT_SQL),
     (stream_jobs.changelog_upsert, sensor_jobs.CHANGELOG_UPSERT_SQL),
     (stream_jobs.word_count_stream_job, word_count.WORD_COUNT_FINAL_SQL),
     (stream_jobs.db_upsert_job, delivery.DB_UPSERT_SQL),

@@ -411,3 +411,41 @@ def window_sql_outputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     """Both outputs of the windowed SQL job on the reading stream: the per-window counts and the
     three-row count and average per reading, each append-only."""
     return window_sql_job(spark, data_dir), over_rows_stream_job(spark, data_dir)
+
+
+# --- Gap sessions ------------------------------------------------------------------------------
+
+SESSION_SCHEMA = "id STRING, session_start TIMESTAMP, session_end TIMESTAMP, cnt BIGINT"
+
+
+def session_count_stream_job(spark: SparkSession, data_dir: str, gap: str = "10 seconds",
+                             delay: str = "10 seconds") -> DataFrame:
+    """Readings per gap session of each sensor on the reading stream: a session is emitted once
+    the watermark passes its end; sessions still open when a bounded input ends are closed from
+    the checkpointed state."""
+    checkpoint, out = _work(spark, "session_count_stream")
+    readings = (stream_table(spark, data_dir, "sensor_readings")
+                .where(F.col("temperature").isNotNull())
+                .withColumn("ts", F.timestamp_seconds("timestamp"))
+                .withWatermark("ts", delay))
+    sessions = readings.groupBy("id", F.session_window("ts", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("id", F.col("s.start").alias("session_start"),
+                                 F.col("s.end").alias("session_end"), "cnt"), out, batch_id)
+
+    run_until_done(sessions.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
+    # Each open session's state row carries its key, its window (the struct-typed field, under
+    # Spark's own name) and its running count (the last field).
+    state = spark.read.format("statestore").load(checkpoint)
+    fields = state.schema["value"].dataType.fields
+    window = next(f.name for f in fields if f.dataType.typeName() == "struct")
+    value = F.col("value")
+    still_open = state.select(
+        value.getField("id").alias("id"),
+        value.getField(window).getField("start").alias("session_start"),
+        value.getField(window).getField("end").alias("session_end"),
+        value.getField(fields[-1].name).alias("cnt"))
+    write_batch(still_open, out, "end")
+    return read_batches(spark, out, SESSION_SCHEMA).drop("batch")
