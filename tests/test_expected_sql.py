@@ -28,6 +28,7 @@ CASES = [
     (sensor_jobs.rolling_reduce, sensor_jobs.ROLLING_REDUCE_SQL),
     (sensor_jobs.rolling_sum, sensor_jobs.ROLLING_SUM_SQL),
     (sensor_jobs.over_rows_count_avg, sensor_jobs.OVER_ROWS_COUNT_AVG_SQL),
+    (sensor_jobs.rising_alert_job, sensor_jobs.RISING_ALERT_SQL),
     (sensor_jobs.sensor_window_stats, sensor_jobs.SENSOR_WINDOW_STATS_SQL),
     (sensor_jobs.window_min, sensor_jobs.WINDOW_MIN_SQL),
     (sensor_jobs.window_count_sql, sensor_jobs.WINDOW_COUNT_SQL),
@@ -61,6 +62,8 @@ STREAM_CASES = [
     (stream_jobs.window_min_job, sensor_jobs.WINDOW_MIN_SQL),
     (stream_jobs.window_sql_job, sensor_jobs.WINDOW_COUNT_SQL),
     (stream_jobs.session_count_stream_job, sensor_jobs.SESSION_COUNT_SQL),
+    (stream_jobs.rising_alert_stream_job, sensor_jobs.RISING_ALERT_SQL),
+    (stream_jobs.over_rows_stream_job, sensor_jobs.OVER_ROWS_COUNT_AVG_SQL),
     (stream_jobs.changelog_upsert, sensor_jobs.CHANGELOG_UPSERT_SQL),
     (stream_jobs.word_count_stream_job, word_count.WORD_COUNT_FINAL_SQL),
     (stream_jobs.db_upsert_job, delivery.DB_UPSERT_SQL),

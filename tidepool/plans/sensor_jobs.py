@@ -264,3 +264,28 @@ CHANGELOG_UPSERT_SQL = """
 SELECT id, count(*) AS cnt, max(temperature) AS max_temperature
 FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY id
 """
+
+# The rising alert as a step-by-step walk over each sensor's readings in (timestamp, seq)
+# order, carrying the previous temperature and the pending deadline (horizon 1 second).
+RISING_ALERT_SQL = """
+WITH RECURSIVE r AS (
+  SELECT id, timestamp AS ts, temperature AS t,
+         row_number() OVER (PARTITION BY id ORDER BY timestamp, seq) AS rn
+  FROM sensor_readings WHERE temperature IS NOT NULL),
+walk(id, rn, prev, deadline, fired) AS (
+  SELECT id, rn, t, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.id, r.rn, r.t,
+         CASE WHEN w.deadline IS NOT NULL AND w.deadline < r.ts
+                THEN CASE WHEN r.t > w.prev THEN r.ts + 1 END
+              WHEN r.t > w.prev AND w.deadline IS NULL THEN r.ts + 1
+              WHEN r.t < w.prev THEN NULL
+              ELSE w.deadline END,
+         CASE WHEN w.deadline IS NOT NULL AND w.deadline < r.ts THEN w.deadline END
+  FROM walk w JOIN r ON r.id = w.id AND r.rn = w.rn + 1),
+last AS (SELECT id, max(rn) AS rn FROM r GROUP BY id)
+SELECT id, fired AS deadline, id || '温度连续上升' AS message FROM walk WHERE fired IS NOT NULL
+UNION ALL
+SELECT w.id, w.deadline, w.id || '温度连续上升'
+FROM walk w JOIN last l ON w.id = l.id AND w.rn = l.rn WHERE w.deadline IS NOT NULL
+"""
