@@ -224,3 +224,13 @@ def test_over_rows_stream_across_batches_and_restart(spark, tmp_path, data_root,
     want = {r.seq: (r.cnt, round(r.avg_temperature, 9))
             for r in keyed.over_rows_count_avg(batch).collect()}
     assert got == want
+
+
+def test_word_count_over_arriving_text_files(spark, tmp_path):
+    # Text made up for the test: repeated words, a doubled space and an empty line.
+    inbox = tmp_path / "texts"
+    inbox.mkdir()
+    (inbox / "a.txt").write_text("hello world\nhello  you\n\n")
+    (inbox / "b.txt").write_text("you and you\n")
+    got = {r.word: r.cnt for r in jobs.word_count_text_files(spark, str(inbox)).collect()}
+    assert got == {"hello": 2, "world": 1, "you": 3, "and": 1}

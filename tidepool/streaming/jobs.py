@@ -18,6 +18,7 @@ from tidepool.operators.wordcount import words
 from tidepool.session import new_work_dir
 from tidepool.sinks.database import latest_per_key, merge_upsert
 from tidepool.sinks.search import reading_documents
+from tidepool.sources.files import stream_text_lines
 from tidepool.sources.tables import read_table
 from tidepool.streaming import stateful
 from tidepool.streaming.runner import (
@@ -153,14 +154,24 @@ def running_aggregate_changelog(spark: SparkSession, keyed_stream: DataFrame, ke
     return _apply_changelog(spark, out, schema, key)
 
 
-def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of non-empty words over arriving text lines, updated as lines arrive."""
-    lines = stream_table(spark, data_dir, "text_lines")
+def running_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Running counts of non-empty words over a stream of lines (column ``value``): each
+    micro-batch emits the new count of every word it changed; returns the final counts."""
     return running_aggregate_changelog(
         spark, words(lines), "word", {"cnt": F.count(F.lit(1))},
         "word STRING, cnt BIGINT", "word_count_stream")
 
 
+def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of non-empty words over the text-line table's arriving files."""
+    return running_word_counts(spark, stream_table(spark, data_dir, "text_lines"))
+
+
+def word_count_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of non-empty words over text files arriving in ``folder``."""
+    return running_word_counts(spark, stream_text_lines(spark, folder))
+
+
 def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running reading count and highest temperature per sensor as an upsert changelog."""
     readings = stream_table(spark, data_dir, "sensor_readings").where(
