@@ -80,7 +80,8 @@ def test_batch_job_matches_expected_sql(spark, data_root, scale, job, sql):
     assert_same_rows(to_pandas(job(spark, data_dir)), duck_frame(data_dir, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_expected_sql(spark, data_root, job, sql):
-    data_dir = f"{data_root}/sf0.001"
+def test_stream_job_matches_expected_sql(spark, data_root, scale, job, sql):
+    data_dir = f"{data_root}/{scale}"
     assert_same_rows(to_pandas(job(spark, data_dir)), duck_frame(data_dir, sql))
