@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import windows
 from tidepool.operators.scans import DEFAULT_CHUNK_ROWS
 from tidepool.operators.watermarks import (
     MICROS, behind, tumbling_end, window_closed, with_watermark_audit)

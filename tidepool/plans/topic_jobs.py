@@ -4,7 +4,6 @@ search index and the database table of latest temperatures."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.operators.parsing import tag_sensor_csv_strict, tag_sensor_messages
 from tidepool.plans.delivery import latest_temperatures
