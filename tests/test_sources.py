@@ -43,3 +43,12 @@ def test_labelled_output(spark):
     df = spark.createDataFrame([(1,)], "x INT")
     assert labelled(df, "high").columns == ["label", "x"]
     assert labelled(df, None).columns == ["x"]
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from tidepool import cli
+    assert cli.main(["--list"]) == 0
+    assert "hot_items_job" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert cli.main(["word_count_top_n", "--data", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
