@@ -50,6 +50,9 @@ JOBS = {
     "window_min_job": stream_jobs.window_min_job,
     "window_sql_job": stream_jobs.window_sql_job,
     "session_count": sensor_jobs.session_count,
+    "session_count_stream": stream_jobs.session_count_stream_job,
+    "over_rows_stream": stream_jobs.over_rows_stream_job,
+    "rolling_sum_stream": stream_jobs.rolling_sum_stream_job,
     "watermark_assign_job": lateness.watermark_assign_job,
     "watermark_periodic_audit": lateness.watermark_periodic_audit,
     "watermark_punctuated_audit": lateness.watermark_punctuated_audit,

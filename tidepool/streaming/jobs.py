@@ -460,3 +460,9 @@ def session_count_stream_job(spark: SparkSession, data_dir: str, gap: str = "10
         value.getField(fields[-1].name).alias("cnt"))
     write_batch(still_open, out, "end")
     return read_batches(spark, out, SESSION_SCHEMA).drop("batch")
+
+
+def rolling_sum_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running temperature sum per sensor from keyed state on the reading stream."""
+    return _keyed_stream_job(spark, data_dir, stateful.rolling_sum_stream,
+                             stateful.RUNNING_SUM_SCHEMA, "rolling_sum_stream")
