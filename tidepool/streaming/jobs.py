@@ -38,30 +38,96 @@ def _rank_windows(counts: DataFrame) -> DataFrame:
     return ranking.rank_hot_items(counts, HOT_N).select("item_id", "cnt", "window_end", "row_num")
 
 
+PANE_SECONDS, WINDOW_SECONDS = 300, 3600
+PANE_SCHEMA = "item_id BIGINT, pane_end BIGINT, n BIGINT"
+
+
+def _windows_from_panes(panes: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    """Hourly window counts from five-minute pane counts (item_id, pane_end, n), for windows
+    ending in (lo, hi] (either bound may be None). A pane ending at p lies in the windows
+    ending at p, p + 300, ..., p + 3300."""
+    per_window = WINDOW_SECONDS // PANE_SECONDS
+    ends = F.transform(F.sequence(F.lit(0), F.lit(per_window - 1)),
+                       lambda j: F.col("pane_end") + j * PANE_SECONDS)
+    fanned = panes.select("item_id", "n", F.explode(ends).alias("_end"))
+    if lo is not None:
+        fanned = fanned.where(F.col("_end") > lo)
+    if hi is not None:
+        fanned = fanned.where(F.col("_end") <= hi)
+    return (fanned.groupBy("item_id", "_end").agg(F.sum("n").cast("bigint").alias("cnt"))
+            .select("item_id", "cnt", F.timestamp_seconds("_end").alias("window_end")))
+
+
 def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str = "1 millisecond",
                      close_at_end: bool = True, purpose: str = "hot_items_stream") -> DataFrame:
     """Top five items per sliding hour on a behaviour stream (rows with behavior, item_id,
-    timestamp). Append mode emits each window's final counts in one micro-batch once the
-    watermark passes it, so ranking inside that batch is exact; each batch's ranking is written
-    replay-safely. With ``close_at_end`` the windows still open when the input is exhausted
-    are closed from the checkpointed state."""
-    checkpoint, out = _work(spark, purpose)
-    counts = (views_source.withColumn("ts", F.timestamp_seconds("timestamp"))
-              .withWatermark("ts", delay)
-              .where(F.col("behavior") == "pv")
-              .groupBy(F.window("ts", HOT_WINDOW, HOT_SLIDE), "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt")))
+    timestamp); every window's ranking is emitted once, after the window closes.
+
+    The stream's state holds five-minute pane counts only, a twelfth of what per-window state
+    would hold. Append mode hands over each pane once the watermark passes it; panes are logged
+    replay-safely (partitioned by hour, overwritten per batch). The latest closed pane end is a
+    point the watermark has passed, so every window ending at or before it is complete: each
+    batch emits the windows between the previous such point and the new one, summed from the
+    logged panes and ranked. With ``close_at_end`` the panes still open when the input is
+    exhausted are read from the checkpointed state and the remaining windows are emitted.
+    """
+    root = new_work_dir(spark, purpose)
+    checkpoint, out = f"{root}/checkpoint", f"{root}/out"
+    pane_log, marks = f"{root}/panes", f"{root}/marks"
+    panes = (views_source.withColumn("ts", F.timestamp_seconds("timestamp"))
+             .withWatermark("ts", delay)
+             .where(F.col("behavior") == "pv")
+             .groupBy(F.window("ts", f"{PANE_SECONDS} seconds"), "item_id")
+             .agg(F.count(F.lit(1)).alias("n")))
+
+    def logged_panes(since: int | None) -> DataFrame:
+        logged = spark.read.schema(PANE_SCHEMA + ", hour BIGINT, batch BIGINT").parquet(pane_log)
+        if since is None:
+            return logged
+        # Only panes that can still reach a window ending after ``since``.
+        first = since - WINDOW_SECONDS + PANE_SECONDS
+        return logged.where((F.col("hour") >= first // WINDOW_SECONDS)
+                            & (F.col("pane_end") > first))
+
+    def previous_mark(batch_id) -> int | None:
+        try:
+            done = spark.read.schema("mark BIGINT, batch BIGINT").parquet(marks)
+        except Exception:
+            return None
+        row = done.where(F.col("batch") < batch_id).agg(F.max("mark")).first()
+        return None if row is None else row[0]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        ranked = _rank_windows(batch.select("item_id", "cnt",
-                                            F.col("window.end").alias("window_end")))
-        write_batch(ranked, out, batch_id)
-
-    run_until_done(counts.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
+        closed = batch.select("item_id", F.unix_seconds(F.col("window.end")).alias("pane_end"),
+                              "n").persist()
+        (closed.withColumn("hour", F.floor(F.col("pane_end") / WINDOW_SECONDS).cast("bigint"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch").parquet(pane_log))
+        mark = closed.agg(F.max("pane_end")).first()[0]
+        closed.unpersist()
+        if mark is None:
+            return
+        lo = previous_mark(batch_id)
+        if lo is not None and mark <= lo:
+            return
+        write_batch(_rank_windows(_windows_from_panes(logged_panes(lo), lo, mark)), out,
+                    batch_id)
+        spark.createDataFrame([(mark,)], "mark BIGINT").write.mode("overwrite") \
+            .parquet(f"{marks}/batch={batch_id}")
+
+    run_until_done(panes.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
     if close_at_end:
+        lo = previous_mark(float("inf"))
         still_open = open_window_state(spark, checkpoint).select(
-            "item_id", F.col("_agg0").alias("cnt"), F.col("window.end").alias("window_end"))
-        write_batch(_rank_windows(still_open), out, "end")
+            "item_id", F.unix_seconds(F.col("window.end")).alias("pane_end"),
+            F.col("_agg0").alias("n"))
+        try:
+            known = logged_panes(lo).select("item_id", "pane_end", "n")
+        except Exception:
+            known = spark.createDataFrame([], PANE_SCHEMA)
+        rest = _windows_from_panes(known.unionByName(still_open), lo, None)
+        write_batch(_rank_windows(rest), out, "end")
     return read_batches(spark, out, "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, "
                                     "row_num BIGINT").drop("batch")
 
