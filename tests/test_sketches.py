@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tidepool.operators import sketches
 
@@ -37,7 +36,7 @@ def test_grouped_summaries(spark):
         assert r.est - true[(r.g, r.item)] <= r.N / 6
 
 
-def test_word_count_approx_contract(spark, data_root):
+def test_word_count_approx_guarantees(spark, data_root):
     from tidepool.operators.wordcount import word_count
     from tidepool.plans import word_count as wc
     data_dir = f"{data_root}/sf0.01"
@@ -53,7 +52,7 @@ def test_word_count_approx_contract(spark, data_root):
         assert e <= exact[w] + 0.0005 * n
 
 
-def test_hot_items_approx_contract(spark, data_root):
+def test_hot_items_approx_guarantees(spark, data_root):
     from tidepool.plans import hot_items
     data_dir = f"{data_root}/sf0.01"
     exact = {(int(r.window_end.timestamp()), r.item_id): r.cnt
@@ -75,4 +74,3 @@ def test_hot_items_approx_contract(spark, data_root):
         for item in items:
             if exact[(end, item)] >= 0.05 * totals[end]:
                 assert item in out.get(end, set())
-    assert F is not None
