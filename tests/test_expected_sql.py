@@ -65,6 +65,7 @@ STREAM_CASES = [
     (stream_jobs.rising_alert_stream_job, sensor_jobs.RISING_ALERT_SQL),
     (stream_jobs.over_rows_stream_job, sensor_jobs.OVER_ROWS_COUNT_AVG_SQL),
     (stream_jobs.rolling_sum_stream_job, sensor_jobs.ROLLING_SUM_SQL),
+    (stream_jobs.event_time_table_job, sensor_jobs.EVENT_TIME_TABLE_SQL),
     (stream_jobs.changelog_upsert, sensor_jobs.CHANGELOG_UPSERT_SQL),
     (stream_jobs.word_count_stream_job, word_count.WORD_COUNT_FINAL_SQL),
     (stream_jobs.db_upsert_job, delivery.DB_UPSERT_SQL),

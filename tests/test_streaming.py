@@ -234,3 +234,25 @@ def test_word_count_over_arriving_text_files(spark, tmp_path):
     (inbox / "b.txt").write_text("you and you\n")
     got = {r.word: r.cnt for r in jobs.word_count_text_files(spark, str(inbox)).collect()}
     assert got == {"hello": 2, "world": 1, "you": 3, "and": 1}
+
+
+def test_hot_items_stream_resumes_from_its_folder(spark, tmp_path, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    files = _split(spark, tmp_path, data_dir, "user_behavior", "seq", 4)
+    inbox, root = tmp_path / "inbox", str(tmp_path / "run")
+    for upto, last in ((2, False), (len(files), True)):
+        _arrive(files, inbox, upto)
+        stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
+        result = jobs.hot_items_stream(spark, stream, delay="7 hours", close_at_end=last,
+                                       root=root)
+    want = hot_items.hot_items_job(spark, data_dir)
+    assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_proc_time_is_within_the_run(spark, data_root):
+    import datetime
+    start = datetime.datetime.now()
+    rows = jobs.proc_time_table_job(spark, f"{data_root}/sf0.001").collect()
+    end = datetime.datetime.now()
+    assert rows and all(r.pt is not None and start - datetime.timedelta(seconds=1) <= r.pt <= end
+                        for r in rows)

@@ -30,8 +30,8 @@ JOBS = {
     "watermark_ascending_audit": hot_items.watermark_ascending_audit,
     "user_session_count": hot_items.user_session_count,
     # Sensor tables, routes and folds
-    "event_time_table_job": sensor_jobs.event_time_table_job,
-    "proc_time_table_job": sensor_jobs.proc_time_table_job,
+    "event_time_table_job": stream_jobs.event_time_table_job,
+    "proc_time_table_job": stream_jobs.proc_time_table_job,
     "csv_table_job": sensor_jobs.csv_table_job,
     "csv_table_sink_job": sensor_jobs.csv_table_sink_job,
     "sensor_transform_job": sensor_jobs.sensor_transform_job,

@@ -6,6 +6,8 @@ fresh folder below the shared checkpoint root, and returns what its sink holds a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tidepool.streaming import stateful
 from tidepool.streaming.runner import (
     open_window_state, read_batches, run_until_done, stream_table, write_batch)
 
+log = logging.getLogger(__name__)
+
 HOT_WINDOW, HOT_SLIDE, HOT_N = "1 hour", "5 minutes", 5
 
 
@@ -59,7 +63,8 @@ def _windows_from_panes(panes: DataFrame, lo: int | None, hi: int | None) -> Dat
 
 
 def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str = "1 millisecond",
-                     close_at_end: bool = True, purpose: str = "hot_items_stream") -> DataFrame:
+                     close_at_end: bool = True, purpose: str = "hot_items_stream",
+                     root: str | None = None) -> DataFrame:
     """Top five items per sliding hour on a behaviour stream (rows with behavior, item_id,
     timestamp); every window's ranking is emitted once, after the window closes.
 
@@ -70,8 +75,9 @@ def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str =
     batch emits the windows between the previous such point and the new one, summed from the
     logged panes and ranked. With ``close_at_end`` the panes still open when the input is
     exhausted are read from the checkpointed state and the remaining windows are emitted.
+    Passing the ``root`` folder of an earlier run resumes that run from its checkpoint.
     """
-    root = new_work_dir(spark, purpose)
+    root = root or new_work_dir(spark, purpose)
     checkpoint, out = f"{root}/checkpoint", f"{root}/out"
     pane_log, marks = f"{root}/panes", f"{root}/marks"
     panes = (views_source.withColumn("ts", F.timestamp_seconds("timestamp"))
@@ -532,3 +538,31 @@ def rolling_sum_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running temperature sum per sensor from keyed state on the reading stream."""
     return _keyed_stream_job(spark, data_dir, stateful.rolling_sum_stream,
                              stateful.RUNNING_SUM_SCHEMA, "rolling_sum_stream")
+
+
+# --- Tables emitted as append streams ------------------------------------------------------------
+
+def _append_table(spark: SparkSession, table: DataFrame, schema: str, purpose: str) -> DataFrame:
+    checkpoint, out = _work(spark, purpose)
+    run_until_done(table.writeStream.outputMode("append").format("parquet")
+                   .option("path", out), checkpoint)
+    return spark.read.schema(schema).parquet(out)
+
+
+def event_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as an append stream whose ``ts`` (from epoch seconds) is the declared
+    event-time attribute (the stream's watermark column)."""
+    table = (stream_table(spark, data_dir, "sensor_readings")
+             .select("seq", "id", F.timestamp_seconds("timestamp").alias("ts"), "temperature")
+             .withWatermark("ts", "0 seconds"))
+    log.info("event-time table schema:\n%s", table.schema.treeString())
+    return _append_table(spark, table, "seq BIGINT, id STRING, ts TIMESTAMP, temperature DOUBLE",
+                         "event_time_table")
+
+
+def proc_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as an append stream with ``pt``, the processing time of each micro-batch."""
+    table = stream_table(spark, data_dir, "sensor_readings").select(
+        "seq", "id", "timestamp", "temperature", F.current_timestamp().alias("pt"))
+    return _append_table(spark, table, "seq BIGINT, id STRING, timestamp BIGINT, "
+                                       "temperature DOUBLE, pt TIMESTAMP", "proc_time_table")
