@@ -20,21 +20,22 @@ def _readings(data_dir):
     return df[df["temperature"].notna()]
 
 
-def test_kv_hash_fields(spark, data_dir):
+@pytest.mark.parametrize("job", [delivery.kv_hash_job, stream_jobs.kv_hash_stream_job])
+def test_kv_hash_fields(spark, data_dir, job):
     r = _readings(data_dir).sort_values("seq")
     latest = r.groupby("id", sort=False)["temperature"].last()
     want = {(i, _java_text(t)) for i, t in latest.items()}
-    got = {(row.field, row.value) for row in delivery.kv_hash_job(spark, data_dir).collect()}
-    assert got == want
-    assert {row.hash_key for row in delivery.kv_hash_job(spark, data_dir).collect()} == \
-        {"SensorReading"}
+    rows = job(spark, data_dir).collect()
+    assert {(row.field, row.value) for row in rows} == want
+    assert {row.hash_key for row in rows} == {"SensorReading"}
 
 
-def test_search_documents(spark, data_dir):
+@pytest.mark.parametrize("job", [delivery.search_index_job, stream_jobs.search_index_stream_job])
+def test_search_documents(spark, data_dir, job):
     r = _readings(data_dir)
     want = {(int(s), i, _java_text(t), str(int(ts)))
             for s, i, t, ts in zip(r.seq, r.id, r.temperature, r.timestamp)}
-    docs = delivery.search_index_job(spark, data_dir).collect()
+    docs = job(spark, data_dir).collect()
     assert {(d.seq, d.sensor_id, d.temperature, d.ts) for d in docs} == want
     assert len({d.doc_id for d in docs}) == len(docs)
     one = docs[0]

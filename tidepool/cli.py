@@ -71,8 +71,8 @@ JOBS = {
     "db_upsert_job": stream_jobs.db_upsert_job,
     "db_bulk_append": delivery.db_bulk_append,
     "db_query_job": delivery.db_query_job,
-    "kv_hash_job": delivery.kv_hash_job,
-    "search_index_job": delivery.search_index_job,
+    "kv_hash_job": stream_jobs.kv_hash_stream_job,
+    "search_index_job": stream_jobs.search_index_stream_job,
     "parse_sensor_readings": topic_jobs.parse_sensor_readings,
     "parse_sensor_csv_strict": topic_jobs.parse_sensor_csv_strict,
     "topic_source_job": stream_jobs.topic_source_job,

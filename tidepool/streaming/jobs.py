@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.numbers import java_double_text
 from tidepool.operators import ranking
 from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.operators.changelog import retract_changes
@@ -566,3 +567,41 @@ def proc_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "id", "timestamp", "temperature", F.current_timestamp().alias("pt"))
     return _append_table(spark, table, "seq BIGINT, id STRING, timestamp BIGINT, "
                                        "temperature DOUBLE, pt TIMESTAMP", "proc_time_table")
+
+
+# --- Key-value hash and search index fed by the reading stream ----------------------------------
+
+def kv_hash_stream_job(spark: SparkSession, data_dir: str,
+                       hash_key: str = "SensorReading") -> DataFrame:
+    """Each sensor's latest temperature as a text field of one hash, from the reading stream.
+
+    Every micro-batch reduces to the latest reading per sensor and is delivered as field
+    updates, written replay-safely (a replayed batch sets the same fields again); the hash is
+    the result of applying the updates in order. ``sinks.keyvalue.write_hash`` sends the same
+    updates to a key-value store."""
+    checkpoint, out = _work(spark, "kv_hash")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch.where(F.col("temperature").isNotNull()), "id",
+                                ["temperature", "seq"], "seq")
+        write_batch(latest.select(F.col("id").alias("field"),
+                                  java_double_text(F.col("temperature")).alias("value"),
+                                  F.col("seq").alias("arrival")), out, batch_id)
+
+    run_until_done(stream_table(spark, data_dir, "sensor_readings").writeStream
+                   .foreachBatch(deliver), checkpoint)
+    updates = read_batches(spark, out, "field STRING, value STRING, arrival BIGINT")
+    latest = latest_per_key(updates, "field", ["value"], "arrival")
+    return latest.select(F.lit(hash_key).alias("hash_key"), "field", "value")
+
+
+def search_index_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One all-text document per reading with a temperature, indexed from the reading stream
+    under ids derived from (id, seq); a replayed batch rewrites the same documents.
+    ``sinks.search.index_documents`` sends the same documents in bulk requests."""
+    checkpoint, out = _work(spark, "search_index")
+    run_until_done(stream_table(spark, data_dir, "sensor_readings").writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(reading_documents(batch, "seq"), out, batch_id)),
+        checkpoint)
+    return read_batches(spark, out, "seq BIGINT, doc_id STRING, sensor_id STRING, "
+                                    "temperature STRING, ts STRING").drop("batch")
