@@ -156,22 +156,22 @@ def hot_items_from_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame
                             purpose="hot_items_from_lines")
 
 
-def _tumbling_stream(spark: SparkSession, data_dir: str, delay: str, agg, agg_name: str,
-                     purpose: str) -> tuple[str, DataFrame]:
-    readings = (stream_table(spark, data_dir, "sensor_readings")
-                .where(F.col("temperature").isNotNull())
-                .withColumn("ts", F.timestamp_seconds("timestamp"))
-                .withWatermark("ts", delay))
-    grouped = readings.groupBy(F.window("ts", "10 seconds"), "id").agg(agg.alias(agg_name))
-    return purpose, grouped
+def _watermarked_readings(spark: SparkSession, data_dir: str, delay: str) -> DataFrame:
+    """Readings with a temperature, with event time ``ts`` and a watermark ``delay`` behind."""
+    return (stream_table(spark, data_dir, "sensor_readings")
+            .where(F.col("temperature").isNotNull())
+            .withColumn("ts", F.timestamp_seconds("timestamp"))
+            .withWatermark("ts", delay))
 
 
 def window_min_job(spark: SparkSession, data_dir: str, delay: str = "6 seconds") -> DataFrame:
     """Minimum temperature per sensor and 10 s window on the reading stream, 6 s out-of-order
     bound; every window emitted once when it closes, the last ones at end of input."""
     checkpoint, out = _work(spark, "window_min")
-    _, grouped = _tumbling_stream(spark, data_dir, delay, F.min("temperature"),
-                                  "min_temperature", "window_min")
+    grouped = (_watermarked_readings(spark, data_dir, delay)
+               .groupBy(F.window("ts", "10 seconds"), "id")
+               .agg(F.min("temperature").alias("min_temperature")))
+
     def shape(df: DataFrame) -> DataFrame:
         return df.select("id", F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"), "min_temperature")
@@ -187,14 +187,11 @@ def window_min_job(spark: SparkSession, data_dir: str, delay: str = "6 seconds")
 def window_sql_job(spark: SparkSession, data_dir: str, delay: str = "1 second") -> DataFrame:
     """SQL over the reading stream registered as a view: count per sensor and 10 s window."""
     checkpoint, out = _work(spark, "window_sql")
-    (stream_table(spark, data_dir, "sensor_readings")
-     .where(F.col("temperature").isNotNull())
-     .withColumn("ts", F.timestamp_seconds("timestamp"))
-     .withWatermark("ts", delay)
-     .createOrReplaceTempView("sensor_stream"))
+    _watermarked_readings(spark, data_dir, delay).createOrReplaceTempView("sensor_stream")
     counts = spark.sql("""
         SELECT id, count(id) AS cnt, window(ts, '10 seconds') AS w
         FROM sensor_stream GROUP BY id, window(ts, '10 seconds')""")
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("id", "cnt", F.col("w.end").alias("window_end")), out, batch_id)
 
@@ -459,10 +456,7 @@ def rising_alert_stream_job(spark: SparkSession, data_dir: str, horizon: int = 1
     """Rising alerts from keyed state and event-time timers on the reading stream; at the end of
     a bounded input, deadlines still pending in the checkpointed state fire."""
     checkpoint, out = _work(spark, "rising_alert_stream")
-    readings = (stream_table(spark, data_dir, "sensor_readings")
-                .where(F.col("temperature").isNotNull())
-                .withColumn("ts", F.timestamp_seconds("timestamp"))
-                .withWatermark("ts", delay))
+    readings = _watermarked_readings(spark, data_dir, delay)
     alerts = stateful.rising_alert_event_time(readings, horizon)
     run_until_done(alerts.writeStream.outputMode("append").format("parquet")
                    .option("path", out), checkpoint)
@@ -480,10 +474,7 @@ def over_rows_stream_job(spark: SparkSession, data_dir: str, delay: str = "1 sec
     """The three-row count and average on the reading stream (1 s out-of-order bound): each
     reading emitted once its frame is final, the rest finished from state at end of input."""
     checkpoint, out = _work(spark, "over_rows_stream")
-    readings = (stream_table(spark, data_dir, "sensor_readings")
-                .where(F.col("temperature").isNotNull())
-                .withColumn("ts", F.timestamp_seconds("timestamp"))
-                .withWatermark("ts", delay))
+    readings = _watermarked_readings(spark, data_dir, delay)
     run_until_done(stateful.over_rows_stream(readings).writeStream.outputMode("append")
                    .format("parquet").option("path", out), checkpoint)
     emitted = spark.read.schema(stateful.OVER_ROWS_SCHEMA).parquet(out)
@@ -508,10 +499,7 @@ def session_count_stream_job(spark: SparkSession, data_dir: str, gap: str = "10
     the watermark passes its end; sessions still open when a bounded input ends are closed from
     the checkpointed state."""
     checkpoint, out = _work(spark, "session_count_stream")
-    readings = (stream_table(spark, data_dir, "sensor_readings")
-                .where(F.col("temperature").isNotNull())
-                .withColumn("ts", F.timestamp_seconds("timestamp"))
-                .withWatermark("ts", delay))
+    readings = _watermarked_readings(spark, data_dir, delay)
     sessions = readings.groupBy("id", F.session_window("ts", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("cnt"))
 
