@@ -47,6 +47,7 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per item in every sliding hour (advancing every five minutes), unranked."""
     return item_window_counts(page_views(spark, data_dir))
 
 
@@ -70,6 +71,7 @@ def behavior_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed behaviour records from raw CSV lines; rejected lines go to a quarantine."""
     return behavior_lines_parsed(spark, data_dir)
 
 

@@ -85,18 +85,22 @@ def jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's readings folded in arrival order (timestamp + 1, temperature + 10)."""
     return keyed.rolling_reduce(readings(spark, data_dir))
 
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running temperature sum per sensor in arrival order, one value per reading."""
     return keyed.rolling_sum(readings(spark, data_dir))
 
 
 def over_rows_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean temperature over each reading and its sensor's two previous readings."""
     return keyed.over_rows_count_avg(readings(spark, data_dir))
 
 
 def rising_alert_job(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Alerts where a sensor's temperature keeps rising for the horizon without a fall."""
     return keyed.rising_alerts(readings(spark, data_dir), horizon=horizon)
 
 

@@ -16,19 +16,23 @@ def word_count_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token of every line, with its 1-based position, empty tokens included."""
     return wordcount.tokenize(text_lines(spark, data_dir))
 
 
 def word_count_running(spark: SparkSession, data_dir: str,
                        chunk_lines: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every non-empty word occurrence with the word's count so far, in line order."""
     return wordcount.running_word_count(text_lines(spark, data_dir), chunk_lines)
 
 
 def word_count_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n most frequent non-empty words, ranked, ties by word."""
     return wordcount.top_words(text_lines(spark, data_dir), n)
 
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty word counts per source file."""
     return wordcount.word_count_per_file(text_lines(spark, data_dir))
 
 
