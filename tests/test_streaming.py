@@ -256,3 +256,18 @@ def test_proc_time_is_within_the_run(spark, data_root):
     end = datetime.datetime.now()
     assert rows and all(r.pt is not None and start - datetime.timedelta(seconds=1) <= r.pt <= end
                         for r in rows)
+
+
+def test_jump_alert_carry_stream_across_batches_and_restart(spark, tmp_path, data_root,
+                                                            readings_files):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "run")
+    for upto in (2, len(readings_files)):
+        _arrive(readings_files, inbox, upto)
+        stream = stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
+                                max_files_per_trigger=1)
+        result = jobs.jump_alert_carry_stream(spark, stream, root=root)
+    got = sorted(tuple(r) for r in result.collect())
+    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
+        .where(F.col("temperature").isNotNull())
+    want = sorted(tuple(r) for r in keyed.jump_alerts(batch).collect())
+    assert got == want and len(got) > 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.numbers import java_double_text
-from tidepool.operators import ranking
+from tidepool.operators import keyed, ranking
 from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.operators.changelog import retract_changes
 from tidepool.operators.parsing import (
@@ -354,7 +354,13 @@ def _keyed_stream_job(spark: SparkSession, data_dir: str, build, schema: str,
 
 
 def jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts from keyed state on the reading stream (first reading compared with 0.0)."""
+    """Jump alerts on the reading stream (first reading compared with 0.0), each micro-batch
+    scanned in chunks with the sensors' last readings carried between batches."""
+    return jump_alert_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
+
+
+def jump_alert_keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts from per-sensor keyed state (``applyInPandasWithState``) on the stream."""
     return _keyed_stream_job(spark, data_dir, stateful.jump_alert_stream, stateful.ALERT_SCHEMA,
                              "jump_alert")
 
@@ -593,3 +599,55 @@ def search_index_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint)
     return read_batches(spark, out, "seq BIGINT, doc_id STRING, sensor_id STRING, "
                                     "temperature STRING, ts STRING").drop("batch")
+
+
+# --- Jump alerts per micro-batch with a carried state table ----------------------------------------
+
+LAST_READING_SCHEMA = "id STRING, seq BIGINT, temperature DOUBLE"
+
+
+def jump_alerts_with_carry(batch: DataFrame, last: DataFrame, threshold: float = 10.0,
+                           zero_seed: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Jump alerts of one micro-batch, given each sensor's last reading from earlier batches.
+
+    The last readings join the batch as rows that precede it, so the chunked previous-value scan
+    gives every new reading its predecessor, whether in this batch or an earlier one; they are
+    dropped again before alerting. Returns (alerts, new last readings)."""
+    rows = batch.select("seq", "id", "temperature", F.lit(False).alias("_carried"))
+    carried = last.select("seq", "id", "temperature", F.lit(True).alias("_carried"))
+    combined = rows.unionByName(carried)
+    alerts = keyed.jump_alerts(combined, threshold=threshold, zero_seed=zero_seed)
+    fresh = alerts.join(rows.select("seq"), "seq", "left_semi")
+    newest = latest_per_key(combined, "id", ["seq", "temperature"], "seq")
+    return fresh, newest.select("id", "seq", "temperature")
+
+
+def jump_alert_carry_stream(spark: SparkSession, readings: DataFrame, zero_seed: bool = True,
+                            root: str | None = None) -> DataFrame:
+    """Jump alerts on a reading stream, each micro-batch evaluated by the chunked batch scan.
+
+    The only state is one last reading per sensor, kept as a versioned folder (one version per
+    batch, so a replayed batch recomputes the same alerts and state); no task ever holds more
+    than one chunk of one sensor, however large a micro-batch or a sensor is. Passing the
+    ``root`` of an earlier run resumes it."""
+    root = root or new_work_dir(spark, "jump_alert_carry")
+    checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        previous = None
+        for version in range(batch_id - 1, -1, -1):
+            try:
+                previous = spark.read.schema(LAST_READING_SCHEMA).parquet(
+                    f"{state_dir}/v={version}")
+                break
+            except Exception:
+                continue
+        if previous is None:
+            previous = spark.createDataFrame([], LAST_READING_SCHEMA)
+        alerts, newest = jump_alerts_with_carry(
+            batch.where(F.col("temperature").isNotNull()), previous, zero_seed=zero_seed)
+        write_batch(alerts, out, batch_id)
+        newest.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+
+    run_until_done(readings.writeStream.foreachBatch(deliver), checkpoint)
+    return read_batches(spark, out, stateful.ALERT_SCHEMA).drop("batch")
