@@ -271,3 +271,19 @@ def test_jump_alert_carry_stream_across_batches_and_restart(spark, tmp_path, dat
         .where(F.col("temperature").isNotNull())
     want = sorted(tuple(r) for r in keyed.jump_alerts(batch).collect())
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("which", ["fold", "sum"])
+def test_carry_streams_across_batches_and_restart(spark, tmp_path, data_root, readings_files,
+                                                  which):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "run")
+    run = jobs.rolling_fold_carry_stream if which == "fold" else jobs.rolling_sum_carry_stream
+    for upto in (2, len(readings_files)):
+        _arrive(readings_files, inbox, upto)
+        stream = stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
+                                max_files_per_trigger=1)
+        result = run(spark, stream, root=root)
+    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
+        .where(F.col("temperature").isNotNull())
+    want = keyed.rolling_reduce(batch) if which == "fold" else keyed.rolling_sum(batch)
+    assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in want.collect())

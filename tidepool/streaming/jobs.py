@@ -15,6 +15,7 @@ from tidepool.functions.numbers import java_double_text
 from tidepool.operators import keyed, ranking
 from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.operators.changelog import retract_changes
+from tidepool.operators.scans import DEFAULT_CHUNK_ROWS, range_chunk, running_totals
 from tidepool.operators.parsing import (
     accepted_rows, rejected_rows, tag_behavior_lines, tag_sensor_messages)
 from tidepool.operators.wordcount import words
@@ -366,7 +367,12 @@ def jump_alert_keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling fold from keyed state on the reading stream."""
+    """The rolling fold on the reading stream, carried between micro-batches."""
+    return rolling_fold_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
+
+
+def rolling_reduce_keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling fold from per-sensor keyed state (``applyInPandasWithState``)."""
     return _keyed_stream_job(spark, data_dir, stateful.rolling_fold_stream,
                              stateful.READING_SCHEMA, "rolling_reduce")
 
@@ -530,9 +536,8 @@ def session_count_stream_job(spark: SparkSession, data_dir: str, gap: str = "10
 
 
 def rolling_sum_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running temperature sum per sensor from keyed state on the reading stream."""
-    return _keyed_stream_job(spark, data_dir, stateful.rolling_sum_stream,
-                             stateful.RUNNING_SUM_SCHEMA, "rolling_sum_stream")
+    """Running temperature sum per sensor on the reading stream, carried between batches."""
+    return rolling_sum_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
 
 
 # --- Tables emitted as append streams ------------------------------------------------------------
@@ -651,3 +656,80 @@ def jump_alert_carry_stream(spark: SparkSession, readings: DataFrame, zero_seed:
 
     run_until_done(readings.writeStream.foreachBatch(deliver), checkpoint)
     return read_batches(spark, out, stateful.ALERT_SCHEMA).drop("batch")
+
+
+# --- Rolling fold and running sum per micro-batch with a carried state table -------------------
+
+TOTALS_SCHEMA = "id STRING, seq BIGINT, timestamp BIGINT, n BIGINT, total DECIMAL(38,18)"
+
+
+def running_totals_with_carry(batch: DataFrame, carried: DataFrame
+                              ) -> tuple[DataFrame, DataFrame]:
+    """Per-reading running count, exact sum and first timestamp of each sensor, for one
+    micro-batch, given each sensor's totals from earlier batches (id, seq of its last reading,
+    first timestamp, count, sum).
+
+    The carried totals join the batch as one weighted row per sensor that precedes it, so the
+    chunked running-totals scan continues each sensor where the last batch stopped. Returns
+    (rows with n, total and first_ts, new carried totals)."""
+    rows = batch.select("seq", "id", "timestamp", "temperature",
+                        F.lit(1).cast("bigint").alias("_w"),
+                        F.col("temperature").cast(keyed.EXACT_SUM).alias("_v"),
+                        F.lit(False).alias("_carried"))
+    prior = carried.select("seq", "id", "timestamp", F.lit(None).cast("double").alias(
+        "temperature"), F.col("n").alias("_w"), F.col("total").alias("_v"),
+        F.lit(True).alias("_carried"))
+    combined = rows.unionByName(prior)
+    scanned = running_totals(combined, ["id"], ["seq"], range_chunk("seq", DEFAULT_CHUNK_ROWS),
+                             sums={"n": F.col("_w"), "total": F.col("_v")},
+                             firsts={"first_ts": "timestamp"})
+    fresh = scanned.where(~F.col("_carried")).drop("_w", "_v", "_carried")
+    newest = combined.groupBy("id").agg(
+        F.max("seq").alias("seq"), F.min_by("timestamp", "seq").alias("timestamp"),
+        F.sum("_w").alias("n"), F.sum("_v").cast(keyed.EXACT_SUM).alias("total"))
+    return fresh, newest.select("id", "seq", "timestamp", "n", "total")
+
+
+def _carry_stream(spark: SparkSession, readings: DataFrame, shape, schema: str, purpose: str,
+                  root: str | None) -> DataFrame:
+    root = root or new_work_dir(spark, purpose)
+    checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        try:
+            carried = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/v={batch_id - 1}")
+        except Exception:
+            carried = spark.createDataFrame([], TOTALS_SCHEMA)
+        fresh, newest = running_totals_with_carry(
+            batch.where(F.col("temperature").isNotNull()), carried)
+        write_batch(shape(fresh), out, batch_id)
+        newest.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+
+    run_until_done(readings.writeStream.foreachBatch(deliver), checkpoint)
+    return read_batches(spark, out, schema).drop("batch")
+
+
+def _rolled(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "id",
+                       (F.col("first_ts") + F.col("n") - 1).alias("timestamp"),
+                       F.when(F.col("n") == 1, F.col("temperature"))
+                        .otherwise(F.col("temperature") + 10.0).alias("temperature"))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", "id", F.col("total").cast("double").alias("running_sum"))
+
+
+def rolling_fold_carry_stream(spark: SparkSession, readings: DataFrame,
+                              root: str | None = None) -> DataFrame:
+    """The rolling fold on a reading stream: the chunked running-totals scan per micro-batch,
+    with each sensor's count and first timestamp carried between batches."""
+    return _carry_stream(spark, readings, _rolled, stateful.READING_SCHEMA, "rolling_fold",
+                         root)
+
+
+def rolling_sum_carry_stream(spark: SparkSession, readings: DataFrame,
+                             root: str | None = None) -> DataFrame:
+    """Running temperature sums on a reading stream, carried exactly between batches."""
+    return _carry_stream(spark, readings, _summed, stateful.RUNNING_SUM_SCHEMA, "rolling_sum",
+                         root)
