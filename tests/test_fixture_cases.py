@@ -127,3 +127,36 @@ def test_sensor_message_parsing(spark):
     got = sorted((r.msg_offset, r.id, r.timestamp, r.temperature)
                  for r in accepted_rows(tag_sensor_messages(df)).collect())
     assert got == [(0, "a", 1, 2.0), (1, "a", 1, 2.0), (8, "b", 7, 1000.0), (9, "c", 5, -0.5)]
+
+
+def test_sensor_message_odd_shapes(spark):
+    # Messages made up for the test: non-ASCII ids, decimal commas, fractional seconds,
+    # semicolons, a carriage return, an empty id and a long garbage line.
+    values = ["Sensor_ü,10,1.5", "s;10;1.5", "s,10.5,1.5", "s,10,1,5", "s,10,1.5\r",
+              ",10,2.0", "x" * 3000, "s,-10,-0.0", "s,10,1e-4 \t"]
+    df = spark.createDataFrame(list(enumerate(values)), "msg_offset BIGINT, value STRING")
+    got = sorted((r.msg_offset, r.id, r.timestamp, r.temperature)
+                 for r in accepted_rows(tag_sensor_messages(df)).collect())
+    assert got == [(0, "Sensor_ü", 10, 1.5), (3, "s", 10, 1.0), (4, "s", 10, 1.5),
+                   (5, "", 10, 2.0), (7, "s", -10, -0.0), (8, "s", 10, 1e-4)]
+
+
+def test_strict_csv_lines(spark):
+    from tidepool.operators.parsing import tag_sensor_csv_strict
+    # Lines made up for the test: only exact three-field lines without padding are accepted.
+    values = ["a,1,2.0", "a, 1,2.0", "a,1,2.0\r", "a,1,2.0,x", " a ,1,2.0", "a,1,NaN", None]
+    df = spark.createDataFrame(list(enumerate(values)), "msg_offset BIGINT, value STRING")
+    got = sorted((r.msg_offset, r.id) for r in accepted_rows(tag_sensor_csv_strict(df)).collect())
+    assert got == [(0, "a"), (4, " a ")]
+
+
+def test_behavior_lines(spark):
+    from tidepool.operators.parsing import tag_behavior_lines
+    # Lines made up for the test: a header, padding, milliseconds, empty category and extras.
+    values = ["user_id,item_id,category_id,behavior,timestamp", "1,2,3,pv,4", "1, 2,3,pv,4",
+              "1,2,,pv,4", "1,2,3,PV,4,extra", "1,2,3,,4", "1,2,99999999999,pv,4", "",
+              "1,2,3,pv,1717372938000"]
+    df = spark.createDataFrame(list(enumerate(values)), "line_no BIGINT, value STRING")
+    got = sorted(tuple(r) for r in accepted_rows(tag_behavior_lines(df)).collect())
+    assert got == [(1, 1, 2, 3, "pv", 4), (4, 1, 2, 3, "PV", 4), (5, 1, 2, 3, "", 4),
+                   (8, 1, 2, 3, "pv", 1717372938000)]
