@@ -118,3 +118,14 @@ def test_running_word_count_spans_chunks(spark):
     for r in sorted(got, key=lambda r: (r.line_id, r.pos)):
         seen[r.word] = seen.get(r.word, 0) + 1
         assert r.cnt == seen[r.word]
+
+
+def test_rising_alerts_with_runs_spanning_arrow_batches(spark, df, rows):
+    # Tiny Arrow batches make runs continue from batch to batch within a task.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((r.id, r.deadline) for r in keyed.rising_alerts(
+            df, horizon=4, chunk_seconds=5).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == _rising_fold(rows, 4)

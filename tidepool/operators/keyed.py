@@ -95,38 +95,60 @@ RISING_MESSAGE = "温度连续上升"
 _FIRST, _RISE, _EQUAL, _FALL = 0, 1, 2, 3
 
 
-def rising_deadlines(ts: np.ndarray, direction: np.ndarray, horizon: int) -> list[int]:
-    """Deadlines that fire in one run of readings that contains no fall except possibly its last
-    row. Rows are sorted by (timestamp, seq); ``direction`` codes each against its predecessor.
+def rising_deadlines(ts: np.ndarray, direction: np.ndarray, horizon: int,
+                     pending: int | None = None, complete: bool = True
+                     ) -> tuple[list[int], int | None]:
+    """Deadlines that fire in a stretch of one run of readings (a run holds no fall except
+    possibly its last row). Rows are sorted by (timestamp, seq); ``direction`` codes each against
+    its predecessor; ``pending`` is a deadline carried in from the run's earlier rows.
 
     A pending deadline fires at the first later row whose time is strictly after it (a fall row
-    included, which then clears the state); a rise with nothing pending sets time + horizon; at
-    the end of a run not closed by a fall (end of input) a pending deadline fires.
+    included, which then clears the state); a rise with nothing pending sets time + horizon. When
+    the stretch ends the run (``complete``) without a closing fall, a pending deadline fires (end
+    of input); otherwise it is returned to carry into the run's next stretch.
+    Returns (fired deadlines, deadline still pending).
     """
     n = len(ts)
     closed_by_fall = n > 0 and direction[-1] == _FALL
     rises = np.flatnonzero(direction == _RISE)
-    fired = []
-    if len(rises) == 0:
-        return fired
-    i = int(rises[0])
+    fired: list[int] = []
+
+    def unfired(deadline: int) -> tuple[list[int], int | None]:
+        # No row of the stretch is after the deadline.
+        if closed_by_fall:
+            return fired, None
+        if complete:
+            return fired + [deadline], None
+        return fired, deadline
+
+    start = 0
+    if pending is not None:
+        e = int(np.searchsorted(ts, pending, side="right"))
+        if e >= n:
+            return unfired(pending)
+        fired.append(int(pending))
+        if direction[e] == _FALL:
+            return fired, None
+        start = e
+    k = int(np.searchsorted(rises, start, side="left"))
+    if k >= len(rises):
+        return fired, None
+    i = int(rises[k])
     while True:
         deadline = int(ts[i]) + horizon
         e = int(np.searchsorted(ts, deadline, side="right"))
         if e >= n:
-            if not closed_by_fall:
-                fired.append(deadline)
-            return fired
+            return unfired(deadline)
         fired.append(deadline)
         if direction[e] == _FALL:
-            return fired
+            return fired, None
         if direction[e] == _RISE:
             i = e
             continue
-        nxt = int(np.searchsorted(rises, e, side="right"))
-        if nxt >= len(rises):
-            return fired
-        i = int(rises[nxt])
+        k = int(np.searchsorted(rises, e, side="right"))
+        if k >= len(rises):
+            return fired, None
+        i = int(rises[k])
 
 
 def rising_alerts(readings: DataFrame, horizon: int = 1,
@@ -159,19 +181,15 @@ def rising_alerts(readings: DataFrame, horizon: int = 1,
         "run", F.col("_falls") - (F.col("direction") == _FALL).cast("bigint"))
 
     def fire(batches):
-        # Rows arrive sorted by (id, run, timestamp, seq); a run can straddle two batches, so the
-        # trailing run of each batch is held back until the next one.
-        held = None
+        # Rows arrive sorted by (id, run, timestamp, seq); a run may continue in the next batch,
+        # so only its pending deadline is carried over, never its rows.
+        carried_key, carried = None, None
         for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            last = (pdf["id"] == pdf["id"].iloc[-1]) & (pdf["run"] == pdf["run"].iloc[-1])
-            held = pdf[last]
-            out = _fire_runs(pdf[~last], horizon, message)
+            out, carried_key, carried = _fire_runs(pdf, horizon, message, carried_key, carried)
             if len(out):
                 yield out
-        if held is not None and len(held):
-            yield _fire_runs(held, horizon, message)
+        if carried is not None:
+            yield _alerts([carried_key[0]], [carried], message)
 
     ship_package(readings.sparkSession)
     return (runs.select("id", "run", "timestamp", "seq", "direction")
@@ -180,22 +198,41 @@ def rising_alerts(readings: DataFrame, horizon: int = 1,
             .mapInPandas(fire, "id string, deadline bigint, message string"))
 
 
-def _fire_runs(pdf: pd.DataFrame, horizon: int, message: str) -> pd.DataFrame:
-    """Deadlines of every run in ``pdf`` (rows sorted by id, run, timestamp, seq)."""
-    ids, deadlines = [], []
-    if len(pdf):
-        ts = pdf["timestamp"].to_numpy()
-        direction = pdf["direction"].to_numpy()
-        sensor = pdf["id"].to_numpy()
-        run = pdf["run"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (sensor[1:] != sensor[:-1]) | (run[1:] != run[:-1])])
-        ends = np.r_[starts[1:], len(pdf)]
-        for a, b in zip(starts, ends):
-            fired = rising_deadlines(ts[a:b], direction[a:b], horizon)
-            if fired:
-                ids.extend([sensor[a]] * len(fired))
-                deadlines.extend(fired)
+def _alerts(ids: list, deadlines: list, message: str) -> pd.DataFrame:
     return pd.DataFrame({
         "id": pd.Series(ids, dtype=object),
         "deadline": pd.Series(deadlines, dtype="int64"),
         "message": pd.Series([i + message for i in ids], dtype=object)})
+
+
+def _fire_runs(pdf: pd.DataFrame, horizon: int, message: str, carried_key, carried):
+    """Deadlines of the runs in one batch (rows sorted by id, run, timestamp, seq), given the
+    deadline pending at the end of the previous batch for run ``carried_key``. The batch's
+    last run may continue in the next batch; its pending deadline is returned to carry."""
+    ids, deadlines = [], []
+    if len(pdf) == 0:
+        return _alerts(ids, deadlines, message), carried_key, carried
+    ts = pdf["timestamp"].to_numpy()
+    direction = pdf["direction"].to_numpy()
+    sensor = pdf["id"].to_numpy()
+    run = pdf["run"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (sensor[1:] != sensor[:-1]) | (run[1:] != run[:-1])])
+    ends = np.r_[starts[1:], len(pdf)]
+    for a, b in zip(starts, ends):
+        key = (sensor[a], run[a])
+        pending = None
+        if carried_key is not None and key == carried_key:
+            pending = carried
+        elif carried is not None:
+            # The carried run ended with the previous batch: its deadline fires at end of input.
+            ids.append(carried_key[0])
+            deadlines.append(carried)
+        carried_key, carried = None, None
+        last = b == len(pdf)
+        fired, still = rising_deadlines(ts[a:b], direction[a:b], horizon, pending,
+                                        complete=not last)
+        ids.extend([sensor[a]] * len(fired))
+        deadlines.extend(fired)
+        if last:
+            carried_key, carried = key, still
+    return _alerts(ids, deadlines, message), carried_key, carried
