@@ -287,3 +287,21 @@ def test_carry_streams_across_batches_and_restart(spark, tmp_path, data_root, re
         .where(F.col("temperature").isNotNull())
     want = keyed.rolling_reduce(batch) if which == "fold" else keyed.rolling_sum(batch)
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_session_bound_on_files_per_trigger(spark, tmp_path, data_root, readings_files):
+    from tidepool.streaming.runner import MAX_FILES_SETTING, stream_table
+    inbox = tmp_path / "tables"
+    inbox.mkdir()
+    # Several files under one table name: a folder named like the table.
+    table = inbox / "sensor_readings.parquet"
+    _arrive(readings_files, table, len(readings_files))
+    spark.conf.set(MAX_FILES_SETTING, "1")
+    try:
+        batches = []
+        stream = stream_table(spark, str(inbox), "sensor_readings")
+        run_until_done(stream.writeStream.foreachBatch(
+            lambda b, i: batches.append(b.count())), str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.unset(MAX_FILES_SETTING)
+    assert len([n for n in batches if n]) == len(readings_files)

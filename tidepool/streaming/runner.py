@@ -33,9 +33,18 @@ def stream_parquet(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
+# Session setting that bounds every stream job's micro-batches to this many new files.
+MAX_FILES_SETTING = "spark.tidepool.stream.maxFilesPerTrigger"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` of a data folder with its declared schema."""
+    """Stream table ``name`` of a data folder with its declared schema. Without an explicit
+    bound, micro-batches take at most ``spark.tidepool.stream.maxFilesPerTrigger`` new files
+    when the session sets it."""
+    if max_files_per_trigger is None:
+        configured = spark.conf.get(MAX_FILES_SETTING, None)
+        max_files_per_trigger = int(configured) if configured else None
     return stream_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schemas.TABLES[name],
                           max_files_per_trigger)
 
