@@ -46,7 +46,7 @@ def _single_partition_windows(plan: str) -> list[str]:
 def test_single_partition_windows_are_detected(spark, data_root):
     plan = _plan(lateness.late_data_drop(spark, f"{data_root}/sf0.01"))
     windows = _single_partition_windows(plan)
-    assert len(windows) == 1 and "_carry" in windows[0]
+    assert len(windows) == 1 and "_outer" in windows[0]
 
 
 @pytest.mark.parametrize("job", JVM_ONLY, ids=[j.__name__ for j in JVM_ONLY])
@@ -54,8 +54,9 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.01"))
     assert not [n for n in PYTHON_NODES if n in plan]
     for window in _single_partition_windows(plan):
-        # Allowed: the carry-in over one row per scan chunk, and ranking the n rows of a top-n.
-        assert "_carry" in window or "row_number()" in window, window
+        # Allowed: the carry-in over one row per group of scan chunks, and ranking the n rows of a
+        # top-n.
+        assert "_outer" in window or "row_number()" in window, window
 
 
 def test_page_view_filter_reaches_the_scan(spark, data_root):

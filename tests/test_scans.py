@@ -73,6 +73,22 @@ def test_running_totals(df, rows, chunk):
 def test_watermark_running_max(df, rows, chunk):
     got = {r.seq: r.watermark for r in with_watermark_audit(df, 1_000_000,
                                                              chunk_rows=chunk).collect()}
+    _assert_running_max(rows, got)
+
+
+@pytest.mark.parametrize("chunk,fanout", [(1, 2), (3, 5), (7, 1)])
+def test_running_max_carry_in_two_levels(df, rows, chunk, fanout):
+    from pyspark.sql import functions as F
+    got = {r.seq: r.m for r in scans.running_max_before(
+        df, "seq", scans.range_chunk("seq", chunk), F.col("timestamp"), "m",
+        fanout=fanout).collect()}
+    best = None
+    for r in sorted(rows):
+        assert got[r[0]] == best
+        best = r[2] if best is None else max(best, r[2])
+
+
+def _assert_running_max(rows, got):
     best = None
     for r in sorted(rows):
         wm = None if best is None else best - 1

@@ -124,19 +124,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
 
 
 def running_max_before(df: DataFrame, order: str, chunk: Column, value: Column,
-                       out: str) -> DataFrame:
+                       out: str, fanout: int = 4096) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows earlier in ``order`` (exclusive), across
     the whole table. Nulls in ``value`` are ignored; the result is null when nothing precedes.
 
     The global order is cut into chunks of the ordering column; each chunk is scanned in its own
-    task and the carry-in comes from a prefix maximum over one row per chunk.
+    task. The carry-in of a chunk is a prefix maximum over the chunk maxima, itself computed in
+    two levels: within groups of ``fanout`` consecutive chunks (in parallel), plus a prefix over
+    one row per group, so no task ever holds more than ``fanout`` chunk rows or group rows.
     """
     d = df.withColumn(_CHUNK, chunk).withColumn("_val", value)
     local = d.withColumn("_local", F.max("_val").over(
         Window.partitionBy(_CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
-    per_chunk = local.groupBy(_CHUNK).agg(F.max("_val").alias("_cmax"))
-    carry = per_chunk.select(_CHUNK, F.max("_cmax").over(
-        Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    before = Window.unboundedPreceding
+    per_chunk = (d.groupBy(_CHUNK).agg(F.max("_val").alias("_cmax"))
+                 .withColumn("_group", F.floor(F.col(_CHUNK) / F.lit(fanout)).cast("bigint")))
+    within = per_chunk.withColumn("_inner", F.max("_cmax").over(
+        Window.partitionBy("_group").orderBy(_CHUNK).rowsBetween(before, -1)))
+    per_group = per_chunk.groupBy("_group").agg(F.max("_cmax").alias("_gmax"))
+    group_carry = per_group.select("_group", F.max("_gmax").over(
+        Window.orderBy("_group").rowsBetween(before, -1)).alias("_outer"))
+    carry = (within.join(group_carry, "_group", "left")
+             .select(_CHUNK, F.greatest("_inner", "_outer").alias("_carry")))
     return (_join_carry(local, carry, [_CHUNK])
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop(_CHUNK, "_val", "_local", "_carry"))

@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scans import DEFAULT_CHUNK_ROWS, range_chunk, running_max_before
+from tidepool.operators.scans import range_chunk, running_max_before
 
 MICROS = 1_000_000
+# Rows of arrival order per chunk of the global watermark scan. The carry-in is computed in two
+# levels, so small chunks keep tasks short without a large single-partition step.
+AUDIT_CHUNK_ROWS = 1 << 14
 
 
 def with_watermark_audit(df: DataFrame, delay_micros: int, seq_col: str = "seq",
                          epoch_col: str = "timestamp", advances: Column | None = None,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Add ``event_time`` and ``watermark`` (both timestamps; watermark null for rows with
     nothing before them). ``advances`` limits which rows move the watermark (punctuated
     watermarks); by default every row does."""

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import ranking, sketches, windows
 from tidepool.operators.parsing import tag_behavior_lines
-from tidepool.operators.scans import DEFAULT_CHUNK_ROWS
-from tidepool.operators.watermarks import with_watermark_audit
+from tidepool.operators.watermarks import AUDIT_CHUNK_ROWS, with_watermark_audit
 from tidepool.plans.common import behavior, page_views
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import read_outcome, write_by_outcome
@@ -89,7 +88,7 @@ def _arrival_audit(spark: SparkSession, data_dir: str, chunk_rows: int) -> DataF
 
 
 def watermark_ascending_audit(spark: SparkSession, data_dir: str,
-                              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                              chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Events that arrive behind the greatest event time already seen."""
     audited = _arrival_audit(spark, data_dir, chunk_rows)
     late = audited.where(F.col("event_time") <= F.col("watermark"))
@@ -115,7 +114,7 @@ def _views_with_first_open_window(spark: SparkSession, data_dir: str,
 
 
 def hot_items_on_time(spark: SparkSession, data_dir: str,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Hot items counting only the window memberships still open when each view arrived.
 
     Views are pre-counted per (item, slot, first open window) before being fanned out to the
@@ -135,7 +134,7 @@ def hot_items_on_time(spark: SparkSession, data_dir: str,
 
 
 def hot_items_late_views(spark: SparkSession, data_dir: str,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Page views that miss at least one of their sliding windows, with how many they miss."""
     views = _views_with_first_open_window(spark, data_dir, chunk_rows)
     return views.where(F.col("first_open") > 1).select(

@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.scans import DEFAULT_CHUNK_ROWS
 from tidepool.operators.watermarks import (
-    MICROS, behind, tumbling_end, window_closed, with_watermark_audit)
+    AUDIT_CHUNK_ROWS, MICROS, behind, tumbling_end, window_closed, with_watermark_audit)
 from tidepool.plans.common import readings
 
 WINDOW_SECONDS = 10
 
 
 def audit_readings(spark: SparkSession, data_dir: str, delay_seconds: float,
-                   marker: str | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   marker: str | None = None,
+                   chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Readings with event_time, watermark (greatest earlier event time of all readings, or of
     the ``marker`` sensor's readings only, minus the delay) and window_end of their 10 s window."""
     advances = None if marker is None else F.col("id") == F.lit(marker)
