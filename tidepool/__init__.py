@@ -9,6 +9,9 @@ The package is organised by role:
 * ``sinks``     - delivery to CSV folders, databases, key-value hashes and search indexes
 * ``streaming`` - Structured Streaming forms of the jobs, with checkpoints and keyed state
 * ``plans``     - the end-to-end jobs, each a function of (spark, data_dir)
+* ``session``   - the session builder, the shared work folder and shuffle sizing
+* ``schemas``   - declared schemas of the tables the jobs read and write
+* ``cli``       - ``python -m tidepool.cli <job> --data <folder>`` runs one job
 """
 
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]
