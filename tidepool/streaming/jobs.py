@@ -98,11 +98,21 @@ def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str =
                             & (F.col("pane_end") > first))
 
     def previous_mark(batch_id) -> int | None:
+        # Every batch writes its mark (carried forward when it closes no pane), and batch ids
+        # are consecutive, so only the previous batch's mark is read.
         try:
-            done = spark.read.schema("mark BIGINT, batch BIGINT").parquet(marks)
+            row = spark.read.schema("mark BIGINT").parquet(
+                f"{marks}/batch={batch_id - 1}").first()
+        except Exception:
+            return None
+        return None if row is None else row[0]
+
+    def last_mark() -> int | None:
+        try:
+            row = spark.read.schema("mark BIGINT, batch BIGINT").parquet(marks).agg(
+                F.max("mark")).first()
         except Exception:
             return None
-        row = done.where(F.col("batch") < batch_id).agg(F.max("mark")).first()
         return None if row is None else row[0]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -114,19 +124,18 @@ def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str =
          .partitionBy("hour", "batch").parquet(pane_log))
         mark = closed.agg(F.max("pane_end")).first()[0]
         closed.unpersist()
-        if mark is None:
-            return
         lo = previous_mark(batch_id)
-        if lo is not None and mark <= lo:
-            return
-        write_batch(_rank_windows(_windows_from_panes(logged_panes(lo), lo, mark)), out,
-                    batch_id)
+        if mark is not None and (lo is None or mark > lo):
+            write_batch(_rank_windows(_windows_from_panes(logged_panes(lo), lo, mark)), out,
+                        batch_id)
+        else:
+            mark = lo
         spark.createDataFrame([(mark,)], "mark BIGINT").write.mode("overwrite") \
             .parquet(f"{marks}/batch={batch_id}")
 
     run_until_done(panes.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
     if close_at_end:
-        lo = previous_mark(float("inf"))
+        lo = last_mark()
         still_open = open_window_state(spark, checkpoint).select(
             "item_id", F.unix_seconds(F.col("window.end")).alias("pane_end"),
             F.col("_agg0").alias("n"))
