@@ -5,8 +5,10 @@ coordinate, and a text keeps the earliest dart of each coordinate among those th
 shingles' weights. The work follows the number of darts and shingles instead of their product. Equal
 bands of signatures propose pairs, exact similarities confirm them, and connected texts form classes.
 
-Copies are folded into one text first. Within a bucket every text is compared with one leader, and those
-unlike it choose a new leader among themselves, so no bucket is ever expanded into all pairs.
+Copies are folded into one text first. Within a bucket every text is compared with the leader, the text
+that shares most bands with others. Texts unlike their leader are compared with their neighbours in the order
+of the remaining signature, where similar texts stand together. So the number of comparisons follows the
+number of texts, and no bucket is ever expanded into all pairs or gathered in one task.
 """
 
 from __future__ import annotations
@@ -111,34 +113,67 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
         reach *= 2
 
 
-def band_keys(words: list[bytes], like: Similarity) -> list[int]:
+def band_keys(words: list[bytes], like: Similarity) -> tuple[list[int], bytes]:
+    """A key for each band of a text's signature, and the signature itself at one byte a coordinate."""
     elements, counts = shingles(words, like.shingle_words)
     if not len(elements):
-        return []
+        return [], b""
     weights = counts.astype(float) if like.weighted else np.ones(len(elements))
     signature = dart_signature(elements, weights, like.bands * like.band_size)
     keys = np.arange(like.bands, dtype=np.uint64)
     for column in signature.reshape(like.bands, like.band_size).T:
         keys = _mixed(keys + column + GOLDEN)
-    return keys.view(np.int64).tolist()
+    return keys.view(np.int64).tolist(), (signature >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def _signed(docs: DataFrame, like: Similarity) -> DataFrame:
-    """For each row its id and document key, a fingerprint of its words and its band keys."""
+    """For each row its id and document key, a fingerprint of its words and its signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, keys = [], []
+            prints, keys, sketches = [], [], []
             for text in batch.column(2).to_pylist():
                 words = text_words(text)
                 prints.append(xxhash.xxh3_128_digest(b" ".join(words)))
-                keys.append(band_keys(words, like))
+                bands, sketch = band_keys(words, like)
+                keys.append(bands)
+                sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(prints, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "doc", "words", "bands"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "doc", "words", "bands", "sketch"])
 
     key = document_key(F.col("doc_id"), F.col("text"))
     return docs.select(F.col("doc_id").cast("long"), key.alias("doc"), "text").mapInArrow(
-        sign, "doc_id long, doc long, words binary, bands array<long>")
+        sign, "doc_id long, doc long, words binary, bands array<long>, sketch binary")
+
+
+def _leaders(buckets: DataFrame) -> DataFrame:
+    """The leader of every ``band`` with several texts: the one that meets most texts over all its bands."""
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    met = stored(buckets.join(sizes, "band"), "buckets")
+    central = met.groupBy("doc").agg(F.sum("n").alias("met"))
+    first = met.join(central, "doc").groupBy("band").agg(F.min(F.struct(-F.col("met"), "doc")).alias("first"))
+    return met.select("band", "doc", "sketch").join(first.select("band", F.col("first.doc").alias("leader")), "band")
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs of texts that follow each other within a ``band`` and of which one is unlike its leader.
+
+    The order runs over all tasks, so a hot band is spread. The last text of a task is not compared with
+    the first of the next; every band has an order of its own, which makes up for it.
+    """
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            if batch.num_rows:
+                part = pa.Table.from_batches([batch] if before is None else [before, batch])
+                band, doc, unlike = (part.column(c).to_numpy() for c in ("band", "doc", "unlike"))
+                near = (band[1:] == band[:-1]) & (unlike[1:] | unlike[:-1])
+                before = batch.slice(batch.num_rows - 1)
+                yield pa.RecordBatch.from_pydict({"doc": doc[1:][near], "leader": doc[:-1][near]})
+
+    ordered = members.repartitionByRange("band", "rest", "doc").sortWithinPartitions("band", "rest", "doc")
+    return ordered.select("band", "doc", "unlike").mapInArrow(follow, "doc long, leader long")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
@@ -212,24 +247,24 @@ def near_duplicate_classes(docs: DataFrame, like: Similarity = Similarity()) ->
     """
     ship_package(docs.sparkSession)
     signed = stored(_signed(docs, like), "signatures")
-    texts = signed.groupBy("words").agg(F.min(F.struct("doc", "bands")).alias("first"))
-    buckets = texts.select("first.doc", F.explode("first.bands").alias("band"))
-    links = None
-    while True:
-        leaders = (buckets.groupBy("band").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-                   .filter("leader < last").drop("last"))
-        followers = stored(buckets.join(leaders, "band").filter("doc <> leader"), "buckets")
-        pairs = followers.select("doc", "leader").distinct()
-        if links is None:
-            wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
-            sets = stored(_shingle_sets(docs, wanted, like).dropDuplicates(["doc"]), "shingles")
-        judged = stored(_alike(pairs, sets, like), "pairs")
-        found = judged.filter("alike").select("doc", "leader")
-        links = found if links is None else links.union(found)
-        unlike = judged.filter("not alike")
-        if unlike.isEmpty():
-            break
-        buckets = followers.join(unlike, ["doc", "leader"], "left_semi").select("doc", "band")
+    texts = signed.groupBy("words").agg(F.min(F.struct("doc", "bands", "sketch")).alias("first"))
+    width = like.band_size
+    # What follows a band in the signature, read in a circle.
+    rest = F.expr(f"substring(concat(first.sketch, first.sketch), (place + 1) * {width} + 1, {4 * width})")
+    buckets = (texts.select("first", F.posexplode("first.bands").alias("place", "band"))
+               .select("first.doc", "band", rest.alias("sketch")))
+    members = stored(_leaders(buckets), "leaders")
+    pairs = members.filter("doc <> leader").select("doc", "leader").distinct()
+    wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
+    sets = stored(_shingle_sets(docs, wanted, like).dropDuplicates(["doc"]), "shingles")
+    judged = stored(_alike(pairs, sets, like), "pairs")
+
+    unlike = judged.filter("not alike").select("doc", "leader", F.lit(True).alias("unlike"))
+    mixed = members.join(unlike, ["doc", "leader"], "left").select(
+        "band", "doc", F.col("sketch").alias("rest"), F.coalesce("unlike", F.lit(False)).alias("unlike"))
+    near = _neighbours(mixed).select(F.greatest("doc", "leader").alias("doc"), F.least("doc", "leader").alias("leader"))
+    more = _alike(near.distinct(), sets, like)
+    links = judged.union(more).filter("alike").select("doc", "leader")
 
     classes = connected(links)
     firsts = (texts.select("words", F.col("first.doc").alias("doc")).join(classes, "doc", "left")
