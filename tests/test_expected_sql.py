@@ -17,6 +17,8 @@ CASES = [
     (hot_items.hot_items_late_views, hot_items.HOT_ITEMS_LATE_VIEWS_SQL),
     (hot_items.watermark_ascending_audit, hot_items.WATERMARK_ASCENDING_AUDIT_SQL),
     (hot_items.user_session_count, hot_items.USER_SESSION_COUNT_SQL),
+    (hot_items.sessions_per_category, hot_items.SESSIONS_PER_CATEGORY_SQL),
+    (lateness.sensor_window_stats_on_time, lateness.SENSOR_WINDOW_STATS_ON_TIME_SQL),
     (sensor_jobs.event_time_table_job, sensor_jobs.EVENT_TIME_TABLE_SQL),
     (sensor_jobs.csv_table_job, sensor_jobs.CSV_TABLE_SQL),
     (sensor_jobs.csv_table_sink_job, sensor_jobs.CSV_TABLE_SINK_SQL),

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool import schemas
 from tidepool.operators import keyed, routing, windows, wordcount
 from tidepool.operators.parsing import accepted_rows, tag_sensor_messages
 from tidepool.sinks.database import latest_per_key
@@ -122,7 +123,7 @@ def test_tokens(spark):
 def test_sensor_message_parsing(spark):
     # Messages made up for the test, covering accepted and rejected shapes.
     values = ["a, 1 , 2.0", "a,1,2.0,extra", "a,1", "a,x,2.0", "", "a,1,NaN", None,
-              "a,1,Infinity", "b,\t7\r,1e3", "c,+5,-.5", "d,5,1e999", "e,99999999999999999999,1"]
+              "a,1,Infinity", "b,\t7\r,1e3", "c,+5,-0.5", "d,5,1e999", "e,99999999999999999999,1", "f,6,-.5", "f,6,5."]
     df = spark.createDataFrame(list(enumerate(values)), "msg_offset BIGINT, value STRING")
     got = sorted((r.msg_offset, r.id, r.timestamp, r.temperature)
                  for r in accepted_rows(tag_sensor_messages(df)).collect())
@@ -160,3 +161,13 @@ def test_behavior_lines(spark):
     got = sorted(tuple(r) for r in accepted_rows(tag_behavior_lines(df)).collect())
     assert got == [(1, 1, 2, 3, "pv", 4), (4, 1, 2, 3, "PV", 4), (5, 1, 2, 3, "", 4),
                    (8, 1, 2, 3, "pv", 1717372938000)]
+
+
+def test_parsing_a_table_without_any_accepted_message(spark, tmp_path):
+    from tidepool.plans import topic_jobs
+
+    # A message made up for the test.
+    spark.createDataFrame([(1, 0, None, "no reading", None)], schemas.TABLES["sensor_messages"]).write.parquet(
+        f"{tmp_path}/sensor_messages.parquet")
+    for job in (topic_jobs.parse_sensor_readings, topic_jobs.parse_sensor_csv_strict):
+        assert job(spark, str(tmp_path)).collect() == []

@@ -13,4 +13,4 @@ def test_work_folders_live_below_the_checkpoint_root(spark):
 def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(1000 * PARTITION_BYTES) == 1000
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200

@@ -4,13 +4,15 @@ and resumed from its checkpoint in between."""
 import os
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows, to_pandas
 from tidepool import schemas
 from tidepool.operators import keyed, wordcount
-from tidepool.plans import hot_items
-from tidepool.streaming import jobs, stateful
+from tidepool.plans import hot_items, sensor_jobs
+from tidepool.streaming import jobs
 from tidepool.streaming.runner import run_until_done, stream_parquet
 
 
@@ -41,52 +43,13 @@ def readings_files(spark, tmp_path, data_root):
     return _split(spark, tmp_path, f"{data_root}/sf0.001", "sensor_readings", "seq", 4)
 
 
-def _run_in_two_parts(spark, files, inbox, schema, build, sink_dir, checkpoint):
-    for upto in (2, len(files)):
-        _arrive(files, inbox, upto)
-        stream = stream_parquet(spark, str(inbox), schema, max_files_per_trigger=1)
-        run_until_done(build(stream).writeStream.outputMode("append").format("parquet")
-                       .option("path", sink_dir), checkpoint)
-
-
-def test_jump_alerts_across_batches_and_restart(spark, tmp_path, data_root, readings_files):
-    inbox = tmp_path / "inbox"
-    sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
-    _run_in_two_parts(spark, readings_files, inbox, schemas.SENSOR_READINGS,
-                      lambda s: stateful.jump_alert_stream(s.where(F.col("temperature")
-                                                                   .isNotNull())),
-                      sink, ckpt)
-    got = sorted(tuple(r) for r in spark.read.schema(stateful.ALERT_SCHEMA).parquet(sink)
-                 .collect())
-    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
-        .where(F.col("temperature").isNotNull())
-    want = sorted(tuple(r) for r in keyed.jump_alerts(batch).collect())
-    assert got == want and len(got) > 0
-
-
-def test_rolling_fold_across_batches_and_restart(spark, tmp_path, data_root, readings_files):
-    inbox = tmp_path / "inbox"
-    sink, ckpt = str(tmp_path / "rolled"), str(tmp_path / "ckpt")
-    _run_in_two_parts(spark, readings_files, inbox, schemas.SENSOR_READINGS,
-                      lambda s: stateful.rolling_fold_stream(s.where(F.col("temperature")
-                                                                     .isNotNull())),
-                      sink, ckpt)
-    got = sorted(tuple(r) for r in spark.read.schema(stateful.READING_SCHEMA).parquet(sink)
-                 .collect())
-    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
-        .where(F.col("temperature").isNotNull())
-    want = sorted(tuple(r) for r in keyed.rolling_reduce(batch).collect())
-    assert got == want
-
-
 def test_hot_items_stream_matches_batch(spark, tmp_path, data_root):
     data_dir = f"{data_root}/sf0.001"
     files = _split(spark, tmp_path, data_dir, "user_behavior", "seq", 3)
     inbox = tmp_path / "inbox"
     _arrive(files, inbox, len(files))
     stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-    # A bound that covers the log's lateness, so no view is dropped between micro-batches.
-    streamed = jobs.hot_items_stream(spark, stream, delay="7 hours")
+    streamed = jobs.hot_items_stream(spark, stream)
     want = hot_items.hot_items_job(spark, data_dir)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -138,32 +101,6 @@ def test_punctuated_watermark_closes_windows_only_on_markers(spark, tmp_path):
     assert sorted(emitted) == [("b", 110, 2), ("m", 110, 1)]
 
 
-def test_rising_alert_stream_across_batches_and_restart(spark, tmp_path, data_root,
-                                                        readings_files):
-    inbox = tmp_path / "inbox"
-    sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
-    for upto in (2, len(readings_files)):
-        _arrive(readings_files, inbox, upto)
-        stream = (stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
-                                 max_files_per_trigger=1)
-                  .where(F.col("temperature").isNotNull())
-                  .withColumn("ts", F.timestamp_seconds("timestamp"))
-                  .withWatermark("ts", "7 hours"))
-        run_until_done(stateful.rising_alert_event_time(stream, 1).writeStream
-                       .outputMode("append").format("parquet").option("path", sink), ckpt)
-    fired = {(r.id, r.deadline) for r in spark.read.schema(stateful.DEADLINE_SCHEMA)
-             .parquet(sink).collect()}
-    state = spark.read.format("statestore").load(ckpt)
-    pending = {(r.id, r.deadline) for r in state.where(
-        F.col("value.groupState.deadline").isNotNull()).select(
-        F.col("key.id").alias("id"), F.col("value.groupState.deadline").alias("deadline"))
-        .collect()}
-    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
-        .where(F.col("temperature").isNotNull())
-    want = {(r.id, r.deadline) for r in keyed.rising_alerts(batch, horizon=1).collect()}
-    assert fired | pending == want
-
-
 def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path, data_root):
     data_dir = f"{data_root}/sf0.001"
     files = _split(spark, tmp_path, data_dir, "user_behavior", "seq", 3)
@@ -185,47 +122,6 @@ def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path,
     assert rebuilt == want
 
 
-def test_rolling_sum_stream_across_batches_and_restart(spark, tmp_path, data_root,
-                                                       readings_files):
-    inbox = tmp_path / "inbox"
-    sink, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
-    _run_in_two_parts(spark, readings_files, inbox, schemas.SENSOR_READINGS,
-                      lambda s: stateful.rolling_sum_stream(s.where(F.col("temperature")
-                                                                    .isNotNull())),
-                      sink, ckpt)
-    got = {r.seq: r.running_sum for r in spark.read.schema(stateful.RUNNING_SUM_SCHEMA)
-           .parquet(sink).collect()}
-    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
-        .where(F.col("temperature").isNotNull())
-    want = {r.seq: r.running_sum for r in keyed.rolling_sum(batch).collect()}
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
-
-
-def test_over_rows_stream_across_batches_and_restart(spark, tmp_path, data_root,
-                                                     readings_files):
-    inbox = tmp_path / "inbox"
-    sink, ckpt = str(tmp_path / "frames"), str(tmp_path / "ckpt")
-    for upto in (2, len(readings_files)):
-        _arrive(readings_files, inbox, upto)
-        stream = (stream_parquet(spark, str(inbox), schemas.SENSOR_READINGS,
-                                 max_files_per_trigger=1)
-                  .where(F.col("temperature").isNotNull())
-                  .withColumn("ts", F.timestamp_seconds("timestamp"))
-                  .withWatermark("ts", "7 hours"))
-        run_until_done(stateful.over_rows_stream(stream).writeStream.outputMode("append")
-                       .format("parquet").option("path", sink), ckpt)
-    emitted = spark.read.schema(stateful.OVER_ROWS_SCHEMA).parquet(sink)
-    rest = stateful.finish_over_rows(spark.read.format("statestore").load(ckpt))
-    got = {r.seq: (r.cnt, round(r.avg_temperature, 9))
-           for r in emitted.unionByName(rest).collect()}
-    batch = spark.read.parquet(f"{data_root}/sf0.001/sensor_readings.parquet") \
-        .where(F.col("temperature").isNotNull())
-    want = {r.seq: (r.cnt, round(r.avg_temperature, 9))
-            for r in keyed.over_rows_count_avg(batch).collect()}
-    assert got == want
-
-
 def test_word_count_over_arriving_text_files(spark, tmp_path):
     # Text made up for the test: repeated words, a doubled space and an empty line.
     inbox = tmp_path / "texts"
@@ -240,11 +136,10 @@ def test_hot_items_stream_resumes_from_its_folder(spark, tmp_path, data_root):
     data_dir = f"{data_root}/sf0.001"
     files = _split(spark, tmp_path, data_dir, "user_behavior", "seq", 4)
     inbox, root = tmp_path / "inbox", str(tmp_path / "run")
-    for upto, last in ((2, False), (len(files), True)):
+    for upto in (2, len(files)):
         _arrive(files, inbox, upto)
         stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-        result = jobs.hot_items_stream(spark, stream, delay="7 hours", close_at_end=last,
-                                       root=root)
+        result = jobs.hot_items_stream(spark, stream, root=root)
     want = hot_items.hot_items_job(spark, data_dir)
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -305,3 +200,54 @@ def test_session_bound_on_files_per_trigger(spark, tmp_path, data_root, readings
     finally:
         spark.conf.unset(MAX_FILES_SETTING)
     assert len([n for n in batches if n]) == len(readings_files)
+
+
+@pytest.fixture(scope="module")
+def cut_tables(spark, tmp_path_factory, data_root):
+    """The reading and behaviour tables cut into 16 files in arrival order."""
+    folder = tmp_path_factory.mktemp("cut")
+    for name, order in (("sensor_readings", "seq"), ("user_behavior", "seq"), ("behavior_lines", "line_no")):
+        table = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
+        table.repartitionByRange(16, order).sortWithinPartitions(order).write.parquet(f"{folder}/{name}.parquet")
+        parts = sorted(p for p in os.listdir(f"{folder}/{name}.parquet") if p.endswith(".parquet"))
+        for i, part in enumerate(parts):
+            os.utime(f"{folder}/{name}.parquet/{part}", (1_700_000_000 + i,) * 2)
+    return str(folder)
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (jobs.hot_items_streaming, hot_items.hot_items_job),
+    (jobs.hot_items_from_lines_stream, hot_items.hot_items_from_lines),
+    (jobs.window_min_job, sensor_jobs.window_min),
+    (jobs.window_sql_job, sensor_jobs.window_count_sql),
+    (jobs.session_count_stream_job, sensor_jobs.session_count),
+    (jobs.over_rows_stream_job, sensor_jobs.over_rows_count_avg),
+    (jobs.rising_alert_stream_job, sensor_jobs.rising_alert_job),
+])
+def test_results_do_not_depend_on_how_the_input_is_cut(spark, cut_tables, data_root, stream, batch):
+    from tidepool.streaming.runner import MAX_FILES_SETTING
+
+    spark.conf.set(MAX_FILES_SETTING, "1")
+    try:
+        got = stream(spark, cut_tables)
+        want = batch(spark, f"{data_root}/sf0.01").select(*got.columns)
+        assert_same_rows(to_pandas(got), to_pandas(want))
+    finally:
+        spark.conf.unset(MAX_FILES_SETTING)
+
+
+def test_wall_clock_timer_keeps_its_deadline():
+    from tidepool.streaming.stateful import next_timer
+
+    rise, fall = np.array([2.0, 3.0]), np.array([1.0])
+    assert next_timer(rise, 1.0, None, 100, 1000) == 1100
+    assert next_timer(rise, 1.0, 500, 100, 1000) == 500
+    assert next_timer(fall, 3.0, 500, 100, 1000) is None
+    assert next_timer(np.array([1.0, 4.0]), 3.0, 500, 100, 1000) == 1100
+    assert next_timer(fall, None, None, 100, 1000) is None
+
+
+def test_wall_clock_alerts_follow_the_whole_input(spark, cut_tables, data_root):
+    alerts = jobs.rising_alert_processing_time(spark, cut_tables)
+    assert alerts.count() > 0
+    assert alerts.where("message <> concat(id, '\u6e29\u5ea6\u8fde\u7eed\u4e0a\u5347')").isEmpty()

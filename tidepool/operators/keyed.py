@@ -1,6 +1,6 @@
 """Per-sensor ordered operators: rolling reduce and sum, jump alerts, row-frame averages and
 the rising-temperature alert. All are built on the chunked scans of ``operators.scans`` so a hot
-sensor is spread over many tasks; see ``streaming.stateful`` for the keyed-state stream forms.
+sensor is spread over many tasks.
 """
 
 from __future__ import annotations

@@ -178,6 +178,15 @@ def user_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 18
     return sessions.select("user_id", "session_start", "session_end", "cnt", "views")
 
 
+def sessions_per_category(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Page views per session of each user within one category (sessions end after 30 minutes
+    without a view there). Views without a category are left out."""
+    views = behavior(spark, data_dir).where("behavior = 'pv' AND category_id IS NOT NULL")
+    sessions = windows.gap_sessions(views, ["user_id", "category_id"], gap_seconds,
+                                    {"views": F.count(F.lit(1))})
+    return sessions.select("user_id", "category_id", "session_start", "session_end", "views")
+
+
 # Expected results as SQL (DuckDB dialect) over tables named like the project tables.
 
 SLIDING_ITEM_COUNTS_SQL = """
@@ -306,3 +315,18 @@ SELECT user_id, make_timestamp(min(timestamp) * 1000000) AS session_start,
        count(*) AS cnt, count(*) FILTER (WHERE behavior = 'pv') AS views
 FROM numbered GROUP BY user_id, session
 """
+
+SESSIONS_PER_CATEGORY_SQL = """
+WITH flagged AS (
+  SELECT user_id, category_id, timestamp, seq,
+         CASE WHEN timestamp - lag(timestamp) OVER w <= 1800 THEN 0 ELSE 1 END AS opens
+  FROM user_behavior WHERE behavior = 'pv' AND category_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id, category_id ORDER BY timestamp, seq)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id, category_id ORDER BY timestamp, seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM flagged)
+SELECT user_id, category_id, make_timestamp(min(timestamp) * 1000000) AS session_start,
+       make_timestamp((max(timestamp) + 1800) * 1000000) AS session_end, count(*) AS views
+FROM numbered GROUP BY user_id, category_id, session
+"""

@@ -74,6 +74,16 @@ def window_min_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("id", "window_end").agg(F.min("temperature").alias("min_temperature"))
 
 
+def sensor_window_stats_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics per sensor and 10 s window as a live job with a 6 s bound delivers them."""
+    kept = _on_time(spark, data_dir, 6)
+    return (kept.groupBy("id", "window_end")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("temperature").alias("min_temperature"),
+                 F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("avg_temperature"))
+            .select("id", (F.col("window_end") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_start"),
+                    "window_end", "cnt", "min_temperature", "max_temperature", "avg_temperature"))
+
+
 # Expected results as SQL (DuckDB dialect).
 
 _AUDIT_CTE = """
@@ -117,3 +127,10 @@ WINDOW_MIN_ON_TIME_SQL = _AUDIT_CTE.format(mover="timestamp", delay_us=6_000_000
 SELECT id, window_end, min(temperature) AS min_temperature FROM b
 WHERE NOT coalesce(closed, false) GROUP BY id, window_end
 """
+
+SENSOR_WINDOW_STATS_ON_TIME_SQL = _AUDIT_CTE.format(mover="timestamp", delay_us=6_000_000) + """
+SELECT id, window_end - INTERVAL 10 SECONDS AS window_start, window_end, count(*) AS cnt,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature
+FROM b WHERE NOT coalesce(closed, false) GROUP BY id, window_end
+"""

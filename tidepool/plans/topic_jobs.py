@@ -70,7 +70,7 @@ ok AS (
   FROM t
   WHERE value IS NOT NULL AND n >= 3
     AND regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL
-    AND regexp_full_match(f3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(f3, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
     AND isfinite(TRY_CAST(f3 AS DOUBLE)))
 """
 
@@ -85,7 +85,7 @@ SELECT msg_offset, p[1] AS id, CAST(p[2] AS BIGINT) AS timestamp,
 FROM f
 WHERE value IS NOT NULL AND len(p) = 3
   AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
-  AND regexp_full_match(p[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(p[3], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
   AND isfinite(TRY_CAST(p[3] AS DOUBLE))
 """
 

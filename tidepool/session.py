@@ -15,14 +15,13 @@ PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
-                           minimum: int = 200, maximum: int = 200_000) -> int:
+                           minimum: int = 200) -> int:
     """Initial shuffle partition count for an input of ``input_bytes``.
 
     Adaptive execution coalesces small partitions after each stage, so starting high costs
-    little, while starting too low makes partitions spill (100 TB gives about 800,000 x 128 MB;
-    the maximum keeps task bookkeeping in check and lets AQE split skewed ones further).
+    little, while starting too low makes partitions spill (100 TB gives about 800,000 x 128 MB).
     """
-    return max(minimum, min(maximum, -(-int(input_bytes) // partition_bytes)))
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
 
 
 def build_session(master: str | None = None, app_name: str = "tidepool",

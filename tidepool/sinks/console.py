@@ -11,11 +11,16 @@ def labelled(df: DataFrame, label: str | None) -> DataFrame:
     return df if label is None else df.select(F.lit(label).alias("label"), "*")
 
 
-def print_rows(df: DataFrame, label: str | None = None, n: int = 20) -> None:
+def preview(df: DataFrame, label: str | None = None, n: int = 20) -> None:
     """Print the first n rows of a batch result."""
     labelled(df, label).show(n, truncate=False)
 
 
+def write_lines(df: DataFrame, path: str, label: str | None = None) -> None:
+    """Write a whole labelled result as lines of JSON, for results too long to print."""
+    labelled(df, label).write.json(path)
+
+
 def console_stream(df: DataFrame, label: str | None = None, mode: str = "append"):
     """A console sink writer for a stream; start it with a checkpoint."""
     return labelled(df, label).writeStream.format("console").outputMode(mode) \

@@ -31,18 +31,6 @@ def merge_upsert(prior: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(updates)
 
 
-def upsert_into_folder(spark: SparkSession, folder: str, updates: DataFrame, key: str,
-                       version: int, prior: DataFrame | None = None) -> DataFrame:
-    """Write version ``version`` of a folder table: the previous version (or ``prior``) merged with
-    ``updates``. Versions are separate sub-folders, so a replayed batch rewrites its own version
-    from the same input and readers always see a complete version."""
-    if prior is None:
-        prior = spark.read.parquet(f"{folder}/v={version - 1}")
-    merged = merge_upsert(prior, updates, key)
-    merged.write.mode("overwrite").parquet(f"{folder}/v={version}")
-    return spark.read.parquet(f"{folder}/v={version}")
-
-
 def upsert_statements(table: str, key: str, value_cols: Sequence[str],
                       dialect: str = "standard") -> list[str]:
     """Parameterised statements for a keyed upsert.
@@ -122,9 +110,11 @@ def read_query(spark: SparkSession, url: str, query: str, properties: dict | Non
                num_partitions: int | None = None) -> DataFrame:
     """Rows of a database query, every column kept, read in parallel slices when a numeric
     partition column and its bounds are given."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    reader = spark.read.format("jdbc").option("url", url)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
+    # Spark slices tables and derived tables, but not queries.
+    reader = reader.option("dbtable", f"({query}) AS q")
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", bounds[0]).option("upperBound", bounds[1])

@@ -7,6 +7,7 @@ retried or speculative task never leaves lost or duplicated lines in the output
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool import schemas
 
@@ -43,4 +44,6 @@ def write_by_outcome(tagged: DataFrame, path: str, flag: str = "accepted") -> No
 
 def read_outcome(spark: SparkSession, path: str, outcome: bool, flag: str = "accepted") -> DataFrame:
     """One side of an outcome-partitioned folder written by ``write_by_outcome``."""
-    return spark.read.parquet(f"{path}/{flag}={'true' if outcome else 'false'}")
+    # The folder of an outcome exists only if it has rows, so the parent is read with its schema.
+    written = spark.read.parquet(path)
+    return written.where(F.col(flag).cast("string") == str(outcome).lower()).drop(flag)

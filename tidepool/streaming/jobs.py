@@ -6,13 +6,14 @@ fresh folder below the shared checkpoint root, and returns what its sink holds a
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.numbers import java_double_text
-from tidepool.operators import keyed, ranking
+from tidepool.operators import keyed, ranking, windows
 from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.operators.changelog import retract_changes
 from tidepool.operators.scans import DEFAULT_CHUNK_ROWS, range_chunk, running_totals
@@ -26,189 +27,126 @@ from tidepool.sources.files import stream_text_lines
 from tidepool.sources.tables import read_table
 from tidepool.streaming import stateful
 from tidepool.streaming.runner import (
-    open_window_state, read_batches, run_until_done, stream_table, write_batch)
-
-log = logging.getLogger(__name__)
+    read_batches, run_until_done, stream_table, write_batch)
 
 HOT_WINDOW, HOT_SLIDE, HOT_N = "1 hour", "5 minutes", 5
 
 
-def _work(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    root = new_work_dir(spark, purpose)
+def _work(spark: SparkSession, purpose: str, root: str | None = None) -> tuple[str, str]:
+    """Checkpoint and output folder of a run; passing the ``root`` of an earlier run resumes it."""
+    root = root or new_work_dir(spark, purpose)
     return f"{root}/checkpoint", f"{root}/out"
 
 
-# --- Windowed aggregations: emit each window once when it closes --------------------------------
+# --- Event-time jobs: merge what every micro-batch contributes --------------------------------
 
-def _rank_windows(counts: DataFrame) -> DataFrame:
-    return ranking.rank_hot_items(counts, HOT_N).select("item_id", "cnt", "window_end", "row_num")
+def merged_log(spark: SparkSession, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame],
+               schema: str, purpose: str, root: str | None = None) -> DataFrame:
+    """Reduce every micro-batch to rows that can be merged later, and return those of all batches.
+
+    A late row joins the log like any other, so results merged from it do not depend on how the
+    input was cut into micro-batches, and a single wrong time value closes nothing. A replayed
+    batch replaces its earlier attempt.
+    """
+    checkpoint, out = _work(spark, purpose, root)
+    run_until_done(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(reduce(batch), out, batch_id)), checkpoint)
+    return read_batches(spark, out, schema).drop("batch")
 
 
-PANE_SECONDS, WINDOW_SECONDS = 300, 3600
-PANE_SCHEMA = "item_id BIGINT, pane_end BIGINT, n BIGINT"
+def _rank_windows(counts: DataFrame) -> DataFrame:
+    return ranking.rank_hot_items(counts, HOT_N).select("item_id", "cnt", "window_end", "row_num")
 
 
-def _windows_from_panes(panes: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Hourly window counts from five-minute pane counts (item_id, pane_end, n), for windows
-    ending in (lo, hi] (either bound may be None). A pane ending at p lies in the windows
-    ending at p, p + 300, ..., p + 3300."""
-    per_window = WINDOW_SECONDS // PANE_SECONDS
-    ends = F.transform(F.sequence(F.lit(0), F.lit(per_window - 1)),
-                       lambda j: F.col("pane_end") + j * PANE_SECONDS)
-    fanned = panes.select("item_id", "n", F.explode(ends).alias("_end"))
-    if lo is not None:
-        fanned = fanned.where(F.col("_end") > lo)
-    if hi is not None:
-        fanned = fanned.where(F.col("_end") <= hi)
-    return (fanned.groupBy("item_id", "_end").agg(F.sum("n").cast("bigint").alias("cnt"))
-            .select("item_id", "cnt", F.timestamp_seconds("_end").alias("window_end")))
+PANE_SECONDS = 300
 
 
-def hot_items_stream(spark: SparkSession, views_source: DataFrame, delay: str = "1 millisecond",
-                     close_at_end: bool = True, purpose: str = "hot_items_stream",
-                     root: str | None = None) -> DataFrame:
+def hot_items_stream(spark: SparkSession, views_source: DataFrame,
+                     purpose: str = "hot_items_stream", root: str | None = None) -> DataFrame:
     """Top five items per sliding hour on a behaviour stream (rows with behavior, item_id,
-    timestamp); every window's ranking is emitted once, after the window closes.
-
-    The stream's state holds five-minute pane counts only, a twelfth of what per-window state
-    would hold. Append mode hands over each pane once the watermark passes it; panes are logged
-    replay-safely (partitioned by hour, overwritten per batch). The latest closed pane end is a
-    point the watermark has passed, so every window ending at or before it is complete: each
-    batch emits the windows between the previous such point and the new one, summed from the
-    logged panes and ranked. With ``close_at_end`` the panes still open when the input is
-    exhausted are read from the checkpointed state and the remaining windows are emitted.
-    Passing the ``root`` folder of an earlier run resumes that run from its checkpoint.
+    timestamp), over everything that has arrived.
+
+    Each micro-batch is reduced to page views per item and five-minute pane. Their sums fill the
+    12 windows of each pane, so late views count in all windows they belong to.
     """
-    root = root or new_work_dir(spark, purpose)
-    checkpoint, out = f"{root}/checkpoint", f"{root}/out"
-    pane_log, marks = f"{root}/panes", f"{root}/marks"
-    panes = (views_source.withColumn("ts", F.timestamp_seconds("timestamp"))
-             .withWatermark("ts", delay)
-             .where(F.col("behavior") == "pv")
-             .groupBy(F.window("ts", f"{PANE_SECONDS} seconds"), "item_id")
-             .agg(F.count(F.lit(1)).alias("n")))
-
-    def logged_panes(since: int | None) -> DataFrame:
-        logged = spark.read.schema(PANE_SCHEMA + ", hour BIGINT, batch BIGINT").parquet(pane_log)
-        if since is None:
-            return logged
-        # Only panes that can still reach a window ending after ``since``.
-        first = since - WINDOW_SECONDS + PANE_SECONDS
-        return logged.where((F.col("hour") >= first // WINDOW_SECONDS)
-                            & (F.col("pane_end") > first))
-
-    def previous_mark(batch_id) -> int | None:
-        # Every batch writes its mark (carried forward when it closes no pane), and batch ids
-        # are consecutive, so only the previous batch's mark is read.
-        try:
-            row = spark.read.schema("mark BIGINT").parquet(
-                f"{marks}/batch={batch_id - 1}").first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+    pane = F.floor(F.col("timestamp") / PANE_SECONDS).cast("bigint") * PANE_SECONDS
 
-    def last_mark() -> int | None:
-        try:
-            row = spark.read.schema("mark BIGINT, batch BIGINT").parquet(marks).agg(
-                F.max("mark")).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.where(F.col("behavior") == "pv").groupBy("item_id", pane.alias("timestamp"))
+                .agg(F.count(F.lit(1)).alias("n")))
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select("item_id", F.unix_seconds(F.col("window.end")).alias("pane_end"),
-                              "n").persist()
-        (closed.withColumn("hour", F.floor(F.col("pane_end") / WINDOW_SECONDS).cast("bigint"))
-         .withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch").parquet(pane_log))
-        mark = closed.agg(F.max("pane_end")).first()[0]
-        closed.unpersist()
-        lo = previous_mark(batch_id)
-        if mark is not None and (lo is None or mark > lo):
-            write_batch(_rank_windows(_windows_from_panes(logged_panes(lo), lo, mark)), out,
-                        batch_id)
-        else:
-            mark = lo
-        spark.createDataFrame([(mark,)], "mark BIGINT").write.mode("overwrite") \
-            .parquet(f"{marks}/batch={batch_id}")
-
-    run_until_done(panes.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
-    if close_at_end:
-        lo = last_mark()
-        still_open = open_window_state(spark, checkpoint).select(
-            "item_id", F.unix_seconds(F.col("window.end")).alias("pane_end"),
-            F.col("_agg0").alias("n"))
-        try:
-            known = logged_panes(lo).select("item_id", "pane_end", "n")
-        except Exception:
-            known = spark.createDataFrame([], PANE_SCHEMA)
-        rest = _windows_from_panes(known.unionByName(still_open), lo, None)
-        write_batch(_rank_windows(rest), out, "end")
-    return read_batches(spark, out, "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, "
-                                    "row_num BIGINT").drop("batch")
+    panes = merged_log(spark, views_source, count, "item_id BIGINT, timestamp BIGINT, n BIGINT",
+                       purpose, root)
+    return _rank_windows(windows.sliding_counts(panes, ["item_id"], weight=F.col("n")))
 
 
-def hot_items_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_items_streaming(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hot items as a continuous job over the behaviour log's files."""
-    return hot_items_stream(spark, stream_table(spark, data_dir, "user_behavior"))
+    return hot_items_stream(spark, stream_table(spark, data_dir, "user_behavior"), root=root)
 
 
-def hot_items_from_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_items_from_lines_stream(spark: SparkSession, data_dir: str,
+                                root: str | None = None) -> DataFrame:
     """Raw behaviour lines as they arrive: parse them, quarantine rejected lines (a second query
     on the same source, writing to its own file sink), and rank hot items."""
+    root = root or new_work_dir(spark, "hot_items_from_lines")
     lines = stream_table(spark, data_dir, "behavior_lines")
-    checkpoint, quarantine = _work(spark, "behavior_lines_quarantine")
+    checkpoint, quarantine = _work(spark, "quarantine", f"{root}/quarantine")
     tagged = tag_behavior_lines(lines)
     run_until_done(rejected_rows(tagged, "line_no").writeStream.format("parquet")
                    .option("path", quarantine), checkpoint)
-    return hot_items_stream(spark, accepted_rows(tag_behavior_lines(lines)),
-                            purpose="hot_items_from_lines")
-
-
-def _watermarked_readings(spark: SparkSession, data_dir: str, delay: str) -> DataFrame:
-    """Readings with a temperature, with event time ``ts`` and a watermark ``delay`` behind."""
-    return (stream_table(spark, data_dir, "sensor_readings")
-            .where(F.col("temperature").isNotNull())
-            .withColumn("ts", F.timestamp_seconds("timestamp"))
-            .withWatermark("ts", delay))
-
-
-def window_min_job(spark: SparkSession, data_dir: str, delay: str = "6 seconds") -> DataFrame:
-    """Minimum temperature per sensor and 10 s window on the reading stream, 6 s out-of-order
-    bound; every window emitted once when it closes, the last ones at end of input."""
-    checkpoint, out = _work(spark, "window_min")
-    grouped = (_watermarked_readings(spark, data_dir, delay)
-               .groupBy(F.window("ts", "10 seconds"), "id")
-               .agg(F.min("temperature").alias("min_temperature")))
-
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select("id", F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "min_temperature")
-
-    run_until_done(grouped.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: write_batch(shape(batch), out, batch_id)), checkpoint)
-    rest = open_window_state(spark, checkpoint).withColumnRenamed("_agg0", "min_temperature")
-    write_batch(shape(rest), out, "end")
-    return read_batches(spark, out, "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
-                                    "min_temperature DOUBLE").drop("batch")
-
-
-def window_sql_job(spark: SparkSession, data_dir: str, delay: str = "1 second") -> DataFrame:
-    """SQL over the reading stream registered as a view: count per sensor and 10 s window."""
-    checkpoint, out = _work(spark, "window_sql")
-    _watermarked_readings(spark, data_dir, delay).createOrReplaceTempView("sensor_stream")
-    counts = spark.sql("""
-        SELECT id, count(id) AS cnt, window(ts, '10 seconds') AS w
-        FROM sensor_stream GROUP BY id, window(ts, '10 seconds')""")
+    return hot_items_stream(spark, accepted_rows(tag_behavior_lines(lines)), root=f"{root}/ranking")
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("id", "cnt", F.col("w.end").alias("window_end")), out, batch_id)
 
-    run_until_done(counts.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
-    rest = open_window_state(spark, checkpoint).withColumnRenamed("_agg0", "cnt")
-    write_batch(rest.select("id", "cnt", F.col("window.end").alias("window_end")), out, "end")
-    return read_batches(spark, out, "id STRING, cnt BIGINT, window_end TIMESTAMP").drop("batch")
+def window_min_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Minimum temperature per sensor and 10 s window on the reading stream."""
+    def least(readings: DataFrame) -> DataFrame:
+        timed = readings.where(F.col("temperature").isNotNull()).withColumn(
+            "ts", F.timestamp_seconds("timestamp"))
+        return windows.tumbling(timed, "10 seconds", [F.min("temperature").alias("min_temperature")])
+
+    parts = merged_log(spark, stream_table(spark, data_dir, "sensor_readings"), least,
+                       "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+                       "min_temperature DOUBLE", "window_min", root)
+    return (parts.groupBy("id", "window_start", "window_end")
+            .agg(F.min("min_temperature").alias("min_temperature")))
+
+
+def window_sql_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reading count per sensor and 10 s window: the first output of ``window_sql_outputs``."""
+    return window_sql_outputs(spark, data_dir, root)[0]
+
+
+def window_sql_outputs(spark: SparkSession, data_dir: str,
+                       root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of the windowed SQL job on the reading stream: the count per sensor and 10 s
+    window, by SQL over each micro-batch as a view, and the three-row count and average."""
+    root = root or new_work_dir(spark, "window_sql")
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.sparkSession.sql("""
+            SELECT id, count(id) AS cnt, w.end AS window_end FROM (
+                SELECT id, window(timestamp_seconds(timestamp), '10 seconds') AS w
+                FROM {readings} WHERE temperature IS NOT NULL)
+            GROUP BY id, w.end""", readings=batch)
+
+    parts = merged_log(spark, stream_table(spark, data_dir, "sensor_readings"), count,
+                       "id STRING, cnt BIGINT, window_end TIMESTAMP", "window_sql", f"{root}/counts")
+    counts = parts.groupBy("id", "window_end").agg(F.sum("cnt").alias("cnt"))
+    return (counts.select("id", "cnt", "window_end"),
+            over_rows_stream_job(spark, data_dir, f"{root}/over_rows"))
+
+
+READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
+
+
+def _landed_readings(spark: SparkSession, data_dir: str, purpose: str,
+                     root: str | None = None) -> DataFrame:
+    """All readings with a temperature that the stream has delivered, for results that depend on
+    the order of event times and so on rows that may still arrive."""
+    return merged_log(spark, stream_table(spark, data_dir, "sensor_readings"),
+                      lambda batch: batch.select("seq", "id", "timestamp", "temperature")
+                      .where(F.col("temperature").isNotNull()), READING_SCHEMA, purpose, root)
 
 
 # --- Running aggregates delivered as upsert changelogs ----------------------------------------
@@ -223,28 +161,31 @@ def _apply_changelog(spark: SparkSession, folder: str, schema: str, key: str) ->
 
 
 def running_aggregate_changelog(spark: SparkSession, keyed_stream: DataFrame, key: str,
-                                aggs: dict, schema: str, purpose: str) -> DataFrame:
+                                aggs: dict, schema: str, purpose: str,
+                                root: str | None = None) -> DataFrame:
     """Run ``groupBy(key).agg(aggs)`` in update mode: every micro-batch emits one upsert message
     per key it changed, written replay-safely to the changelog. Returns the keyed table that
     applying the messages in order produces."""
-    checkpoint, out = _work(spark, purpose)
+    checkpoint, out = _work(spark, purpose, root)
     running = keyed_stream.groupBy(key).agg(*[e.alias(n) for n, e in aggs.items()])
     run_until_done(running.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, out, batch_id)), checkpoint)
     return _apply_changelog(spark, out, schema, key)
 
 
-def running_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def running_word_counts(spark: SparkSession, lines: DataFrame,
+                        root: str | None = None) -> DataFrame:
     """Running counts of non-empty words over a stream of lines (column ``value``): each
     micro-batch emits the new count of every word it changed; returns the final counts."""
     return running_aggregate_changelog(
         spark, words(lines), "word", {"cnt": F.count(F.lit(1))},
-        "word STRING, cnt BIGINT", "word_count_stream")
+        "word STRING, cnt BIGINT", "word_count_stream", root)
 
 
-def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream_job(spark: SparkSession, data_dir: str,
+                          root: str | None = None) -> DataFrame:
     """Running counts of non-empty words over the text-line table's arriving files."""
-    return running_word_counts(spark, stream_table(spark, data_dir, "text_lines"))
+    return running_word_counts(spark, stream_table(spark, data_dir, "text_lines"), root)
 
 
 def word_count_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,15 +206,16 @@ def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Database upserts and topic jobs -----------------------------------------------------------
 
 def upsert_stream(spark: SparkSession, prior: DataFrame, updates: DataFrame, arrival: str,
-                  purpose: str, tagged: bool = False) -> DataFrame:
+                  purpose: str, tagged: bool = False, root: str | None = None) -> DataFrame:
     """Keep a (sensor, temp) table current from a stream of (id, temperature, arrival) rows.
 
     Each micro-batch reduces to the latest temperature per sensor (the last arrival wins) and
     is written replay-safely as upsert messages; the table is the prior contents with every
     message applied in order. With ``tagged`` the stream comes from a parser: rejected records
     go to a quarantine folder and only accepted ones update the table."""
-    checkpoint, out = _work(spark, purpose)
-    quarantine = new_work_dir(spark, purpose + "_quarantine")
+    root = root or new_work_dir(spark, purpose)
+    checkpoint, out = _work(spark, purpose, root)
+    quarantine = f"{root}/quarantine"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if tagged:
@@ -295,16 +237,17 @@ def upsert_stream(spark: SparkSession, prior: DataFrame, updates: DataFrame, arr
     return merge_upsert(prior, latest, "sensor")
 
 
-def db_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def db_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The temperatures table kept current from the reading stream (last arrival by seq wins)."""
     return upsert_stream(spark, read_table(spark, data_dir, "temperatures"),
-                         stream_table(spark, data_dir, "sensor_readings"), "seq", "db_upsert")
+                         stream_table(spark, data_dir, "sensor_readings"), "seq", "db_upsert",
+                         root=root)
 
 
-def topic_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_table_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Typed readings landed from the topic stream; rejected messages quarantined; offsets and
     progress checkpointed, so a restart neither loses nor duplicates messages."""
-    checkpoint, out = _work(spark, "topic_table")
+    checkpoint, out = _work(spark, "topic_table", root)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("accepted").parquet(f"{out}/batch={batch_id}")
@@ -316,19 +259,20 @@ def topic_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("msg_offset", "id", "timestamp", "temperature"))
 
 
-def topic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_source_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each topic message's value as text, handed on to a file sink as it arrives."""
-    checkpoint, out = _work(spark, "topic_source")
+    checkpoint, out = _work(spark, "topic_source", root)
     values = stream_table(spark, data_dir, "sensor_messages").select("msg_offset", "value")
     run_until_done(values.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.schema("msg_offset BIGINT, value STRING").parquet(out)
 
 
-def topic_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_index_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse the topic stream and index each accepted message as a document keyed by
     (id, msg_offset); a replayed batch rewrites the same documents."""
-    checkpoint, out = _work(spark, "topic_to_index")
-    quarantine = new_work_dir(spark, "topic_to_index_quarantine")
+    root = root or new_work_dir(spark, "topic_to_index")
+    checkpoint, out = _work(spark, "topic_to_index", root)
+    quarantine = f"{root}/quarantine"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -344,46 +288,25 @@ def topic_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "temperature STRING, ts STRING").drop("batch")
 
 
-def topic_to_db_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_db_upsert_job(spark: SparkSession, data_dir: str,
+                           root: str | None = None) -> DataFrame:
     """Parse the topic stream and keep the temperatures table current (last offset wins)."""
     tagged = tag_sensor_messages(stream_table(spark, data_dir, "sensor_messages"))
     return upsert_stream(spark, read_table(spark, data_dir, "temperatures"), tagged,
-                         "msg_offset", "topic_to_db_upsert", tagged=True)
+                         "msg_offset", "topic_to_db_upsert", tagged=True, root=root)
 
 
 # --- Keyed state ------------------------------------------------------------------------------
 
-def _keyed_stream_job(spark: SparkSession, data_dir: str, build, schema: str,
-                      purpose: str) -> DataFrame:
-    checkpoint, out = _work(spark, purpose)
-    readings = stream_table(spark, data_dir, "sensor_readings").where(
-        F.col("temperature").isNotNull())
-    run_until_done(build(readings).writeStream.outputMode("append").format("parquet")
-                   .option("path", out), checkpoint)
-    return spark.read.schema(schema).parquet(out)
-
-
-def jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_alert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Jump alerts on the reading stream (first reading compared with 0.0), each micro-batch
     scanned in chunks with the sensors' last readings carried between batches."""
-    return jump_alert_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
-
-
-def jump_alert_keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts from per-sensor keyed state (``applyInPandasWithState``) on the stream."""
-    return _keyed_stream_job(spark, data_dir, stateful.jump_alert_stream, stateful.ALERT_SCHEMA,
-                             "jump_alert")
+    return jump_alert_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"), root=root)
 
 
-def rolling_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_reduce_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rolling fold on the reading stream, carried between micro-batches."""
-    return rolling_fold_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
-
-
-def rolling_reduce_keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling fold from per-sensor keyed state (``applyInPandasWithState``)."""
-    return _keyed_stream_job(spark, data_dir, stateful.rolling_fold_stream,
-                             stateful.READING_SCHEMA, "rolling_reduce")
+    return rolling_fold_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"), root=root)
 
 
 # --- Retract stream of the hot-items ranking ----------------------------------------------------
@@ -450,103 +373,63 @@ def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame,
 
 # --- Rising alert with processing-time timers ---------------------------------------------------
 
-def rising_alert_processing_time(spark: SparkSession, data_dir: str,
-                                 timer_ms: int = 1000, trigger: str = "1 second",
-                                 run_seconds: float = 20.0) -> DataFrame:
+def rising_alert_processing_time(spark: SparkSession, data_dir: str, timer_ms: int = 1000,
+                                 trigger: str = "1 second", root: str | None = None) -> DataFrame:
     """The rising alert on wall-clock timers: a rise starts a ``timer_ms`` processing-time timer
     when none is pending, a fall cancels it, and a timer that expires emits an alert.
 
-    Wall-clock timers only fire while the query runs, so this bounded run keeps the stream going
-    for ``run_seconds`` (long enough to consume the input and let pending timers expire), then
-    stops it and returns the alerts delivered so far."""
-    checkpoint, out = _work(spark, "rising_alert_processing_time")
+    The query runs until the whole input is read and every timer has had time to fire."""
+    checkpoint, out = _work(spark, "rising_alert_processing_time", root)
     readings = stream_table(spark, data_dir, "sensor_readings").where(
         F.col("temperature").isNotNull())
     alerts = stateful.rising_alert_wall_clock(readings, timer_ms)
     query = (alerts.writeStream.outputMode("append").format("parquet").option("path", out)
              .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())
     try:
-        query.awaitTermination(run_seconds)
+        quiet_since = None
+        while query.isActive:
+            last = query.lastProgress
+            if last is None or last["numInputRows"]:
+                quiet_since = None
+            else:
+                began = datetime.fromisoformat(last["timestamp"])
+                quiet_since = quiet_since or began
+                # Timers started by the last input expired before this batch without input began.
+                if began - quiet_since > timedelta(milliseconds=timer_ms):
+                    break
+            query.awaitTermination(0.2)
+        if query.exception():
+            raise query.exception()
     finally:
         query.stop()
     return spark.read.schema(stateful.WALL_CLOCK_ALERT_SCHEMA).parquet(out)
 
 
 def rising_alert_stream_job(spark: SparkSession, data_dir: str, horizon: int = 1,
-                            delay: str = "30 minutes") -> DataFrame:
-    """Rising alerts from keyed state and event-time timers on the reading stream; at the end of
-    a bounded input, deadlines still pending in the checkpointed state fire."""
-    checkpoint, out = _work(spark, "rising_alert_stream")
-    readings = _watermarked_readings(spark, data_dir, delay)
-    alerts = stateful.rising_alert_event_time(readings, horizon)
-    run_until_done(alerts.writeStream.outputMode("append").format("parquet")
-                   .option("path", out), checkpoint)
-    fired = spark.read.schema(stateful.DEADLINE_SCHEMA).parquet(out)
-    state = spark.read.format("statestore").load(checkpoint)
-    # Each state row holds the sensor's key and its group state (prev, deadline).
-    pending = (state.where(F.col("value.groupState.deadline").isNotNull())
-               .select(F.col("key.id").alias("id"),
-                       F.col("value.groupState.deadline").alias("deadline"))
-               .withColumn("message", F.concat("id", F.lit(RISING_MESSAGE))))
-    return fired.unionByName(pending)
-
-
-def over_rows_stream_job(spark: SparkSession, data_dir: str, delay: str = "1 second") -> DataFrame:
-    """The three-row count and average on the reading stream (1 s out-of-order bound): each
-    reading emitted once its frame is final, the rest finished from state at end of input."""
-    checkpoint, out = _work(spark, "over_rows_stream")
-    readings = _watermarked_readings(spark, data_dir, delay)
-    run_until_done(stateful.over_rows_stream(readings).writeStream.outputMode("append")
-                   .format("parquet").option("path", out), checkpoint)
-    emitted = spark.read.schema(stateful.OVER_ROWS_SCHEMA).parquet(out)
-    rest = stateful.finish_over_rows(spark.read.format("statestore").load(checkpoint))
-    return emitted.unionByName(rest)
-
-
-def window_sql_outputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of the windowed SQL job on the reading stream: the per-window counts and the
-    three-row count and average per reading, each append-only."""
-    return window_sql_job(spark, data_dir), over_rows_stream_job(spark, data_dir)
+                            root: str | None = None) -> DataFrame:
+    """Rising alerts in event time over all readings that the stream has delivered."""
+    landed = _landed_readings(spark, data_dir, "rising_alert_stream", root)
+    return keyed.rising_alerts(landed, horizon=horizon)
 
 
-# --- Gap sessions ------------------------------------------------------------------------------
+def over_rows_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The three-row count and average over all readings that the stream has delivered."""
+    return keyed.over_rows_count_avg(_landed_readings(spark, data_dir, "over_rows_stream", root))
+
 
-SESSION_SCHEMA = "id STRING, session_start TIMESTAMP, session_end TIMESTAMP, cnt BIGINT"
+# --- Gap sessions ------------------------------------------------------------------------------
 
+def session_count_stream_job(spark: SparkSession, data_dir: str, gap_seconds: int = 10,
+                             root: str | None = None) -> DataFrame:
+    """Readings per gap session of each sensor, over all readings that the stream has delivered."""
+    landed = _landed_readings(spark, data_dir, "session_count_stream", root)
+    sessions = windows.gap_sessions(landed, ["id"], gap_seconds, {"cnt": F.count(F.lit(1))})
+    return sessions.select("id", "session_start", "session_end", "cnt")
 
-def session_count_stream_job(spark: SparkSession, data_dir: str, gap: str = "10 seconds",
-                             delay: str = "10 seconds") -> DataFrame:
-    """Readings per gap session of each sensor on the reading stream: a session is emitted once
-    the watermark passes its end; sessions still open when a bounded input ends are closed from
-    the checkpointed state."""
-    checkpoint, out = _work(spark, "session_count_stream")
-    readings = _watermarked_readings(spark, data_dir, delay)
-    sessions = readings.groupBy("id", F.session_window("ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("cnt"))
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("id", F.col("s.start").alias("session_start"),
-                                 F.col("s.end").alias("session_end"), "cnt"), out, batch_id)
-
-    run_until_done(sessions.writeStream.outputMode("append").foreachBatch(deliver), checkpoint)
-    # Each open session's state row carries its key, its window (the struct-typed field, under
-    # Spark's own name) and its running count (the last field).
-    state = spark.read.format("statestore").load(checkpoint)
-    fields = state.schema["value"].dataType.fields
-    window = next(f.name for f in fields if f.dataType.typeName() == "struct")
-    value = F.col("value")
-    still_open = state.select(
-        value.getField("id").alias("id"),
-        value.getField(window).getField("start").alias("session_start"),
-        value.getField(window).getField("end").alias("session_end"),
-        value.getField(fields[-1].name).alias("cnt"))
-    write_batch(still_open, out, "end")
-    return read_batches(spark, out, SESSION_SCHEMA).drop("batch")
-
-
-def rolling_sum_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_sum_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running temperature sum per sensor on the reading stream, carried between batches."""
-    return rolling_sum_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"))
+    return rolling_sum_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"), root=root)
 
 
 # --- Tables emitted as append streams ------------------------------------------------------------
@@ -564,7 +447,7 @@ def event_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = (stream_table(spark, data_dir, "sensor_readings")
              .select("seq", "id", F.timestamp_seconds("timestamp").alias("ts"), "temperature")
              .withWatermark("ts", "0 seconds"))
-    log.info("event-time table schema:\n%s", table.schema.treeString())
+    table.printSchema()
     return _append_table(spark, table, "seq BIGINT, id STRING, ts TIMESTAMP, temperature DOUBLE",
                          "event_time_table")
 
@@ -636,6 +519,17 @@ def jump_alerts_with_carry(batch: DataFrame, last: DataFrame, threshold: float =
     return fresh, newest.select("id", "seq", "temperature")
 
 
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """State left by the batch before ``batch_id``. Only the first batch starts without any; a
+    version that cannot be read stops the job."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_dir}/v={batch_id - 1}")
+
+
+ALERT_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
+
+
 def jump_alert_carry_stream(spark: SparkSession, readings: DataFrame, zero_seed: bool = True,
                             root: str | None = None) -> DataFrame:
     """Jump alerts on a reading stream, each micro-batch evaluated by the chunked batch scan.
@@ -648,23 +542,15 @@ def jump_alert_carry_stream(spark: SparkSession, readings: DataFrame, zero_seed:
     checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        for version in range(batch_id - 1, -1, -1):
-            try:
-                previous = spark.read.schema(LAST_READING_SCHEMA).parquet(
-                    f"{state_dir}/v={version}")
-                break
-            except Exception:
-                continue
-        if previous is None:
-            previous = spark.createDataFrame([], LAST_READING_SCHEMA)
-        alerts, newest = jump_alerts_with_carry(
-            batch.where(F.col("temperature").isNotNull()), previous, zero_seed=zero_seed)
+        previous = _state_before(spark, state_dir, batch_id, LAST_READING_SCHEMA)
+        batch = batch.where(F.col("temperature").isNotNull()).persist()
+        alerts, newest = jump_alerts_with_carry(batch, previous, zero_seed=zero_seed)
         write_batch(alerts, out, batch_id)
         newest.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        batch.unpersist()
 
     run_until_done(readings.writeStream.foreachBatch(deliver), checkpoint)
-    return read_batches(spark, out, stateful.ALERT_SCHEMA).drop("batch")
+    return read_batches(spark, out, ALERT_SCHEMA).drop("batch")
 
 
 # --- Rolling fold and running sum per micro-batch with a carried state table -------------------
@@ -705,14 +591,12 @@ def _carry_stream(spark: SparkSession, readings: DataFrame, shape, schema: str,
     checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        try:
-            carried = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/v={batch_id - 1}")
-        except Exception:
-            carried = spark.createDataFrame([], TOTALS_SCHEMA)
-        fresh, newest = running_totals_with_carry(
-            batch.where(F.col("temperature").isNotNull()), carried)
+        carried = _state_before(spark, state_dir, batch_id, TOTALS_SCHEMA)
+        batch = batch.where(F.col("temperature").isNotNull()).persist()
+        fresh, newest = running_totals_with_carry(batch, carried)
         write_batch(shape(fresh), out, batch_id)
         newest.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        batch.unpersist()
 
     run_until_done(readings.writeStream.foreachBatch(deliver), checkpoint)
     return read_batches(spark, out, schema).drop("batch")
@@ -733,12 +617,12 @@ def rolling_fold_carry_stream(spark: SparkSession, readings: DataFrame,
                               root: str | None = None) -> DataFrame:
     """The rolling fold on a reading stream: the chunked running-totals scan per micro-batch,
     with each sensor's count and first timestamp carried between batches."""
-    return _carry_stream(spark, readings, _rolled, stateful.READING_SCHEMA, "rolling_fold",
+    return _carry_stream(spark, readings, _rolled, READING_SCHEMA, "rolling_fold",
                          root)
 
 
 def rolling_sum_carry_stream(spark: SparkSession, readings: DataFrame,
                              root: str | None = None) -> DataFrame:
     """Running temperature sums on a reading stream, carried exactly between batches."""
-    return _carry_stream(spark, readings, _summed, stateful.RUNNING_SUM_SCHEMA, "rolling_sum",
+    return _carry_stream(spark, readings, _summed, "seq BIGINT, id STRING, running_sum DOUBLE", "rolling_sum",
                          root)

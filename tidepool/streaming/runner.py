@@ -9,10 +9,8 @@ union of all batches.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidepool import schemas
@@ -74,29 +72,3 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available, then stop (a bounded run of a continuous job)."""
     start(writer, checkpoint, available_now=True).awaitTermination()
-
-
-def foreach_batch_to(folder: str, transform: Callable[[DataFrame], DataFrame]
-                     ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that transforms a micro-batch and writes it replay-safely."""
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch), folder, batch_id)
-    return deliver
-
-
-def open_window_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The windows a watermarked aggregation still holds open, read from its checkpointed state
-    (Spark's state data source): the grouping key fields and the aggregation buffer fields.
-
-    At the end of a bounded input every window closes, as a final watermark at +infinity would
-    close them; these are the windows that step emits.
-    """
-    state = spark.read.format("statestore").load(checkpoint)
-    keys = state.schema["key"].dataType.fields
-    value_fields = [f.name for f in state.schema["value"].dataType.fields]
-    # The time window is the struct-typed grouping key, whatever the query named it.
-    return state.select(*[F.col("key").getField(k.name).alias(
-                              "window" if k.dataType.typeName() == "struct" else k.name)
-                          for k in keys],
-                        *[F.col("value").getField(v).alias(f"_agg{i}")
-                          for i, v in enumerate(value_fields)])

@@ -1,279 +1,62 @@
-"""Keyed state on streams: jump alerts and the rolling fold, one small state per sensor.
-
-``applyInPandasWithState`` hands each micro-batch's rows of a sensor to a function together
-with the sensor's state from earlier batches; the state lives in the checkpointed state store,
-so a restarted query resumes where it stopped. Rows of one batch arrive unordered and possibly
-in several chunks, so they are gathered and sorted by arrival (``seq``) first. Rows are expected
-to arrive batch by batch in ``seq`` order, as a log read in order delivers them.
-"""
+"""Keyed state on streams: the rising alert with wall-clock timers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.operators.keyed import RISING_MESSAGE
 from tidepool.session import ship_package
 
-ALERT_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
-READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
-
-
-def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
-
-
-def jump_alert_stream(readings: DataFrame, threshold: float = 10.0,
-                      zero_seed: bool = True) -> DataFrame:
-    """Streaming jump alerts: the state is the sensor's last temperature."""
-
-    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _gather(chunks)
-        temps = rows["temperature"].to_numpy(dtype="float64")
-        if state.exists:
-            first_prev = state.get[0]
-        else:
-            first_prev = 0.0 if zero_seed else np.nan
-        prevs = np.concatenate([[first_prev], temps[:-1]])
-        hit = ~np.isnan(prevs) & (np.abs(temps - prevs) > threshold)
-        state.update((float(temps[-1]),))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy()[hit],
-                            "id": pd.Series([key[0]] * int(hit.sum()), dtype=object),
-                            "prev_temperature": prevs[hit], "temperature": temps[hit]})
-
-    ship_package(readings.sparkSession)
-    return readings.groupBy("id").applyInPandasWithState(
-        step, ALERT_SCHEMA, "prev DOUBLE", "append", GroupStateTimeout.NoTimeout)
-
-
-def rolling_fold_stream(readings: DataFrame, bump: float = 10.0) -> DataFrame:
-    """Streaming rolling fold: the state is (first timestamp, readings so far)."""
-
-    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _gather(chunks)
-        if state.exists:
-            first_ts, seen = state.get
-        else:
-            first_ts, seen = int(rows["timestamp"].iloc[0]), 0
-        n = seen + np.arange(1, len(rows) + 1)
-        temps = rows["temperature"].to_numpy(dtype="float64")
-        state.update((first_ts, int(n[-1])))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy(),
-                            "id": pd.Series([key[0]] * len(rows), dtype=object),
-                            "timestamp": first_ts + n - 1,
-                            "temperature": np.where(n == 1, temps, temps + bump)})
-
-    ship_package(readings.sparkSession)
-    return readings.groupBy("id").applyInPandasWithState(
-        step, READING_SCHEMA, "first_ts BIGINT, n BIGINT", "append", GroupStateTimeout.NoTimeout)
-
-
 WALL_CLOCK_ALERT_SCHEMA = "id STRING, fired_at TIMESTAMP, message STRING"
 
 
-def rising_alert_wall_clock(readings: DataFrame, timer_ms: int = 1000,
-                            message: str = RISING_MESSAGE) -> DataFrame:
-    """Rising alert on processing-time timers (the alert text means "temperature keeps rising").
+def next_timer(temps: np.ndarray, prev: float | None, deadline: int | None, now: int,
+               timer_ms: int) -> int | None:
+    """The deadline pending after readings that arrive together, given the one before them.
 
-    State per sensor: the previous temperature and whether a timer is pending. Within a batch,
-    rows are taken in arrival order: a rise with no pending timer starts one, a fall cancels it.
-    A pending timer is registered as the group's processing-time timeout; when it expires with
-    no new rows for the sensor, the alert is emitted and the timer cleared.
+    A rise with nothing pending sets a deadline ``timer_ms`` from ``now`` and a fall clears it, so
+    only what follows the last fall matters.
     """
-    from datetime import datetime, timezone
-
-    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.hasTimedOut:
-            prev, _ = state.get
-            state.update((prev, False))
-            yield pd.DataFrame({"id": pd.Series([sensor], dtype=object),
-                                "fired_at": [datetime.now(timezone.utc).replace(tzinfo=None)],
-                                "message": pd.Series([sensor + message], dtype=object)})
-            return
-        rows = _gather(chunks)
-        prev, pending = state.get if state.exists else (None, False)
-        for t in rows["temperature"].to_numpy(dtype="float64"):
-            if prev is not None:
-                if t > prev and not pending:
-                    pending = True
-                elif t < prev:
-                    pending = False
-            prev = float(t)
-        state.update((prev, pending))
-        if pending:
-            state.setTimeoutDuration(timer_ms)
-        yield pd.DataFrame({"id": pd.Series([], dtype=object),
-                            "fired_at": pd.Series([], dtype="datetime64[us]"),
-                            "message": pd.Series([], dtype=object)})
-
-    ship_package(readings.sparkSession)
-    return readings.groupBy("id").applyInPandasWithState(
-        step, WALL_CLOCK_ALERT_SCHEMA, "prev DOUBLE, pending BOOLEAN", "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
-
-
-DEADLINE_SCHEMA = "id STRING, deadline BIGINT, message STRING"
+    steps = np.diff(temps if prev is None else np.concatenate([[prev], temps]))
+    falls = np.flatnonzero(steps < 0)
+    if len(falls):
+        deadline, steps = None, steps[falls[-1] + 1:]
+    return now + timer_ms if deadline is None and (steps > 0).any() else deadline
 
 
-def rising_alert_event_time(readings: DataFrame, horizon: int = 1,
+def rising_alert_wall_clock(readings: DataFrame, timer_ms: int = 1000,
                             message: str = RISING_MESSAGE) -> DataFrame:
-    """Rising alert on event-time timers (the alert text means "temperature keeps rising").
-
-    ``readings`` needs a watermark on ``ts``. State per sensor: the previous temperature and the
-    pending deadline. Within a batch, rows are taken in (timestamp, seq) order: a pending
-    deadline strictly before a row's time fires, a rise with nothing pending sets time + horizon,
-    a fall clears the deadline. A deadline still pending is registered as the sensor's event-time
-    timeout, which fires once the watermark passes it.
-    """
-
-    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        fired = []
-        if state.hasTimedOut:
-            prev, deadline = state.get
-            fired.append(int(deadline))
-            state.update((prev, None))
-        else:
-            rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-                ["timestamp", "seq"], kind="mergesort")
-            prev, deadline = state.get if state.exists else (None, None)
-            for ts, t in zip(rows["timestamp"].to_numpy(), rows["temperature"].to_numpy()):
-                if deadline is not None and deadline < ts:
-                    fired.append(int(deadline))
-                    deadline = None
-                if prev is not None:
-                    if t > prev and deadline is None:
-                        deadline = int(ts) + horizon
-                    elif t < prev:
-                        deadline = None
-                prev = float(t)
-            state.update((prev, deadline))
-            if deadline is not None:
-                state.setTimeoutTimestamp(deadline * 1000 + 1)
-        yield pd.DataFrame({"id": pd.Series([sensor] * len(fired), dtype=object),
-                            "deadline": pd.Series(fired, dtype="int64"),
-                            "message": pd.Series([sensor + message] * len(fired), dtype=object)})
-
-    ship_package(readings.sparkSession)
-    return readings.groupBy("id").applyInPandasWithState(
-        step, DEADLINE_SCHEMA, "prev DOUBLE, deadline BIGINT", "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-RUNNING_SUM_SCHEMA = "seq BIGINT, id STRING, running_sum DOUBLE"
-
-
-def rolling_sum_stream(readings: DataFrame) -> DataFrame:
-    """Streaming running temperature sum per sensor, one value per reading in arrival order.
-    The state is the sensor's exact decimal total, so the result does not depend on how the
-    readings were cut into micro-batches."""
-    from decimal import Decimal
-
-    def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _gather(chunks)
-        total = Decimal(state.get[0]) if state.exists else Decimal(0)
-        sums = []
-        for t in rows["temperature"].to_numpy(dtype="float64"):
-            total += Decimal(float(t))
-            sums.append(float(total))
-        state.update((str(total),))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy(),
-                            "id": pd.Series([key[0]] * len(rows), dtype=object),
-                            "running_sum": np.asarray(sums, dtype="float64")})
-
-    ship_package(readings.sparkSession)
-    return readings.groupBy("id").applyInPandasWithState(
-        step, RUNNING_SUM_SCHEMA, "total STRING", "append", GroupStateTimeout.NoTimeout)
-
-
-OVER_ROWS_SCHEMA = "seq BIGINT, id STRING, ts TIMESTAMP, cnt BIGINT, avg_temperature DOUBLE"
-_OVER_ROWS_STATE = ("pend_ts ARRAY<BIGINT>, pend_seq ARRAY<BIGINT>, pend_t ARRAY<DOUBLE>, "
-                    "tail ARRAY<DOUBLE>")
-
-
-def over_rows_frames(ts, seq, temps, tail, preceding: int, sensor: str) -> pd.DataFrame:
-    """Count and mean over each reading and its ``preceding`` predecessors, given the readings
-    (sorted by time, then arrival) and the temperatures already emitted before them."""
-    window = list(tail)
-    cnts, avgs = [], []
-    for t in temps:
-        frame = window[-preceding:] + [float(t)] if preceding else [float(t)]
-        total = 0.0
-        for value in frame:
-            total += value
-        cnts.append(len(frame))
-        avgs.append(total / len(frame))
-        window = frame
-    return pd.DataFrame({
-        "seq": np.asarray(seq, dtype="int64"),
-        "id": pd.Series([sensor] * len(temps), dtype=object),
-        "ts": pd.to_datetime(np.asarray(ts, dtype="int64"), unit="s"),
-        "cnt": np.asarray(cnts, dtype="int64"),
-        "avg_temperature": np.asarray(avgs, dtype="float64")})
-
-
-def over_rows_stream(readings: DataFrame, preceding: int = 2) -> DataFrame:
-    """Count and mean temperature over each reading and its sensor's ``preceding`` previous
-    readings in event-time order, on a stream with a watermark on ``ts``.
+    """Rising alert on processing-time timers (the alert text means "temperature keeps rising").
 
-    A reading's frame is final once no earlier reading can still arrive, that is once the
-    watermark reaches its time (later arrivals carry larger ``seq``). Until then readings wait in
-    the sensor's state; each is emitted exactly once, in (timestamp, seq) order, and the state
-    keeps the last ``preceding`` emitted temperatures for the next frames.
+    State per sensor: the previous temperature and the pending deadline. The deadline stays where
+    the rise put it while more readings arrive, and fires with the first batch after it.
     """
-
     def step(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.exists:
-            p_ts, p_seq, p_t, tail = state.get
-        else:
-            p_ts, p_seq, p_t, tail = [], [], [], []
-        frames = [pd.DataFrame({"timestamp": list(p_ts), "seq": list(p_seq),
-                                "temperature": list(p_t)})]
+        now = state.getCurrentProcessingTimeMs()
+        prev, deadline = state.get if state.exists else (None, None)
+        fired = deadline is not None and deadline <= now
+        if fired:
+            deadline = None
         if not state.hasTimedOut:
-            frames += [c[["timestamp", "seq", "temperature"]] for c in chunks]
-        rows = pd.concat(frames, ignore_index=True).sort_values(["timestamp", "seq"],
-                                                                kind="mergesort")
-        watermark_ms = state.getCurrentWatermarkMs()
-        final = rows["timestamp"].to_numpy(dtype="int64") * 1000 <= watermark_ms
-        done, rest = rows[final], rows[~final]
-        out = over_rows_frames(done["timestamp"], done["seq"], done["temperature"], tail,
-                               preceding, sensor)
-        if len(done):
-            tail = (list(tail) + [float(t) for t in done["temperature"]])[-preceding:]
-        state.update(([int(v) for v in rest["timestamp"]], [int(v) for v in rest["seq"]],
-                      [float(v) for v in rest["temperature"]], list(tail)))
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["timestamp"].min()) * 1000 - 1)
-        yield out
+            rows = pd.concat([c[["seq", "temperature"]] for c in chunks], ignore_index=True)
+            temps = rows.sort_values("seq", kind="mergesort")["temperature"].to_numpy(dtype="float64")
+            deadline = next_timer(temps, prev, deadline, now, timer_ms)
+            prev = float(temps[-1])
+        state.update((prev, deadline))
+        if deadline is not None:
+            state.setTimeoutDuration(max(1, deadline - now))
+        at = [datetime.fromtimestamp(now / 1000, timezone.utc)] * fired
+        yield pd.DataFrame({"id": pd.Series([key[0]] * fired, dtype=object),
+                            "fired_at": pd.Series(at, dtype="datetime64[us, UTC]"),
+                            "message": pd.Series([key[0] + message] * fired, dtype=object)})
 
     ship_package(readings.sparkSession)
     return readings.groupBy("id").applyInPandasWithState(
-        step, OVER_ROWS_SCHEMA, _OVER_ROWS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def finish_over_rows(state: DataFrame, preceding: int = 2) -> DataFrame:
-    """Frames of the readings still waiting in an ``over_rows_stream`` state at the end of a
-    bounded input, computed from the state rows (key.id, value.groupState)."""
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for sensor, p_ts, p_seq, p_t, tail in zip(pdf["id"], pdf["pend_ts"], pdf["pend_seq"],
-                                                      pdf["pend_t"], pdf["tail"]):
-                if p_ts is None or len(p_ts) == 0:
-                    continue
-                rows = pd.DataFrame({"timestamp": list(p_ts), "seq": list(p_seq),
-                                     "temperature": list(p_t)}).sort_values(
-                    ["timestamp", "seq"], kind="mergesort")
-                yield over_rows_frames(rows["timestamp"], rows["seq"], rows["temperature"],
-                                       list(tail) if tail is not None else [], preceding, sensor)
-
-    ship_package(state.sparkSession)
-    flat = state.select(F.col("key.id").alias("id"), "value.groupState.*")
-    return flat.mapInPandas(finish, OVER_ROWS_SCHEMA)
+        step, WALL_CLOCK_ALERT_SCHEMA, "prev DOUBLE, deadline BIGINT", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
