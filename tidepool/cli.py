@@ -90,6 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master, such as local[8]")
     parser.add_argument("--checkpoint-dir", default=None, help="shared checkpoint folder")
+    parser.add_argument("--run-dir", default=None,
+                        help="folder of a stream job's run; naming an earlier one resumes it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -104,7 +106,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"tidepool {args.job}")
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = JOBS[args.job](spark, args.data)
+    options = {"root": args.run_dir} if args.run_dir else {}
+    result = JOBS[args.job](spark, args.data, **options)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
