@@ -67,8 +67,8 @@ class OrdinalModel:
         return _logistic(scores[:, None] - self.thresholds)
 
 
-def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 150,
-        penalty: float = 0.02, min_texts: int = 4) -> OrdinalModel:
+def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400,
+        penalty: float = 0.1, min_texts: int = 4) -> OrdinalModel:
     """Fit weights and thresholds by proximal gradient steps with momentum.
 
     The penalty on absolute weights keeps only features that tell grades apart; features found in fewer
