@@ -67,8 +67,8 @@ class OrdinalModel:
         return _logistic(scores[:, None] - self.thresholds)
 
 
-def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400,
-        penalty: float = 0.1, min_texts: int = 4) -> OrdinalModel:
+def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 300,
+        penalty: float = 0.02, min_texts: int = 4) -> OrdinalModel:
     """Fit weights and thresholds by proximal gradient steps with momentum.
 
     The penalty on absolute weights keeps only features that tell grades apart; features found in fewer
@@ -97,7 +97,7 @@ def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: in
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope ** 2
         size = 0.05 / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-4)
-        size = np.minimum(size, 20 * rate)
+        size = np.minimum(size, 20 * rate) * (1 - step / (rounds + 1))  # smaller steps settle
         moved = weights - size * moment / (1 - 0.9 ** step)
         weights = np.sign(moved) * np.maximum(0, np.abs(moved) - size * penalty * 0.01)
         thresholds = np.sort(thresholds + 2.0 * error.mean(0))
