@@ -67,7 +67,7 @@ class OrdinalModel:
         return _logistic(scores[:, None] - self.thresholds)
 
 
-def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 300,
+def fit(present: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 600,
         penalty: float = 0.02, min_texts: int = 4) -> OrdinalModel:
     """Fit weights and thresholds by proximal gradient steps with momentum.
 
