@@ -216,7 +216,7 @@ def test_signatures_estimate_similarity(weighted):
     elements = random.integers(0, 2**63, 300).astype(np.uint64)
     weights = random.uniform(0.2, 5, (2, 300)) if weighted else np.ones((2, 300))
     weights[0, :40] = weights[1, -40:] = 0
-    signatures = [near_duplicates.dart_signature(elements[w > 0], w[w > 0], 4000) for w in weights]
+    signatures = near_duplicates.dart_signatures([elements[w > 0] for w in weights], [w[w > 0] for w in weights], 4000)
     similarity = np.minimum(*weights).sum() / np.maximum(*weights).sum()
     assert abs((signatures[0] == signatures[1]).mean() - similarity) < 0.03
 

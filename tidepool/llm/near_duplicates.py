@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ from tidepool.session import ship_package
 WORD_BYTES = bytes(ord(chr(c).lower()) if c >= 128 or chr(c).isalnum() else 32 for c in range(128)) + bytes(
     range(128, 256))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Texts share each step of the arithmetic, in groups that mostly fit into a processor's cache.
+TEXTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -58,72 +61,79 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
-def shingles(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of all runs of ``size`` words, and how often each occurs.
+def shingles(texts: list[list[bytes]], size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the sorted hashes of all runs of ``size`` words, and how often each occurs.
 
     A shorter text is a single run; one without words has none.
     """
-    if not words:
-        return np.array([], np.uint64), np.array([], np.int64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(size, len(words))
-    rolled = np.zeros(len(words) - size + 1, np.uint64)
+    # No word is empty, so empty ones fill short texts up to a run of their own.
+    filled = [words + [b""] * (size - len(words)) if words else words for words in texts]
+    ends = np.cumsum([len(words) for words in filled])
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(filled)), np.uint64, ends[-1])
+    runs = max(0, len(hashes) - size + 1)
+    rolled = np.zeros(runs, np.uint64)
     for i in range(size):
-        rolled = _mixed(rolled + hashes[i:len(words) - size + 1 + i] + GOLDEN)
-    return np.unique(rolled, return_counts=True)
+        rolled = _mixed(rolled + hashes[i:runs + i] + GOLDEN)
+    # Runs that would reach into the next text are left out.
+    return [np.unique(rolled[end - len(words):end - size + 1 if words else end - len(words)], return_counts=True)
+            for words, end in zip(filled, ends.tolist(), strict=True)]
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart of each of ``size`` coordinates for a non-empty weighted set.
+def dart_signatures(elements: list[np.ndarray], weights: list[np.ndarray], size: int) -> np.ndarray:
+    """The earliest dart of each of ``size`` coordinates for every one of some non-empty weighted sets.
 
     An element's weight is cut into unit regions. Each region owns a stream of darts whose ranks grow by
     exponential steps, all drawn from hashes, so equal regions of two sets hold equal darts. A dart counts
-    if it lands below the weight. Two sets agree in a coordinate with the probability of their weighted
-    Jaccard similarity.
+    if it lands below the weight, and its rank identifies it. Two sets agree in a coordinate with the
+    probability of their weighted Jaccard similarity.
     """
-    regions = np.ceil(weights).astype(np.int64)
-    element = np.repeat(np.arange(len(elements)), regions)
-    level = np.arange(len(element)) - np.repeat(np.cumsum(regions) - regions, regions)
-    region = _mixed(elements[element] + level.astype(np.uint64) * GOLDEN)
-    inside = np.minimum(1.0, weights[element] - level)
-    # Enough darts to reach every coordinate, nearly always; if not, all are thrown further.
-    reach = size * (np.log(size) + 3) / weights.sum()
-    while True:
-        stream, rank, inner = region, np.zeros(len(region)), inside
-        drawn, ranks, block, start = [], [], 1 + int(reach + 2 * np.sqrt(reach)), 0
+    weight = np.concatenate(weights)
+    regions = np.ceil(weight).astype(np.int64)
+    level = np.arange(regions.sum()) - np.repeat(np.cumsum(regions) - regions, regions)
+    region = _mixed(np.repeat(np.concatenate(elements), regions) + level.astype(np.uint64) * GOLDEN)
+    inside = np.minimum(1.0, np.repeat(weight, regions) - level)
+    owner = np.repeat(np.repeat(np.arange(len(elements)), [len(x) for x in elements]), regions)
+
+    earliest = np.full(len(elements) * size, np.inf)
+    # Enough darts to reach every coordinate, mostly; sets where they are not throw them further.
+    reach = size * (np.log(size) + 2) / np.bincount(owner, inside)
+    left = np.arange(len(owner))
+    while len(left):
+        stream, own, inner, limit = region[left], owner[left], inside[left], reach[owner[left]]
+        rank, turn = np.zeros(len(left)), 0
         while len(stream):
-            turns = np.arange(start + 1, start + block + 1, dtype=np.uint64)
-            darts = _mixed(stream[:, None] + turns * np.uint64(0xD1342543DE82EF95))
-            steps = -np.log(((darts >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
-            at = rank[:, None] + np.cumsum(steps, axis=1)
-            fine = _mixed(darts ^ GOLDEN)
-            landed = (at < reach) & ((fine >> np.uint64(11)) / 2.0**53 < inner[:, None])
-            drawn.append(fine[landed])
-            ranks.append(at[landed])
-            more = at[:, -1] < reach
-            stream, rank, inner, start = stream[more], at[more, -1], inner[more], start + block
-        darts, order = np.concatenate(drawn), np.argsort(-np.concatenate(ranks), kind="stable")
-        darts = _mixed(darts[order] + GOLDEN)
-        signature, hit = np.zeros(size, np.uint64), np.zeros(size, bool)
-        coordinate = (darts % np.uint64(size)).astype(np.int64)
-        signature[coordinate] = darts  # the last one written is the earliest dart
-        hit[coordinate] = True
-        if hit.all():
-            return signature
+            # Blocks grow with the turn alone, so that a dart's rank is rounded alike in every set.
+            turns = np.arange(turn + 1, turn + 2 + turn // 4, dtype=np.uint64)
+            turn += len(turns)
+            darts = _mixed(stream + turns[:, None] * np.uint64(0xD1342543DE82EF95))
+            at = rank + np.cumsum(-np.log(((darts >> np.uint64(11)) + 0.5) / 2.0**53), axis=0)
+            near = np.flatnonzero(at < limit)
+            fine, which = _mixed(darts.ravel()[near] ^ GOLDEN), near % len(stream)
+            landed = (fine >> np.uint64(11)) / 2.0**53 < inner[which]
+            place = own[which] * size + (fine % np.uint64(size)).astype(np.int64)
+            np.minimum.at(earliest, place, np.where(landed, at.ravel()[near], np.inf))
+            more = np.flatnonzero(at[-1] < limit)
+            stream, own, inner, limit, rank = stream[more], own[more], inner[more], limit[more], at[-1][more]
+        missed = np.isinf(earliest.reshape(-1, size)).any(axis=1)
+        left = left[missed[owner[left]]]
         reach *= 2
+    return _mixed(earliest.view(np.uint64)).reshape(-1, size)
 
 
-def band_keys(words: list[bytes], like: Similarity) -> tuple[list[int], bytes]:
-    """A key for each band of a text's signature, and the signature itself at one byte a coordinate."""
-    elements, counts = shingles(words, like.shingle_words)
-    if not len(elements):
-        return [], b""
-    weights = counts.astype(float) if like.weighted else np.ones(len(elements))
-    signature = dart_signature(elements, weights, like.bands * like.band_size)
-    keys = np.arange(like.bands, dtype=np.uint64)
-    for column in signature.reshape(like.bands, like.band_size).T:
-        keys = _mixed(keys + column + GOLDEN)
-    return keys.view(np.int64).tolist(), (signature >> np.uint64(56)).astype(np.uint8).tobytes()
+def band_keys(texts: list[list[bytes]], like: Similarity) -> tuple[list[list[int]], list[bytes]]:
+    """A key for each band of every text's signature, and the signatures at one byte a coordinate."""
+    keys, sketches = [[] for _ in texts], [b"" for _ in texts]
+    sets = {i: found for i, found in enumerate(shingles(texts, like.shingle_words)) if len(found[0])}
+    if sets:
+        weights = [counts.astype(float) if like.weighted else np.ones(len(counts)) for _, counts in sets.values()]
+        signed = dart_signatures([x for x, _ in sets.values()], weights, like.bands * like.band_size)
+        mixed = np.arange(like.bands, dtype=np.uint64)
+        for place in range(like.band_size):
+            mixed = _mixed(mixed + signed[:, place::like.band_size] + GOLDEN)
+        for i, row, signature in zip(sets, mixed.view(np.int64).tolist(),
+                                     (signed >> np.uint64(56)).astype(np.uint8), strict=True):
+            keys[i], sketches[i] = row, signature.tobytes()
+    return keys, sketches
 
 
 def _signed(docs: DataFrame, like: Similarity) -> DataFrame:
@@ -131,12 +141,11 @@ def _signed(docs: DataFrame, like: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints, keys, sketches = [], [], []
-            for text in batch.column(2).to_pylist():
-                words = text_words(text)
-                prints.append(xxhash.xxh3_128_digest(b" ".join(words)))
-                bands, sketch = band_keys(words, like)
-                keys.append(bands)
-                sketches.append(sketch)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [text_words(t) for t in batch.column(2).slice(start, TEXTS_AT_ONCE).to_pylist()]
+                prints += [xxhash.xxh3_128_digest(b" ".join(words)) for words in texts]
+                for every, some in zip((keys, sketches), band_keys(texts, like), strict=True):
+                    every += some
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(prints, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
@@ -180,7 +189,10 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataF
     """Shingles, with their counts, of the documents whose key is in ``wanted``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text_words(t), like.shingle_words) for t in batch.column(1).to_pylist()]
+            sets = []
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()
+                sets += shingles([text_words(t) for t in texts], like.shingle_words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s, _ in sets], pa.binary()),
                  pa.array([n.astype(np.int32).tobytes() for _, n in sets], pa.binary())],
