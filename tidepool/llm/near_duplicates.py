@@ -33,6 +33,8 @@ WORD_BYTES = bytes(ord(chr(c).lower()) if c >= 128 or chr(c).isalnum() else 32 f
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Texts share each step of the arithmetic, in groups that mostly fit into a processor's cache.
 TEXTS_AT_ONCE = 64
+# Marks of wanted documents, and how many of them Spark keeps in one bitmap.
+MARK_BITS, BLOCK_BITS = 2**26, 32768
 
 
 @dataclass(frozen=True)
@@ -185,6 +187,19 @@ def _neighbours(members: DataFrame) -> DataFrame:
     return ordered.select("band", "doc", "unlike").mapInArrow(follow, "doc long, leader long")
 
 
+def _probably_wanted(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``keyed`` without most of the rows whose ``doc`` is not in ``wanted``, and with all others.
+
+    Every wanted key sets one of 2^26 bits, so the bitmaps that go to every executor have 8 MB at most.
+    """
+    spot = F.pmod(F.xxhash64("doc"), F.lit(MARK_BITS))
+    block, bit = (spot / BLOCK_BITS).cast("int"), (spot % BLOCK_BITS).cast("int")
+    marks = wanted.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright("bit", 3) + 1, 1)), 16, 10).cast("int")
+    return (keyed.withColumns({"block": block, "bit": bit}).join(F.broadcast(marks), "block")
+            .filter(F.getbit(byte, F.col("bit") % 8) == 1).select(*keyed.columns))
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
     """Shingles, with their counts, of the documents whose key is in ``wanted``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +214,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataF
                 ["doc", "shingles", "counts"])
 
     keyed = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("doc"), "text")
-    return keyed.join(wanted, "doc", "left_semi").mapInArrow(
+    # Texts are long, so most of those that nobody wants drop out before the join shuffles them.
+    return _probably_wanted(keyed, wanted).join(wanted, "doc", "left_semi").mapInArrow(
         cut, "doc long, shingles binary, counts binary")
 
 
@@ -267,7 +283,7 @@ def near_duplicate_classes(docs: DataFrame, like: Similarity = Similarity()) ->
                .select("first.doc", "band", rest.alias("sketch")))
     members = stored(_leaders(buckets), "leaders")
     pairs = members.filter("doc <> leader").select("doc", "leader").distinct()
-    wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct(), "wanted")
     sets = stored(_shingle_sets(docs, wanted, like).dropDuplicates(["doc"]), "shingles")
     judged = stored(_alike(pairs, sets, like), "pairs")
 
