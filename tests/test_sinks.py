@@ -29,7 +29,7 @@ def _java_text(x: float) -> str:
 def test_java_double_text(spark):
     rng = random.Random(11)
     values = [2e23, 1e7, 1e-4, 0.001, 9999999.999, 123.456, -35.80018327300259, 0.1 + 0.2,
-              1 / 3, 1e300, -1.5e-7, 42.0]
+              1 / 3, 1e300, -1.5e-7, 42.0, 1.79944725875147872e17]
     values += [rng.uniform(-150, 150) for _ in range(300)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 15) for _ in range(300)]
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
