@@ -210,6 +210,18 @@ def test_many_near_copies_form_one_class(spark):
     assert {r.doc_id: r.class_id for r in got} == expected.duplicate_classes(copies + others)
 
 
+def test_near_copies_hidden_in_a_crowd(spark):
+    # All texts share a long passage, which makes any two of them about 70% alike. Every text has one near copy.
+    passage = [f"w{i}" for i in range(165)]
+    texts = []
+    for i in range(250):
+        own = [f"{i}v{k}" for k in range(35)]
+        copy = [f"{i}x{k}" if k % 8 == 5 else word for k, word in enumerate(own)]
+        texts += [(i, " ".join(passage + own)), (1000 + i, " ".join(passage + copy))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i % 1000 for i, _ in texts}
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_estimate_similarity(weighted):
     random = np.random.default_rng(3)

@@ -7,8 +7,10 @@ bands of signatures propose pairs, exact similarities confirm them, and connecte
 
 Copies are folded into one text first. Within a bucket every text is compared with the leader, the text
 that shares most bands with others. Texts unlike their leader are compared with their neighbours in the order
-of the remaining signature, where similar texts stand together. So the number of comparisons follows the
-number of texts, and no bucket is ever expanded into all pairs or gathered in one task.
+of the remaining signature, where similar texts stand together. Where that leaves several classes in a bucket,
+its texts are joined on their rarest shingles. Two similar texts always share one of those, while a passage
+that a whole crowd shares is not among them. So no bucket is ever expanded into all pairs or gathered in one
+task, and no similar pair in it is passed over.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TEXTS_AT_ONCE = 64
 # Marks of wanted documents, and how many of them Spark keeps in one bitmap.
 MARK_BITS, BLOCK_BITS = 2**26, 32768
+# Counters for how common shingles are.
+COUNTER_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -171,7 +175,7 @@ def _neighbours(members: DataFrame) -> DataFrame:
     """Pairs of texts that follow each other within a ``band`` and of which one is unlike its leader.
 
     The order runs over all tasks, so a hot band is spread. The last text of a task is not compared with
-    the first of the next; every band has an order of its own, which makes up for it.
+    the first of the next.
     """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -241,6 +245,84 @@ def _alike(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
                     reaches("shingles", "counts", "leader_shingles", "leader_counts").alias("alike")))
 
 
+def _crowd(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts (``doc``, ``class_id``) that share a ``band`` with a text of another class, leaders aside."""
+    placed = members.filter("doc <> leader").join(classes, "doc", "left").select(
+        "band", "doc", F.coalesce("smallest", "doc").alias("class_id"))
+    # Two texts without any others have been compared.
+    mixed = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("a"),
+                                        F.max("class_id").alias("b")).filter("n > 2 and a <> b"))
+    return placed.join(mixed, "band", "left_semi").select("doc", "class_id").distinct()
+
+
+def _elements(batch: pa.RecordBatch, like: Similarity) -> Iterator[np.ndarray]:
+    """The shingles of each text; if they are weighted, one element for each time that a shingle occurs."""
+    for shingle, count in zip(batch.column("shingles"), batch.column("counts"), strict=True):
+        found = np.frombuffer(shingle.as_py(), np.uint64)
+        if like.weighted:
+            times = np.frombuffer(count.as_py(), np.int32)
+            level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            found = _mixed(np.repeat(found, times) + level.astype(np.uint64) * GOLDEN)
+        yield found
+
+
+def _commonness(sets: DataFrame, like: Similarity) -> np.ndarray:
+    """How many texts hold the elements of each counter, which an element's highest bits choose."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(2**COUNTER_BITS, np.int64)
+        for batch in batches:
+            for found in _elements(batch, like):
+                np.add.at(seen, found >> np.uint64(64 - COUNTER_BITS), 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"counter": used, "n": seen[used]})
+
+    counted = (sets.select("shingles", "counts").mapInArrow(count, "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
+    common = np.zeros(2**COUNTER_BITS, np.int64)
+    common[counted["counter"].to_numpy(np.int64)] = counted["n"]
+    return common
+
+
+def _sharing_rare_shingles(sets: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs of different ``class_id`` among ``sets``, with every pair that reaches the threshold.
+
+    Elements are ordered from rare to common. The first one that two texts share has all others that they
+    share behind it in both, so it stands early enough in both to leave room for as many as the threshold
+    asks of texts of their sizes.
+    """
+    common = _commonness(sets, like)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                firsts, sizes = [], []
+                for found in _elements(part, like):
+                    order = np.lexsort((found, common[found >> np.uint64(64 - COUNTER_BITS)]))
+                    # A smaller text than this cannot be similar.
+                    least = int(np.ceil(like.threshold * len(found) - 1e-6))
+                    firsts.append(found[order[:len(found) - max(least, 1) + 1]])
+                    sizes.append(len(found))
+                kept = np.array([len(x) for x in firsts])
+                place = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept)
+                size = np.repeat(sizes, kept)
+                columns = {c: np.repeat(part.column(c).to_numpy(), kept) for c in ("doc", "class_id")}
+                yield pa.RecordBatch.from_pydict({**columns, "element": np.concatenate(firsts).view(np.int64),
+                                                  "size": size, "room": size - place})
+
+    rare = stored(sets.select("doc", "class_id", "shingles", "counts").mapInArrow(
+        cut, "doc long, class_id long, element long, size long, room long"), "rare-shingles")
+    mixed = (rare.groupBy("element").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+             .filter("a <> b"))
+    rare = rare.join(mixed, "element", "left_semi")
+    share = like.threshold / (1 + like.threshold)
+    small = rare.filter(F.col("room") >= 2 * share * F.col("size") - 1e-6)
+    fits = (F.expr("a.element = b.element and a.class_id <> b.class_id and (a.size, a.doc) < (b.size, b.doc)")
+            & (F.least("a.room", "b.room") >= share * (F.col("a.size") + F.col("b.size")) - 1e-6))
+    return small.alias("a").join(rare.alias("b"), fits).select(
+        F.greatest("a.doc", "b.doc").alias("doc"), F.least("a.doc", "b.doc").alias("leader")).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest connected key (``smallest``) of every ``doc`` in the pairs (``doc``, ``leader``).
 
@@ -289,12 +371,19 @@ def near_duplicate_classes(docs: DataFrame, like: Similarity = Similarity()) ->
 
     unlike = judged.filter("not alike").select("doc", "leader", F.lit(True).alias("unlike"))
     mixed = members.join(unlike, ["doc", "leader"], "left").select(
-        "band", "doc", F.col("sketch").alias("rest"), F.coalesce("unlike", F.lit(False)).alias("unlike"))
-    near = _neighbours(mixed).select(F.greatest("doc", "leader").alias("doc"), F.least("doc", "leader").alias("leader"))
-    more = _alike(near.distinct(), sets, like)
+        "band", "doc", "leader", F.col("sketch").alias("rest"), F.coalesce("unlike", F.lit(False)).alias("unlike"))
+    led = mixed.filter("doc <> leader")
+    near = _neighbours(led).select(F.greatest("doc", "leader").alias("doc"), F.least("doc", "leader").alias("leader"))
+    twos = (led.groupBy("band").agg(F.max("doc").alias("doc"), F.min("doc").alias("leader"), F.count("*").alias("n"),
+                                    F.bool_or("unlike").alias("unlike"))
+            .filter("n = 2 and unlike").select("doc", "leader"))
+    more = _alike(near.union(twos).distinct(), sets, like)
     links = judged.union(more).filter("alike").select("doc", "leader")
 
     classes = connected(links)
+    crowd = stored(_crowd(members, classes), "crowd")
+    hidden = _alike(_sharing_rare_shingles(sets.join(crowd, "doc"), like), sets, like).filter("alike")
+    classes = connected(hidden.select("doc", "leader").union(classes))
     firsts = (texts.select("words", F.col("first.doc").alias("doc")).join(classes, "doc", "left")
               .select("words", F.coalesce("smallest", "doc").alias("class_id")))
     return (signed.select("doc_id", "doc", "words").join(firsts, "words")
