@@ -107,7 +107,7 @@ def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path,
     inbox = tmp_path / "inbox"
     _arrive(files, inbox, len(files))
     stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-    changes = jobs.hot_items_changelog_stream(spark, stream, delay="7 hours").collect()
+    changes = jobs.hot_items_changelog_stream(spark, stream).collect()
     assert len({r.batch for r in changes}) > 1
     table = {}
     for r in sorted(changes, key=lambda r: (r.batch, r.is_add)):

@@ -29,7 +29,7 @@ from tidepool.streaming import stateful
 from tidepool.streaming.runner import (
     read_batches, run_until_done, stream_table, write_batch)
 
-HOT_WINDOW, HOT_SLIDE, HOT_N = "1 hour", "5 minutes", 5
+HOT_N = 5
 
 
 def _work(spark: SparkSession, purpose: str, root: str | None = None) -> tuple[str, str]:
@@ -59,6 +59,14 @@ def _rank_windows(counts: DataFrame) -> DataFrame:
 
 
 PANE_SECONDS = 300
+PANE_SCHEMA = "item_id BIGINT, timestamp BIGINT, n BIGINT"
+
+
+def _pane_views(behavior: DataFrame) -> DataFrame:
+    """Page views per item and five-minute pane."""
+    pane = F.floor(F.col("timestamp") / PANE_SECONDS).cast("bigint") * PANE_SECONDS
+    return (behavior.where(F.col("behavior") == "pv").groupBy("item_id", pane.alias("timestamp"))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def hot_items_stream(spark: SparkSession, views_source: DataFrame,
@@ -69,14 +77,7 @@ def hot_items_stream(spark: SparkSession, views_source: DataFrame,
     Each micro-batch is reduced to page views per item and five-minute pane. Their sums fill the
     12 windows of each pane, so late views count in all windows they belong to.
     """
-    pane = F.floor(F.col("timestamp") / PANE_SECONDS).cast("bigint") * PANE_SECONDS
-
-    def count(batch: DataFrame) -> DataFrame:
-        return (batch.where(F.col("behavior") == "pv").groupBy("item_id", pane.alias("timestamp"))
-                .agg(F.count(F.lit(1)).alias("n")))
-
-    panes = merged_log(spark, views_source, count, "item_id BIGINT, timestamp BIGINT, n BIGINT",
-                       purpose, root)
+    panes = merged_log(spark, views_source, _pane_views, PANE_SCHEMA, purpose, root)
     return _rank_windows(windows.sliding_counts(panes, ["item_id"], weight=F.col("n")))
 
 
@@ -314,21 +315,21 @@ def rolling_reduce_job(spark: SparkSession, data_dir: str, root: str | None = No
 TOP_SCHEMA = "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, row_num BIGINT"
 
 
-def hot_items_changelog(spark: SparkSession, data_dir: str, delay: str = "1 millisecond",
+def hot_items_changelog(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Hot items over the behaviour log's files as a retract stream; see
     ``hot_items_changelog_stream``."""
     return hot_items_changelog_stream(
-        spark, stream_table(spark, data_dir, "user_behavior", max_files_per_trigger), delay)
+        spark, stream_table(spark, data_dir, "user_behavior", max_files_per_trigger))
 
 
-def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame,
-                               delay: str = "1 millisecond") -> DataFrame:
+def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame) -> DataFrame:
     """Hot items as a retract stream: per micro-batch, each change of a window's top five as a
     withdrawal of the old row and an addition of the new one.
 
-    Window counts run in update mode, so a batch carries the new totals of the (window, item)
-    pairs it changed. Counts only grow, so an item that neither changed nor was in a window's
+    Each micro-batch adds its page views per item and five-minute pane to a log. The log gives the
+    new totals of the (window, item) pairs that the batch changed, so late views count in all
+    windows they belong to. Counts only grow, so an item that neither changed nor was in a window's
     previous top five cannot enter it: the new top five is ranked from the previous top five
     (with updated counts) and the changed items alone. The current top five per window is kept
     as a versioned folder, one version per batch, so a replayed batch recomputes the same
@@ -337,16 +338,19 @@ def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame,
     """
     root = new_work_dir(spark, "hot_items_changelog")
     checkpoint, changes_dir, tops_dir = f"{root}/checkpoint", f"{root}/changes", f"{root}/top"
-    counts = (behavior.withColumn("ts", F.timestamp_seconds("timestamp"))
-              .withWatermark("ts", delay)
-              .where(F.col("behavior") == "pv")
-              .groupBy(F.window("ts", HOT_WINDOW, HOT_SLIDE), "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt")))
+    panes_dir = f"{root}/panes"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it so its stateful plan runs once.
-        changed = batch.select("item_id", "cnt",
-                               F.col("window.end").alias("window_end")).persist()
+        write_batch(_pane_views(batch), panes_dir, batch_id)
+        # A replayed batch does not see what later ones have logged.
+        log = read_batches(spark, panes_dir, PANE_SCHEMA).where(F.col("batch").cast("bigint") <= batch_id)
+        new = log.where(F.col("batch").cast("bigint") == batch_id)
+        keys = windows.sliding_counts(new, ["item_id"], weight=F.col("n")).select("item_id", "window_end")
+        totals = windows.sliding_counts(log.join(new.select("item_id").distinct(), "item_id", "left_semi"),
+                                        ["item_id"], weight=F.col("n"))
+        # The totals feed several writes.
+        changed = (totals.join(keys, ["item_id", "window_end"], "left_semi")
+                   .select("item_id", "cnt", "window_end").persist())
         if batch_id == 0:
             old = spark.createDataFrame([], TOP_SCHEMA)
         else:
@@ -365,7 +369,7 @@ def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame,
         new_touched.unpersist()
         changed.unpersist()
 
-    run_until_done(counts.writeStream.outputMode("update").foreachBatch(deliver), checkpoint)
+    run_until_done(behavior.writeStream.foreachBatch(deliver), checkpoint)
     return (read_batches(spark, changes_dir, TOP_SCHEMA + ", is_add BOOLEAN")
             .withColumn("batch", F.col("batch").cast("bigint"))
             .select("batch", "is_add", "item_id", "cnt", "window_end", "row_num"))
