@@ -139,6 +139,14 @@ def test_url_templates(spark):
     assert url_filter.rejected_templates(df).count() == len(many)
 
 
+def test_one_labelled_section_does_not_speak_for_others(spark):
+    # Only the pages of one section are labelled, all of them bad.
+    pages = [("h", f"/de/{p}", 1) for p in "abcdefghijklmnopqrst"]
+    pages += [("h", f"/{a}{b}/{p}", None) for a in "uvwxyz" for b in "uvwxyz" for p in "abc"]
+    df = spark.createDataFrame(pages, "host string, path string, label int")
+    assert not [r for r in url_filter.rejected_templates(df).collect() if not r["shape"].startswith("/de/")]
+
+
 def test_token_files(spark, documents, tokenizer, tmp_path):
     token_files.write_token_files(documents, str(tmp_path / "ids"))
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()

@@ -45,13 +45,47 @@ def _matched(rules: list[Rule], value: str) -> Column:
                         for r in longest], F.lit(None).cast("string"))
 
 
+def _folded(placed: DataFrame, level: int, max_branches: int, min_purity: float, smoothing: float) -> DataFrame:
+    """``placed`` with ``*`` for the segment at ``level`` of each ``template`` where it is variable.
+
+    That takes over ``max_branches`` branches below one parent, and labels in many of them that agree. A
+    branch agrees if its share of bad labels is near the median of its siblings. Each branch counts once,
+    however many labels it has, so one labelled section never speaks for the others. Branches that disagree
+    keep their segment, and those without labels join the wildcard.
+    """
+    segments = F.split("template", "/", -1)
+    cut = placed.withColumns({"parent": F.array_join(F.slice(segments, 1, level), "/"),
+                              "branch": F.get(segments, F.lit(level))})
+    keys = ["host", "parent"]
+    branches = (cut.filter("branch is not null").groupBy(*keys, "branch")
+                .agg(F.sum("n").alias("own_n"), F.sum("bad").alias("own_bad"))
+                .withColumn("share", F.try_divide("own_bad", "own_n")))
+    parents = (branches.groupBy(*keys)
+               .agg(F.count("*").alias("branches"), F.percentile_approx("share", 0.5).alias("median"),
+                    F.try_divide(F.sum("own_bad"), F.sum("own_n")).alias("mean"))
+               .filter((F.col("branches") > max_branches) & F.col("median").isNotNull()))
+    spread = 2 * F.sqrt(F.col("mean") * (1 - F.col("mean")) / F.col("own_n"))
+    agrees = F.when(F.col("own_n") > 0, F.abs(F.col("share") - F.col("median")) <= 1 - min_purity + spread)
+    judged = branches.join(parents, keys).withColumn("agrees", agrees)
+    agreed = ((F.count_if("agrees") + smoothing / 2) / (F.count("agrees") + smoothing)).alias("agreed")
+    # Numbers are a wildcard already, which others can only join if it agrees.
+    numbers = F.coalesce(F.bool_and(F.when(F.col("branch") == "*", F.col("agrees"))), F.lit(True)).alias("numbers")
+    variable = judged.groupBy(*keys).agg(agreed, numbers).filter((F.col("agreed") >= min_purity) & F.col("numbers"))
+    folded = (judged.join(variable, keys, "left_semi").filter(F.coalesce("agrees", F.lit(True)))
+              .select(*keys, "branch", F.lit(True).alias("folded")))
+    template = F.array_join(F.transform(segments, lambda s, i: F.when(i == level, "*").otherwise(s)), "/")
+    return (cut.join(folded, [*keys, "branch"], "left")
+            .select("host", "shape", "n", "bad", F.when(F.col("folded"), template).otherwise(F.col("template"))
+                    .alias("template")))
+
+
 def rejected_templates(pages: DataFrame, max_branches: int = 20, min_purity: float = 0.9,
                        smoothing: float = 2.0) -> DataFrame:
     """(``host``, ``shape``) of rejected path templates from ``host``, ``path`` and ``label``.
 
     ``label`` is 1 for a bad page, 0 for a good one and null for an unknown one. A shape is the path with
-    ``*`` for numbers and other segments with digits. A segment position with over ``max_branches``
-    different values on a host becomes a wildcard as well. Sibling templates whose shares of bad labels do
+    ``*`` for numbers and other segments with digits. Where a branch has over ``max_branches`` different
+    next segments, those whose labels agree become a wildcard as well; see ``_folded``. Sibling templates whose shares of bad labels do
     not differ by two standard errors are merged. Purity is the share of bad labels, drawn by ``smoothing``
     labels towards the share among all labels but never above one half, so templates without labels are
     never rejected.
@@ -61,12 +95,10 @@ def rejected_templates(pages: DataFrame, max_branches: int = 20, min_purity: flo
                     "templates")
     levels = shapes.select("host", F.posexplode(F.split("shape", "/", -1)).alias("level", "segment"))
     wide = (levels.distinct().groupBy("host", "level").count().filter(F.col("count") > max_branches)
-            .groupBy("host").agg(F.collect_set("level").alias("wide")))
-    segments = F.transform(F.split("shape", "/", -1), lambda s, i: F.when(
-        F.array_contains("wide", i), "*").otherwise(s))
-    placed = (shapes.join(wide, "host", "left")
-              .withColumn("template", F.when(F.col("wide").isNull(), F.col("shape"))
-                          .otherwise(F.array_join(segments, "/"))))
+            .select("level").distinct().collect())
+    placed = shapes.withColumn("template", F.col("shape"))
+    for level in sorted(r["level"] for r in wide):
+        placed = stored(_folded(placed, level, max_branches, min_purity, smoothing), "templates")
     # Siblings have the same number of segments and differ only in the last one that is no wildcard.
     parent = F.regexp_replace("template", r"[^/*]++((?:/\*?)*)$", "*$1")
     templates = (placed.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
