@@ -96,6 +96,15 @@ def test_personal_data(documents):
     assert more == {(12, "iban"), (13, "secret")}
 
 
+def test_one_label_covers_a_list_of_numbers(spark):
+    # Numbers and tokens made up for the test.
+    text = "SSN: 123-45-6789, 987-65-4321, 111-22-3333 and, without any label near it, 222-33-4444"
+    tokens = "token: " + "a1" * 10 + ", " + "b2" * 10
+    df = spark.createDataFrame([(1, text), (2, tokens)], "doc_id long, text string")
+    found = {r.doc_id: [s.match for s in r.spans] for r in pii.find_personal_data(df).collect()}
+    assert found == {1: ["123-45-6789", "987-65-4321", "111-22-3333"], 2: ["a1" * 10, "b2" * 10]}
+
+
 def test_personal_data_in_very_long_texts(spark):
     # Made-up texts that make careless patterns take quadratic time or overflow the stack.
     texts = ["a" * 300_000, "1" * 300_000, "x@" + "a." * 100_000 + "a", "1.1.1.1 " * 5_000]

@@ -72,6 +72,32 @@ MORE_KINDS = (
 )
 
 
+def _before(gaps: Column, matches: Column, width: int = 40) -> Column:
+    """For each match the last ``width`` characters before it, earlier matches included.
+
+    ``gaps`` holds what stands between a match and the one before it. Ends of ever more neighbours are put
+    together, so the work follows the number of matches.
+    """
+    def last(text: Column) -> Column:
+        return F.right(text, F.lit(width))
+
+    def at(texts: Column, i: Column) -> Column:
+        return F.coalesce(F.get(texts, i), F.lit(""))
+
+    def joined(ends: Column, texts: Column | None, back: int) -> Column:
+        """Each of ``texts``, or of ``ends`` themselves, after the end that stands ``back`` places before it."""
+        # The array around ``ends`` names them, so that they are computed once.
+        return F.get(F.transform(F.array(ends), lambda every: F.transform(
+            every if texts is None else texts, lambda x, i: last(F.concat(at(every, i - back), x)))), F.lit(0))
+
+    ends, reach = F.zip_with(gaps, matches, lambda g, m: last(F.concat(g, m))), 1
+    # A match has a character at least, so no more than ``width`` of them count.
+    while reach < width:
+        ends = joined(ends, None, reach)
+        reach *= 2
+    return joined(ends, gaps, 1)
+
+
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """Spans of one kind, with their places counted in characters."""
     pattern = F.lit(kind.pattern)
@@ -85,13 +111,15 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
     def span(z: Column) -> Column:
         score = F.lit(kind.score)
         if kind.context:
-            score = score + F.when(F.right(z["gap"], F.lit(40)).rlike(kind.context), 0.5).otherwise(0.0)
+            score = score + F.when(z["before"].rlike(kind.context), 0.5).otherwise(0.0)
         return F.struct((z["end"] - F.char_length(z["match"])).alias("start"), F.lit(order).alias("order"),
                         z["end"].alias("end"), F.lit(kind.name).alias("kind"), z["match"].alias("match"),
                         score.cast("double").alias("score"))
 
-    zipped = F.arrays_zip(matches.alias("match"), F.slice(between, 1, F.size(matches)).alias("gap"),
-                          ends.alias("end"))
+    columns = [matches.alias("match"), ends.alias("end")]
+    if kind.context:
+        columns.append(_before(F.slice(between, 1, F.size(matches)), matches).alias("before"))
+    zipped = F.arrays_zip(*columns)
     valid = F.filter(zipped, lambda z: kind.valid(z["match"])) if kind.valid else zipped
     found = F.transform(valid, span)
     # Most texts have no match and skip the rest.
