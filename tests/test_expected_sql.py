@@ -4,8 +4,9 @@ on the regular tables and on the small tables with nulls, repeats and duplicate
 import pytest
 
 from tests.conftest import assert_same_rows, duck_frame, to_pandas
-from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, topic_jobs, word_count
+from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, shopping, topic_jobs, word_count
 from tidepool.streaming import jobs as stream_jobs
+from tidepool.streaming import window_jobs
 
 CASES = [
     (hot_items.hot_items_job, hot_items.HOT_ITEMS_SQL),
@@ -50,6 +51,9 @@ CASES = [
     (word_count.word_count_per_file, word_count.WORD_COUNT_PER_FILE_SQL),
     (delivery.db_upsert_table, delivery.DB_UPSERT_SQL),
     (delivery.db_bulk_append, delivery.DB_BULK_APPEND_SQL),
+    (delivery.db_reconcile_job, delivery.DB_RECONCILE_SQL),
+    (shopping.shop_traffic_job, shopping.SHOP_TRAFFIC_SQL),
+    (shopping.view_to_purchase_job, shopping.VIEW_TO_PURCHASE_SQL),
     (delivery.db_query_job, delivery.DB_QUERY_SQL),
     (topic_jobs.parse_sensor_readings, topic_jobs.PARSE_SENSOR_READINGS_SQL),
     (topic_jobs.parse_sensor_csv_strict, topic_jobs.PARSE_SENSOR_CSV_STRICT_SQL),
@@ -57,12 +61,15 @@ CASES = [
 ]
 
 STREAM_CASES = [
-    (stream_jobs.hot_items_streaming, hot_items.HOT_ITEMS_SQL),
-    (stream_jobs.hot_items_from_lines_stream, hot_items.HOT_ITEMS_FROM_LINES_SQL),
+    (stream_jobs.sensor_dedup_job, sensor_jobs.SENSOR_DEDUP_SQL),
+    (window_jobs.hot_items_stream_late_bound, hot_items.HOT_ITEMS_LATE_BOUND_SQL),
+    (window_jobs.punctuated_window_counts, lateness.PUNCTUATED_COUNT_SQL),
+    (window_jobs.hot_items_streaming, hot_items.HOT_ITEMS_SQL),
+    (window_jobs.hot_items_from_lines, hot_items.HOT_ITEMS_FROM_LINES_SQL),
     (stream_jobs.jump_alert_job, sensor_jobs.JUMP_ALERT_ZERO_SEED_SQL),
     (stream_jobs.rolling_reduce_job, sensor_jobs.ROLLING_REDUCE_SQL),
-    (stream_jobs.window_min_job, sensor_jobs.WINDOW_MIN_SQL),
-    (stream_jobs.window_sql_job, sensor_jobs.WINDOW_COUNT_SQL),
+    (window_jobs.window_min_job, sensor_jobs.WINDOW_MIN_SQL),
+    (window_jobs.window_sql_job, sensor_jobs.WINDOW_COUNT_SQL),
     (stream_jobs.session_count_stream_job, sensor_jobs.SESSION_COUNT_SQL),
     (stream_jobs.rising_alert_stream_job, sensor_jobs.RISING_ALERT_SQL),
     (stream_jobs.over_rows_stream_job, sensor_jobs.OVER_ROWS_COUNT_AVG_SQL),

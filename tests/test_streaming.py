@@ -3,8 +3,11 @@ and resumed from its checkpoint in between."""
 
 import os
 import time
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from tests.conftest import assert_same_rows, to_pandas
 from tidepool import schemas
 from tidepool.operators import keyed, wordcount
 from tidepool.plans import hot_items, sensor_jobs
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, window_jobs
+from tidepool.streaming.ordered import DELAY_SECONDS
 from tidepool.streaming.runner import run_until_done, stream_parquet
 
 
@@ -49,7 +53,7 @@ def test_hot_items_stream_matches_batch(spark, tmp_path, data_root):
     inbox = tmp_path / "inbox"
     _arrive(files, inbox, len(files))
     stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-    streamed = jobs.hot_items_stream(spark, stream)
+    streamed = window_jobs.hot_items_stream(spark, stream)
     want = hot_items.hot_items_job(spark, data_dir)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -107,7 +111,7 @@ def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path,
     inbox = tmp_path / "inbox"
     _arrive(files, inbox, len(files))
     stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-    changes = jobs.hot_items_changelog_stream(spark, stream).collect()
+    changes = window_jobs.hot_items_changelog_stream(spark, stream).collect()
     assert len({r.batch for r in changes}) > 1
     table = {}
     for r in sorted(changes, key=lambda r: (r.batch, r.is_add)):
@@ -139,7 +143,7 @@ def test_hot_items_stream_resumes_from_its_folder(spark, tmp_path, data_root):
     for upto in (2, len(files)):
         _arrive(files, inbox, upto)
         stream = stream_parquet(spark, str(inbox), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
-        result = jobs.hot_items_stream(spark, stream, root=root)
+        result = window_jobs.hot_items_stream(spark, stream, root=root)
     want = hot_items.hot_items_job(spark, data_dir)
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -216,13 +220,17 @@ def cut_tables(spark, tmp_path_factory, data_root):
 
 
 @pytest.mark.parametrize("stream, batch", [
-    (jobs.hot_items_streaming, hot_items.hot_items_job),
-    (jobs.hot_items_from_lines_stream, hot_items.hot_items_from_lines),
-    (jobs.window_min_job, sensor_jobs.window_min),
-    (jobs.window_sql_job, sensor_jobs.window_count_sql),
+    (window_jobs.hot_items_streaming, hot_items.hot_items_job),
+    (window_jobs.hot_items_from_lines, hot_items.hot_items_from_lines),
+    (window_jobs.window_min_job, sensor_jobs.window_min),
+    (window_jobs.window_sql_job, sensor_jobs.window_count_sql),
     (jobs.session_count_stream_job, sensor_jobs.session_count),
     (jobs.over_rows_stream_job, sensor_jobs.over_rows_count_avg),
     (jobs.rising_alert_stream_job, sensor_jobs.rising_alert_job),
+    (jobs.sensor_dedup_job, jobs.sensor_dedup_job),
+    (window_jobs.hot_items_stream_late_bound, window_jobs.hot_items_stream_late_bound),
+    (partial(window_jobs.hot_items_stream_late_bound, lateness_seconds=0), hot_items.hot_items_on_time),
+    (window_jobs.punctuated_window_counts, window_jobs.punctuated_window_counts),
 ])
 def test_results_do_not_depend_on_how_the_input_is_cut(spark, cut_tables, data_root, stream, batch):
     from tidepool.streaming.runner import MAX_FILES_SETTING
@@ -236,6 +244,71 @@ def test_results_do_not_depend_on_how_the_input_is_cut(spark, cut_tables, data_r
         spark.conf.unset(MAX_FILES_SETTING)
 
 
+@pytest.mark.parametrize("job, query, late_rows", [
+    (window_jobs.hot_items_streaming, window_jobs.HOT_ITEMS, True),
+    (window_jobs.punctuated_window_counts, window_jobs.PUNCTUATED_COUNT, False),
+])
+def test_windows_are_emitted_as_they_close(spark, cut_tables, tmp_path, job, query, late_rows):
+    from tidepool.streaming.closing import emitted_windows
+    from tidepool.streaming.runner import MAX_FILES_SETTING
+
+    spark.conf.set(MAX_FILES_SETTING, "1")
+    try:
+        job(spark, cut_tables, root=str(tmp_path))
+    finally:
+        spark.conf.unset(MAX_FILES_SETTING)
+    emitted = to_pandas(emitted_windows(spark, query, str(tmp_path)))
+    first = emitted[~emitted.corrected]
+    # Every micro-batch closes some windows, each for the first time and after all earlier ones.
+    assert first.batch.nunique() >= 15
+    assert not first.duplicated([*query.unit, *first.columns.intersection(["row_num"])]).any()
+    spans = first.groupby("batch").window_end.agg(["min", "max"])
+    assert (spans["min"].iloc[1:].to_numpy() > spans["max"].iloc[:-1].to_numpy()).all()
+    assert emitted.corrected.any() == late_rows
+
+
+def _arriving_readings(spark, folder, batches):
+    """A table of one file for each list of (id, timestamp, temperature), made up for the test."""
+    seq = 0
+    for number, rows in enumerate(batches):
+        table = pa.table({"seq": range(seq, seq + len(rows)), "id": [r[0] for r in rows],
+                          "timestamp": [r[1] for r in rows], "temperature": [float(r[2]) for r in rows]})
+        seq += len(rows)
+        path = folder / "sensor_readings.parquet" / f"{number}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        if not path.exists():
+            pq.write_table(table, path)
+            os.utime(path, (1_700_000_000 + number,) * 2)
+
+
+def test_a_pending_deadline_survives_a_restart(spark, tmp_path):
+    wait = DELAY_SECONDS
+    # The first file releases everything up to 101, where a and b have just risen. Then b falls.
+    batches = [[("a", 100, 1), ("a", 101, 2), ("b", 100, 5), ("b", 101, 6), ("c", 101 + wait, 1)],
+               [("b", 102, 1), ("c", 2 * wait, 2)],
+               [("c", 4 * wait, 1)]]
+    run, alerts = tmp_path / "run", []
+    for upto in range(1, 4):
+        _arriving_readings(spark, tmp_path, batches[:upto])
+        result = jobs.rising_alert_stream_job(spark, str(tmp_path), root=str(run))
+        alerts.append(sorted((r.id, r.deadline) for r in result.collect()))
+    assert alerts[0] == [("a", 102), ("b", 102)]
+    assert alerts[1] == [("a", 102), ("c", 2 * wait + 1)]
+    assert alerts[2] == [("a", 102), ("c", 2 * wait + 1)]
+    # What the first run released is not scanned again, so it need not even be there.
+    assert spark.read.parquet(str(run / "output")).where("id = 'a'").count() == 1
+
+
+def test_readings_after_their_time_was_released_are_set_aside(spark, tmp_path):
+    day = 86_400
+    _arriving_readings(spark, tmp_path, [[("a", 3 * day, 1)]])
+    jobs.over_rows_stream_job(spark, str(tmp_path), root=str(tmp_path / "run"))
+    _arriving_readings(spark, tmp_path, [[("a", 3 * day, 1)], [("a", day, 7), ("a", 3 * day + 1, 2)]])
+    result = jobs.over_rows_stream_job(spark, str(tmp_path), root=str(tmp_path / "run"))
+    assert sorted((r.seq, r.cnt) for r in result.collect()) == [(0, 1), (2, 2)]
+    assert [r.temperature for r in spark.read.parquet(str(tmp_path / "run" / "late")).collect()] == [7.0]
+
+
 def test_wall_clock_timer_keeps_its_deadline():
     from tidepool.streaming.stateful import next_timer
 

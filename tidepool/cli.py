@@ -12,19 +12,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, topic_jobs, word_count
+from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, shopping, topic_jobs, word_count
 from tidepool.streaming import jobs as stream_jobs
+from tidepool.streaming import window_jobs
 
 JOBS = {
     # Shop behaviour
     "hot_items_job": hot_items.hot_items_job,
-    "hot_items_streaming": stream_jobs.hot_items_streaming,
-    "hot_items_from_lines": stream_jobs.hot_items_from_lines_stream,
+    "hot_items_streaming": window_jobs.hot_items_streaming,
+    "hot_items_from_lines": window_jobs.hot_items_from_lines,
     "hot_items_per_category": hot_items.hot_items_per_category,
     "hot_items_on_time": hot_items.hot_items_on_time,
     "hot_items_late_views": hot_items.hot_items_late_views,
     "hot_items_approx": hot_items.hot_items_approx,
-    "hot_items_changelog": stream_jobs.hot_items_changelog,
+    "hot_items_changelog": window_jobs.hot_items_changelog,
     "sliding_item_counts": hot_items.sliding_item_counts,
     "parse_user_behavior": hot_items.parse_user_behavior,
     "watermark_ascending_audit": hot_items.watermark_ascending_audit,
@@ -47,8 +48,8 @@ JOBS = {
     "changelog_upsert": stream_jobs.changelog_upsert,
     # Sensor windows and lateness
     "sensor_window_stats": sensor_jobs.sensor_window_stats,
-    "window_min_job": stream_jobs.window_min_job,
-    "window_sql_job": stream_jobs.window_sql_job,
+    "window_min_job": window_jobs.window_min_job,
+    "window_sql_job": window_jobs.window_sql_job,
     "session_count": sensor_jobs.session_count,
     "session_count_stream": stream_jobs.session_count_stream_job,
     "over_rows_stream": stream_jobs.over_rows_stream_job,

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import materialize, ship_package
@@ -17,9 +17,17 @@ from tidepool.operators.scans import (
 # Decimal type for exact running sums of temperatures: order-independent, so chunking cannot
 # change the result.
 EXACT_SUM = "decimal(38,18)"
-# Width, in seconds of event time, of the chunks used for event-time ordered scans: a task
-# holds at most 10 seconds of one sensor, and a sensor has at most 8,640 chunks a day.
-DEFAULT_CHUNK_SECONDS = 10
+
+
+def time_chunk(readings: DataFrame, seconds: int | None, rows: int = DEFAULT_CHUNK_ROWS) -> Column:
+    """Ranges of event time for scans in its order: ``seconds`` long, or as long as ``rows`` readings of
+    all sensors together take on average, so that a task holds about that many even if one sensor sends
+    them all. Times far from the others, such as wrong dates, don't count for the average."""
+    if seconds is None:
+        count, spread = readings.agg(F.count("*"), F.percentile_approx("timestamp", [0.05, 0.95])).first()
+        spread = spread or [0, 0]
+        seconds = max(1, int(rows * (spread[1] - spread[0] + 1) / (0.9 * count or 1)))
+    return range_chunk("timestamp", seconds)
 
 
 def with_rolling_fold(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -56,14 +64,17 @@ def rolling_sum(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, zero_seed: bool = True,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, only: Column | None = None) -> DataFrame:
     """Alert when a reading differs from the sensor's previous one by more than ``threshold``.
 
     Readings are taken in arrival (``seq``) order. With ``zero_seed`` the first reading of a
-    sensor is compared with 0.0; otherwise it only sets the previous value.
+    sensor is compared with 0.0; otherwise it only sets the previous value. ``only`` limits which
+    readings can raise an alert.
     """
     scanned = previous_values(readings, ["id"], ["seq"], range_chunk("seq", chunk_rows),
                               "temperature", k=1, prefix="_prev")
+    if only is not None:
+        scanned = scanned.where(only)
     prev = F.col("_prev1")
     if zero_seed:
         prev = F.coalesce(prev, F.lit(0.0))
@@ -72,11 +83,11 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, zero_seed: bool =
 
 
 def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
-                        chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        chunk_seconds: int | None = None) -> DataFrame:
     """Count and mean temperature over each reading and its sensor's ``preceding`` previous
     readings in event-time order (ties by seq)."""
     scanned = previous_values(readings, ["id"], ["timestamp", "seq"],
-                              range_chunk("timestamp", chunk_seconds), "temperature",
+                              time_chunk(readings, chunk_seconds), "temperature",
                               k=preceding, prefix="_p")
     frame = [F.col(f"_p{j}") for j in range(preceding, 0, -1)] + [F.col("temperature")]
     cnt = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in frame), F.lit(0))
@@ -152,7 +163,7 @@ def rising_deadlines(ts: np.ndarray, direction: np.ndarray, horizon: int,
 
 
 def rising_alerts(readings: DataFrame, horizon: int = 1,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                  chunk_seconds: int | None = None,
                   message: str = RISING_MESSAGE) -> DataFrame:
     """Alert when a sensor's temperature keeps rising for ``horizon`` seconds without a fall.
 
@@ -160,20 +171,34 @@ def rising_alerts(readings: DataFrame, horizon: int = 1,
     before a reading's time fires; then a rise with nothing pending sets time + horizon, a fall
     clears the deadline and an equal value does nothing; the first reading only sets the previous
     value; at the end of input a pending deadline fires.
+    """
+    return (rising_deadlines_per_sensor(readings, horizon, chunk_seconds)
+            .select("id", "deadline", F.concat("id", F.lit(message)).alias("message")))
+
+
+def rising_deadlines_per_sensor(readings: DataFrame, horizon: int = 1,
+                                chunk_seconds: int | None = None) -> DataFrame:
+    """Deadlines of the rising alert: ``id``, ``deadline`` and ``pending``, true for one that no
+    later reading has made fire or cleared.
+
+    A column ``deadline`` of the readings, if there is one, holds what was pending after a sensor's
+    last reading before them, on a row that repeats this reading.
 
     Falls reset the state, so each sensor's readings are cut into runs that end at a fall. The
     runs are independent: they are hash-partitioned by (sensor, run), sorted within partitions
     and evaluated many runs per Arrow batch, so a busy sensor's runs spread over all tasks.
     """
+    if "deadline" not in readings.columns:
+        readings = readings.withColumn("deadline", F.lit(None).cast("bigint"))
     order = ["timestamp", "seq"]
-    chunk = range_chunk("timestamp", chunk_seconds)
+    chunk = time_chunk(readings, chunk_seconds)
     with_prev = previous_values(readings, ["id"], order, chunk, "temperature", k=1,
                                 prefix="_prev")
     direction = (F.when(F.col("_prev1").isNull(), F.lit(_FIRST))
                  .when(F.col("temperature") > F.col("_prev1"), F.lit(_RISE))
                  .when(F.col("temperature") < F.col("_prev1"), F.lit(_FALL))
                  .otherwise(F.lit(_EQUAL)))
-    coded = materialize(with_prev.select("id", "timestamp", "seq", direction.alias("direction")))
+    coded = materialize(with_prev.select("id", "timestamp", "seq", "deadline", direction.alias("direction")))
     falls = running_totals(coded, ["id"], order, chunk,
                            sums={"_falls": (F.col("direction") == _FALL).cast("bigint")})
     # A fall closes the run it ends; the next row opens a new one.
@@ -185,54 +210,49 @@ def rising_alerts(readings: DataFrame, horizon: int = 1,
         # so only its pending deadline is carried over, never its rows.
         carried_key, carried = None, None
         for pdf in batches:
-            out, carried_key, carried = _fire_runs(pdf, horizon, message, carried_key, carried)
+            out, carried_key, carried = _fire_runs(pdf, horizon, carried_key, carried)
             if len(out):
                 yield out
         if carried is not None:
-            yield _alerts([carried_key[0]], [carried], message)
+            yield _deadlines([(carried_key[0], carried, True)])
 
     ship_package(readings.sparkSession)
-    return (runs.select("id", "run", "timestamp", "seq", "direction")
+    return (runs.select("id", "run", "timestamp", "seq", "direction", "deadline")
             .repartition("id", "run")
             .sortWithinPartitions("id", "run", "timestamp", "seq")
-            .mapInPandas(fire, "id string, deadline bigint, message string"))
+            .mapInPandas(fire, "id string, deadline bigint, pending boolean"))
 
 
-def _alerts(ids: list, deadlines: list, message: str) -> pd.DataFrame:
+def _deadlines(rows: list[tuple[str, int, bool]]) -> pd.DataFrame:
+    ids, deadlines, pending = zip(*rows) if rows else ((), (), ())
     return pd.DataFrame({
-        "id": pd.Series(ids, dtype=object),
-        "deadline": pd.Series(deadlines, dtype="int64"),
-        "message": pd.Series([i + message for i in ids], dtype=object)})
+        "id": pd.Series(ids, dtype=object), "deadline": pd.Series(deadlines, dtype="int64"),
+        "pending": pd.Series(pending, dtype=bool)})
 
 
-def _fire_runs(pdf: pd.DataFrame, horizon: int, message: str, carried_key, carried):
+def _fire_runs(pdf: pd.DataFrame, horizon: int, carried_key, carried):
     """Deadlines of the runs in one batch (rows sorted by id, run, timestamp, seq), given the
     deadline pending at the end of the previous batch for run ``carried_key``. The batch's
     last run may continue in the next batch; its pending deadline is returned to carry."""
-    ids, deadlines = [], []
+    found = []
     if len(pdf) == 0:
-        return _alerts(ids, deadlines, message), carried_key, carried
+        return _deadlines(found), carried_key, carried
     ts = pdf["timestamp"].to_numpy()
     direction = pdf["direction"].to_numpy()
     sensor = pdf["id"].to_numpy()
     run = pdf["run"].to_numpy()
+    given = pdf["deadline"].to_numpy(dtype="float64", na_value=np.nan)
     starts = np.flatnonzero(np.r_[True, (sensor[1:] != sensor[:-1]) | (run[1:] != run[:-1])])
     ends = np.r_[starts[1:], len(pdf)]
     for a, b in zip(starts, ends):
         key = (sensor[a], run[a])
-        pending = None
+        pending = None if np.isnan(given[a]) else int(given[a])
         if carried_key is not None and key == carried_key:
             pending = carried
         elif carried is not None:
-            # The carried run ended with the previous batch: its deadline fires at end of input.
-            ids.append(carried_key[0])
-            deadlines.append(carried)
-        carried_key, carried = None, None
-        last = b == len(pdf)
-        fired, still = rising_deadlines(ts[a:b], direction[a:b], horizon, pending,
-                                        complete=not last)
-        ids.extend([sensor[a]] * len(fired))
-        deadlines.extend(fired)
-        if last:
-            carried_key, carried = key, still
-    return _alerts(ids, deadlines, message), carried_key, carried
+            # The carried run ended with the previous batch.
+            found.append((carried_key[0], carried, True))
+        fired, carried = rising_deadlines(ts[a:b], direction[a:b], horizon, pending, complete=False)
+        carried_key = key
+        found += [(sensor[a], d, False) for d in fired]
+    return _deadlines(found), carried_key, carried

@@ -77,31 +77,36 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                    count_out: str | None = None, sums: dict[str, Column] | None = None,
-                   firsts: dict[str, str] | None = None) -> DataFrame:
+                   firsts: dict[str, str] | None = None, maxes: dict[str, Column] | None = None) -> DataFrame:
     """Add inclusive running aggregates per key in ``order``.
 
     ``count_out``: 1-based position of the row within its key.
     ``sums``: output name -> Column to add up (use an exact type, integer or decimal, so the
     result does not depend on how rows were grouped into chunks).
     ``firsts``: output name -> column whose value on the key's first row is wanted.
+    ``maxes``: output name -> Column whose greatest value so far is wanted; nulls are ignored.
     """
     sums = sums or {}
     firsts = firsts or {}
+    maxes = maxes or {}
     part = [*keys, _CHUNK]
     d = df.withColumn(_CHUNK, chunk)
-    for name, expr in sums.items():
+    for name, expr in (sums | maxes).items():
         d = d.withColumn(f"_v_{name}", expr)
     asc = Window.partitionBy(*part).orderBy(*order)
     upto = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_rn", F.row_number().over(asc))
     for name in sums:
         local = local.withColumn(f"_ls_{name}", F.sum(f"_v_{name}").over(upto))
+    for name in maxes:
+        local = local.withColumn(f"_ls_{name}", F.max(f"_v_{name}").over(upto))
     # Chunk totals straight from the rows: mergeable aggregates that Spark partially
     # aggregates per task, so only one small row per (key, chunk) and task is shuffled.
     order_key = F.struct(*order)
     summary = d.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in sums],
+        *[F.max(f"_v_{name}").alias(f"_s_{name}") for name in maxes],
         *[F.min_by(col, order_key).alias(f"_f_{name}") for name, col in firsts.items()])
     by_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,6 +114,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
         *part,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         *[F.sum(f"_s_{name}").over(before).alias(f"_sb_{name}") for name in sums],
+        *[F.max(f"_s_{name}").over(before).alias(f"_sb_{name}") for name in maxes],
         *[F.first(f"_f_{name}").over(by_chunk).alias(f"_fb_{name}") for name in firsts])
     out = _join_carry(local, carry, part)
     drops = [_CHUNK, "_rn", "_n_before"]
@@ -118,6 +124,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
         out = out.withColumn(name, F.col(f"_ls_{name}") + F.coalesce(
             F.col(f"_sb_{name}"), F.lit(0).cast(d.schema[f"_v_{name}"].dataType)))
         drops += [f"_v_{name}", f"_ls_{name}", f"_sb_{name}"]
+    for name in maxes:
+        out = out.withColumn(name, F.greatest(f"_ls_{name}", f"_sb_{name}"))
+        drops += [f"_v_{name}", f"_ls_{name}", f"_sb_{name}"]
     for name in firsts:
         out = out.withColumnRenamed(f"_fb_{name}", name)
     return out.drop(*drops)

@@ -21,14 +21,17 @@ AUDIT_CHUNK_ROWS = 1 << 14
 
 def with_watermark_audit(df: DataFrame, delay_micros: int, seq_col: str = "seq",
                          epoch_col: str = "timestamp", advances: Column | None = None,
-                         chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = AUDIT_CHUNK_ROWS, seen: int | None = None) -> DataFrame:
     """Add ``event_time`` and ``watermark`` (both timestamps; watermark null for rows with
     nothing before them). ``advances`` limits which rows move the watermark (punctuated
-    watermarks); by default every row does."""
+    watermarks); by default every row does. ``seen`` is the greatest such time (in epoch seconds)
+    before the first row, for logs that continue an earlier one."""
     event_us = F.col(epoch_col) * F.lit(MICROS)
     mover = event_us if advances is None else F.when(advances, event_us)
     scanned = running_max_before(df, seq_col, range_chunk(seq_col, chunk_rows), mover,
                                  "_max_before_us")
+    if seen is not None:
+        scanned = scanned.withColumn("_max_before_us", F.greatest("_max_before_us", F.lit(seen * MICROS)))
     return (scanned
             .withColumn("event_time", F.timestamp_micros(event_us))
             .withColumn("watermark",

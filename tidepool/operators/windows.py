@@ -49,7 +49,7 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
 
 def gap_sessions(events: DataFrame, keys: Sequence[str], gap_seconds: int,
                  aggs: dict[str, Column], epoch_col: str = "timestamp",
-                 chunk_seconds: int = 60) -> DataFrame:
+                 chunk_seconds: int = 60, earlier: DataFrame | None = None) -> DataFrame:
     """Sessions per key: a new session starts where the next event is more than ``gap_seconds``
     after the previous one (events exactly a gap apart share a session).
 
@@ -58,7 +58,8 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], gap_seconds: int,
 
     Two levels keep a busy key from landing in one task: sessions are first built per
     (key, time chunk) with Spark's ``session_window``, then pieces that touch across chunk
-    boundaries are chained per key over the much smaller table of pieces.
+    boundaries are chained per key over the much smaller table of pieces. ``earlier`` holds sessions
+    (a result of this function) that the events may continue.
     """
     ts = F.timestamp_seconds(F.col(epoch_col))
     gap = f"{int(gap_seconds)} seconds"
@@ -68,6 +69,8 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], gap_seconds: int,
               .agg(*[expr.alias(name) for name, expr in aggs.items()])
               .select(*keys, F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"),
                       *aggs))
+    if earlier is not None:
+        pieces = pieces.unionByName(earlier.withColumnsRenamed({"session_start": "_start", "session_end": "_end"}))
     by_key = Window.partitionBy(*keys).orderBy("_start")
     opens = F.when(F.lag("_end").over(by_key) >= F.col("_start"), 0).otherwise(1)
     numbered = pieces.withColumn("_new", opens).withColumn(

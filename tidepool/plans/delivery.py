@@ -29,6 +29,17 @@ def db_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_upsert(prior, latest_temperatures(readings(spark, data_dir), "seq"), "sensor")
 
 
+def db_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperatures table checked against the reading log, sensor by sensor: 'current' where both
+    agree, 'outdated' where they don't, 'missing' without a row in the table, 'silent' without a reading."""
+    stored = read_table(spark, data_dir, "temperatures").select(
+        "sensor", F.col("temp").alias("stored_temp"), F.lit(True).alias("is_stored"))
+    latest = latest_temperatures(readings(spark, data_dir), "seq").withColumnRenamed("temp", "latest_temp")
+    status = (F.when(F.col("is_stored").isNull(), "missing").when(F.col("latest_temp").isNull(), "silent")
+              .when(F.col("stored_temp") == F.col("latest_temp"), "current").otherwise("outdated"))
+    return stored.join(latest, "sensor", "full").select("sensor", "stored_temp", "latest_temp", status.alias("status"))
+
+
 def kv_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields of the 'SensorReading' hash: each sensor's last temperature as text."""
     return hash_fields(readings(spark, data_dir), HASH_KEY, "id", "temperature", "seq")
@@ -73,3 +84,13 @@ SELECT id, timestamp, temperature FROM sensor_readings
 DB_QUERY_SQL = """
 SELECT sensor, temp FROM temperatures
 """
+
+DB_RECONCILE_SQL = """
+WITH latest AS (
+  SELECT id AS sensor, arg_max(temperature, seq) AS latest_temp
+  FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY id)
+SELECT coalesce(t.sensor, l.sensor) AS sensor, temp AS stored_temp, latest_temp,
+       CASE WHEN t.sensor IS NULL THEN 'missing' WHEN l.sensor IS NULL THEN 'silent'
+            WHEN temp = latest_temp THEN 'current' ELSE 'outdated' END AS status
+FROM temperatures t FULL JOIN latest l ON t.sensor = l.sensor
+"""

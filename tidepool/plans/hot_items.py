@@ -97,46 +97,50 @@ def watermark_ascending_audit(spark: SparkSession, data_dir: str,
                        F.floor(lag_us / 1_000_000).cast("bigint").alias("lag_seconds"))
 
 
-def _views_with_first_open_window(spark: SparkSession, data_dir: str,
-                                  chunk_rows: int) -> DataFrame:
-    """Page views with ``first_open``: the index (1..12, 13 when none) of the first of their
-    sliding windows still open at arrival. Window j of a view in slot s ends at (s + j) * 300;
-    it is closed when its last instant, end - 1 ms, is at or before the watermark."""
-    audited = _arrival_audit(spark, data_dir, chunk_rows).where(F.col("behavior") == "pv")
+def with_first_open_window(audited: DataFrame, lateness_seconds: int = 0) -> DataFrame:
+    """Page views with ``pane`` (the start of their slot) and ``first_open``: the index (1..12, 13
+    when none) of the first of their sliding windows still open at arrival. Window j of a view in
+    slot s ends at (s + j) * 300; it is closed when its last instant, end - 1 ms, is at least
+    ``lateness_seconds`` before the watermark."""
+    views = audited.where(F.col("behavior") == "pv")
     per_window = WINDOW_SECONDS // SLIDE_SECONDS
     slot = F.floor(F.col("timestamp") / SLIDE_SECONDS).cast("bigint")
-    wm_us = F.unix_micros("watermark")
+    wm_us = F.unix_micros("watermark") - lateness_seconds * 1_000_000
     # closed iff (s + j) * 300e6 - 1000 <= wm_us  iff  j <= floor((wm_us + 1000) / 300e6) - s
     last_closed = F.floor((wm_us + 1000) / F.lit(SLIDE_SECONDS * 1_000_000)).cast("bigint") - slot
     first_open = F.when(F.col("watermark").isNull(), F.lit(1)).otherwise(
         F.least(F.greatest(last_closed + 1, F.lit(1)), F.lit(per_window + 1)))
-    return audited.withColumn("_slot", slot).withColumn("first_open", first_open.cast("int"))
+    return views.withColumn("pane", slot * SLIDE_SECONDS).withColumn("first_open", first_open.cast("int"))
+
+
+def open_window_panes(views: DataFrame) -> DataFrame:
+    """Views per (item, pane, first open window), without views that come too late for all windows."""
+    return (views.where(F.col("first_open") <= WINDOW_SECONDS // SLIDE_SECONDS)
+            .groupBy("item_id", "pane", "first_open").agg(F.count(F.lit(1)).alias("n")))
+
+
+def open_window_counts(panes: DataFrame) -> DataFrame:
+    """Views per item and window from the result of ``open_window_panes``: each pane is fanned out
+    to the windows it still counts in."""
+    fanned = panes.select("item_id", "n", "pane", F.explode(F.sequence(
+        F.col("first_open"), F.lit(WINDOW_SECONDS // SLIDE_SECONDS))).alias("j"))
+    end = F.col("pane") + F.col("j") * SLIDE_SECONDS
+    return (fanned.groupBy("item_id", end.alias("end")).agg(F.sum("n").cast("bigint").alias("cnt"))
+            .select("item_id", "cnt", F.timestamp_seconds("end").alias("window_end")))
 
 
 def hot_items_on_time(spark: SparkSession, data_dir: str,
                       chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
-    """Hot items counting only the window memberships still open when each view arrived.
-
-    Views are pre-counted per (item, slot, first open window) before being fanned out to the
-    windows they still count in."""
-    views = _views_with_first_open_window(spark, data_dir, chunk_rows)
-    per_window = WINDOW_SECONDS // SLIDE_SECONDS
-    panes = (views.groupBy("item_id", "_slot", "first_open")
-             .agg(F.count(F.lit(1)).alias("_n")))
-    fanned = panes.where(F.col("first_open") <= per_window).select(
-        "item_id", "_n", "_slot",
-        F.explode(F.sequence(F.col("first_open"), F.lit(per_window))).alias("_j"))
-    counts = (fanned.groupBy("item_id",
-                             ((F.col("_slot") + F.col("_j")) * SLIDE_SECONDS).alias("_end"))
-              .agg(F.sum("_n").cast("bigint").alias("cnt"))
-              .select("item_id", "cnt", F.timestamp_seconds("_end").alias("window_end")))
+    """Hot items counting only the window memberships still open when each view arrived."""
+    views = with_first_open_window(_arrival_audit(spark, data_dir, chunk_rows))
+    counts = open_window_counts(open_window_panes(views))
     return ranking.rank_hot_items(counts, TOP_N).select("item_id", "cnt", "window_end", "row_num")
 
 
 def hot_items_late_views(spark: SparkSession, data_dir: str,
                          chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """Page views that miss at least one of their sliding windows, with how many they miss."""
-    views = _views_with_first_open_window(spark, data_dir, chunk_rows)
+    views = with_first_open_window(_arrival_audit(spark, data_dir, chunk_rows))
     return views.where(F.col("first_open") > 1).select(
         "seq", "item_id", "event_time", "watermark",
         (F.col("first_open") - 1).cast("int").alias("dropped_windows"))
@@ -284,6 +288,9 @@ SELECT item_id, cnt, make_timestamp(e * 1000000) AS window_end, row_num FROM (
 WHERE row_num <= 5
 """
 
+# Views count in windows that closed at most five minutes before they arrived.
+HOT_ITEMS_LATE_BOUND_SQL = HOT_ITEMS_ON_TIME_SQL.replace("* 300 * 1000 - 1 > m", "* 300 * 1000 - 1 + 300000 > m")
+
 HOT_ITEMS_LATE_VIEWS_SQL = """
 WITH a AS (
   SELECT seq, item_id, behavior, timestamp,

@@ -134,3 +134,9 @@ SELECT id, window_end - INTERVAL 10 SECONDS AS window_start, window_end, count(*
        avg(temperature) AS avg_temperature
 FROM b WHERE NOT coalesce(closed, false) GROUP BY id, window_end
 """
+
+PUNCTUATED_COUNT_SQL = _AUDIT_CTE.format(
+    mover="CASE WHEN id = 'sensor_1' THEN timestamp END", delay_us=60_000_000) + """
+SELECT id, window_end, count(*) AS cnt FROM b WHERE NOT coalesce(closed, false)
+GROUP BY id, window_end
+"""

@@ -293,3 +293,10 @@ UNION ALL
 SELECT w.id, w.deadline, w.id || '温度连续上升'
 FROM walk w JOIN last l ON w.id = l.id AND w.rn = l.rn WHERE w.deadline IS NOT NULL
 """
+
+SENSOR_DEDUP_SQL = """
+SELECT min(seq) AS seq, id, timestamp, arg_min(temperature, seq) AS temperature, count(*) AS deliveries
+FROM (SELECT seq, id, timestamp, CASE WHEN temperature = 0 THEN 0 ELSE temperature END AS t, temperature
+      FROM sensor_readings)
+GROUP BY id, timestamp, t
+"""

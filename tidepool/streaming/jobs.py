@@ -15,22 +15,19 @@ from pyspark.sql import functions as F
 from tidepool.functions.numbers import java_double_text
 from tidepool.operators import keyed, ranking, windows
 from tidepool.operators.keyed import RISING_MESSAGE
-from tidepool.operators.changelog import retract_changes
 from tidepool.operators.scans import DEFAULT_CHUNK_ROWS, range_chunk, running_totals
-from tidepool.operators.parsing import (
-    accepted_rows, rejected_rows, tag_behavior_lines, tag_sensor_messages)
+from tidepool.operators.parsing import accepted_rows, rejected_rows, tag_sensor_messages
 from tidepool.operators.wordcount import words
-from tidepool.session import new_work_dir
+from tidepool.session import materialize, new_work_dir
 from tidepool.sinks.database import latest_per_key, merge_upsert
 from tidepool.sinks.search import reading_documents
 from tidepool.sources.files import stream_text_lines
 from tidepool.sources.tables import read_table
 from tidepool.streaming import stateful
+from tidepool.streaming.ordered import READING_SCHEMA, scan_in_order
 from tidepool.streaming.runner import (
     read_batches, run_until_done, stream_table, write_batch)
 
-HOT_N = 5
-
 
 def _work(spark: SparkSession, purpose: str, root: str | None = None) -> tuple[str, str]:
     """Checkpoint and output folder of a run; passing the ``root`` of an earlier run resumes it."""
@@ -38,7 +35,7 @@ def _work(spark: SparkSession, purpose: str, root: str | None = None) -> tuple[s
     return f"{root}/checkpoint", f"{root}/out"
 
 
-# --- Event-time jobs: merge what every micro-batch contributes --------------------------------
+# --- Merging what every micro-batch contributes -----------------------------------------------
 
 def merged_log(spark: SparkSession, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame],
                schema: str, purpose: str, root: str | None = None) -> DataFrame:
@@ -54,100 +51,21 @@ def merged_log(spark: SparkSession, stream: DataFrame, reduce: Callable[[DataFra
     return read_batches(spark, out, schema).drop("batch")
 
 
-def _rank_windows(counts: DataFrame) -> DataFrame:
-    return ranking.rank_hot_items(counts, HOT_N).select("item_id", "cnt", "window_end", "row_num")
-
-
-PANE_SECONDS = 300
-PANE_SCHEMA = "item_id BIGINT, timestamp BIGINT, n BIGINT"
-
-
-def _pane_views(behavior: DataFrame) -> DataFrame:
-    """Page views per item and five-minute pane."""
-    pane = F.floor(F.col("timestamp") / PANE_SECONDS).cast("bigint") * PANE_SECONDS
-    return (behavior.where(F.col("behavior") == "pv").groupBy("item_id", pane.alias("timestamp"))
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def hot_items_stream(spark: SparkSession, views_source: DataFrame,
-                     purpose: str = "hot_items_stream", root: str | None = None) -> DataFrame:
-    """Top five items per sliding hour on a behaviour stream (rows with behavior, item_id,
-    timestamp), over everything that has arrived.
-
-    Each micro-batch is reduced to page views per item and five-minute pane. Their sums fill the
-    12 windows of each pane, so late views count in all windows they belong to.
-    """
-    panes = merged_log(spark, views_source, _pane_views, PANE_SCHEMA, purpose, root)
-    return _rank_windows(windows.sliding_counts(panes, ["item_id"], weight=F.col("n")))
-
-
-def hot_items_streaming(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Hot items as a continuous job over the behaviour log's files."""
-    return hot_items_stream(spark, stream_table(spark, data_dir, "user_behavior"), root=root)
-
-
-def hot_items_from_lines_stream(spark: SparkSession, data_dir: str,
-                                root: str | None = None) -> DataFrame:
-    """Raw behaviour lines as they arrive: parse them, quarantine rejected lines (a second query
-    on the same source, writing to its own file sink), and rank hot items."""
-    root = root or new_work_dir(spark, "hot_items_from_lines")
-    lines = stream_table(spark, data_dir, "behavior_lines")
-    checkpoint, quarantine = _work(spark, "quarantine", f"{root}/quarantine")
-    tagged = tag_behavior_lines(lines)
-    run_until_done(rejected_rows(tagged, "line_no").writeStream.format("parquet")
-                   .option("path", quarantine), checkpoint)
-    return hot_items_stream(spark, accepted_rows(tag_behavior_lines(lines)), root=f"{root}/ranking")
-
-
-def window_min_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Minimum temperature per sensor and 10 s window on the reading stream."""
-    def least(readings: DataFrame) -> DataFrame:
-        timed = readings.where(F.col("temperature").isNotNull()).withColumn(
-            "ts", F.timestamp_seconds("timestamp"))
-        return windows.tumbling(timed, "10 seconds", [F.min("temperature").alias("min_temperature")])
-
-    parts = merged_log(spark, stream_table(spark, data_dir, "sensor_readings"), least,
-                       "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
-                       "min_temperature DOUBLE", "window_min", root)
-    return (parts.groupBy("id", "window_start", "window_end")
-            .agg(F.min("min_temperature").alias("min_temperature")))
-
-
-def window_sql_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Reading count per sensor and 10 s window: the first output of ``window_sql_outputs``."""
-    return window_sql_outputs(spark, data_dir, root)[0]
-
-
-def window_sql_outputs(spark: SparkSession, data_dir: str,
-                       root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of the windowed SQL job on the reading stream: the count per sensor and 10 s
-    window, by SQL over each micro-batch as a view, and the three-row count and average."""
-    root = root or new_work_dir(spark, "window_sql")
-
-    def count(batch: DataFrame) -> DataFrame:
-        return batch.sparkSession.sql("""
-            SELECT id, count(id) AS cnt, w.end AS window_end FROM (
-                SELECT id, window(timestamp_seconds(timestamp), '10 seconds') AS w
-                FROM {readings} WHERE temperature IS NOT NULL)
-            GROUP BY id, w.end""", readings=batch)
+def sensor_dedup_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every measurement once, as first delivered, with its number of deliveries.
 
-    parts = merged_log(spark, stream_table(spark, data_dir, "sensor_readings"), count,
-                       "id STRING, cnt BIGINT, window_end TIMESTAMP", "window_sql", f"{root}/counts")
-    counts = parts.groupBy("id", "window_end").agg(F.sum("cnt").alias("cnt"))
-    return (counts.select("id", "cnt", "window_end"),
-            over_rows_stream_job(spark, data_dir, f"{root}/over_rows"))
-
-
-READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
-
-
-def _landed_readings(spark: SparkSession, data_dir: str, purpose: str,
-                     root: str | None = None) -> DataFrame:
-    """All readings with a temperature that the stream has delivered, for results that depend on
-    the order of event times and so on rows that may still arrive."""
-    return merged_log(spark, stream_table(spark, data_dir, "sensor_readings"),
-                      lambda batch: batch.select("seq", "id", "timestamp", "temperature")
-                      .where(F.col("temperature").isNotNull()), READING_SCHEMA, purpose, root)
+    Readings are deliveries of one measurement when sensor, time and temperature are equal. Spark groups
+    0.0 with -0.0, NaN with NaN and null with null. Each micro-batch adds one row per measurement in it, so
+    deliveries that arrive later only raise the count."""
+    keys = ["id", "timestamp", "temperature"]
+    first = F.struct("seq", F.col("temperature").alias("as_delivered"))
+    parts = merged_log(
+        spark, stream_table(spark, data_dir, "sensor_readings"),
+        lambda batch: batch.groupBy(*keys).agg(F.min(first).alias("first"), F.count("*").alias("n")),
+        "id STRING, timestamp BIGINT, temperature DOUBLE, first STRUCT<seq: BIGINT, as_delivered: DOUBLE>, n BIGINT",
+        "sensor_dedup", root)
+    return (parts.groupBy(*keys).agg(F.min("first").alias("first"), F.sum("n").alias("deliveries"))
+            .select("first.seq", "id", "timestamp", F.col("first.as_delivered").alias("temperature"), "deliveries"))
 
 
 # --- Running aggregates delivered as upsert changelogs ----------------------------------------
@@ -310,71 +228,6 @@ def rolling_reduce_job(spark: SparkSession, data_dir: str, root: str | None = No
     return rolling_fold_carry_stream(spark, stream_table(spark, data_dir, "sensor_readings"), root=root)
 
 
-# --- Retract stream of the hot-items ranking ----------------------------------------------------
-
-TOP_SCHEMA = "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP, row_num BIGINT"
-
-
-def hot_items_changelog(spark: SparkSession, data_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hot items over the behaviour log's files as a retract stream; see
-    ``hot_items_changelog_stream``."""
-    return hot_items_changelog_stream(
-        spark, stream_table(spark, data_dir, "user_behavior", max_files_per_trigger))
-
-
-def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame) -> DataFrame:
-    """Hot items as a retract stream: per micro-batch, each change of a window's top five as a
-    withdrawal of the old row and an addition of the new one.
-
-    Each micro-batch adds its page views per item and five-minute pane to a log. The log gives the
-    new totals of the (window, item) pairs that the batch changed, so late views count in all
-    windows they belong to. Counts only grow, so an item that neither changed nor was in a window's
-    previous top five cannot enter it: the new top five is ranked from the previous top five
-    (with updated counts) and the changed items alone. The current top five per window is kept
-    as a versioned folder, one version per batch, so a replayed batch recomputes the same
-    changes. Returns every change row with its batch id; applying them in batch order rebuilds
-    the current top five.
-    """
-    root = new_work_dir(spark, "hot_items_changelog")
-    checkpoint, changes_dir, tops_dir = f"{root}/checkpoint", f"{root}/changes", f"{root}/top"
-    panes_dir = f"{root}/panes"
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_pane_views(batch), panes_dir, batch_id)
-        # A replayed batch does not see what later ones have logged.
-        log = read_batches(spark, panes_dir, PANE_SCHEMA).where(F.col("batch").cast("bigint") <= batch_id)
-        new = log.where(F.col("batch").cast("bigint") == batch_id)
-        keys = windows.sliding_counts(new, ["item_id"], weight=F.col("n")).select("item_id", "window_end")
-        totals = windows.sliding_counts(log.join(new.select("item_id").distinct(), "item_id", "left_semi"),
-                                        ["item_id"], weight=F.col("n"))
-        # The totals feed several writes.
-        changed = (totals.join(keys, ["item_id", "window_end"], "left_semi")
-                   .select("item_id", "cnt", "window_end").persist())
-        if batch_id == 0:
-            old = spark.createDataFrame([], TOP_SCHEMA)
-        else:
-            old = spark.read.schema(TOP_SCHEMA).parquet(f"{tops_dir}/v={batch_id - 1}")
-        touched = changed.select("window_end").distinct()
-        old_touched = old.join(touched, "window_end", "left_semi").select(*old.columns)
-        pool = (old_touched.select("item_id", "cnt", "window_end")
-                .join(changed.select("item_id", "window_end"), ["item_id", "window_end"],
-                      "left_anti")
-                .unionByName(changed))
-        new_touched = _rank_windows(pool).persist()
-        new_top = (old.join(touched, "window_end", "left_anti").select(*old.columns)
-                   .unionByName(new_touched))
-        new_top.write.mode("overwrite").parquet(f"{tops_dir}/v={batch_id}")
-        write_batch(retract_changes(old_touched, new_touched), changes_dir, batch_id)
-        new_touched.unpersist()
-        changed.unpersist()
-
-    run_until_done(behavior.writeStream.foreachBatch(deliver), checkpoint)
-    return (read_batches(spark, changes_dir, TOP_SCHEMA + ", is_add BOOLEAN")
-            .withColumn("batch", F.col("batch").cast("bigint"))
-            .select("batch", "is_add", "item_id", "cnt", "window_end", "row_num"))
-
-
 # --- Rising alert with processing-time timers ---------------------------------------------------
 
 def rising_alert_processing_time(spark: SparkSession, data_dir: str, timer_ms: int = 1000,
@@ -409,26 +262,59 @@ def rising_alert_processing_time(spark: SparkSession, data_dir: str, timer_ms: i
     return spark.read.schema(stateful.WALL_CLOCK_ALERT_SCHEMA).parquet(out)
 
 
+# --- Scans in order of event time ----------------------------------------------------------------
+
 def rising_alert_stream_job(spark: SparkSession, data_dir: str, horizon: int = 1,
                             root: str | None = None) -> DataFrame:
-    """Rising alerts in event time over all readings that the stream has delivered."""
-    landed = _landed_readings(spark, data_dir, "rising_alert_stream", root)
-    return keyed.rising_alerts(landed, horizon=horizon)
+    """Rising alerts in event time on the reading stream.
 
+    Each sensor's last reading and pending deadline are kept between micro-batches. A deadline fires
+    as soon as no earlier reading can come any more.
+    """
+    def step(readings: DataFrame, memory: DataFrame, _: int | None,
+             upto: int | None) -> tuple[DataFrame, DataFrame]:
+        rows = readings.withColumn("deadline", F.lit(None).cast("bigint")).unionByName(memory)
+        deadlines = materialize(keyed.rising_deadlines_per_sensor(rows, horizon))
+        waits = F.col("pending") & (F.lit(False) if upto is None else F.col("deadline") > upto)
+        alerts = deadlines.where(~waits).select("id", "deadline", F.concat("id", F.lit(RISING_MESSAGE)).alias("message"))
+        last = latest_per_key(rows, "id", ["seq", "timestamp", "temperature"], F.struct("timestamp", "seq"))
+        return alerts, last.join(deadlines.where(waits).select("id", "deadline"), "id", "left")
 
-def over_rows_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The three-row count and average over all readings that the stream has delivered."""
-    return keyed.over_rows_count_avg(_landed_readings(spark, data_dir, "over_rows_stream", root))
+    return scan_in_order(spark, stream_table(spark, data_dir, "sensor_readings"), step,
+                         READING_SCHEMA + ", deadline BIGINT", "id STRING, deadline BIGINT, message STRING",
+                         root or new_work_dir(spark, "rising-alerts"))
 
 
-# --- Gap sessions ------------------------------------------------------------------------------
+def over_rows_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The three-row count and average on the reading stream, with each sensor's last two readings
+    kept between micro-batches."""
+    def step(readings: DataFrame, memory: DataFrame, after: int | None,
+             _: int | None) -> tuple[DataFrame, DataFrame]:
+        rows = readings.unionByName(memory)
+        frames = keyed.over_rows_count_avg(rows)
+        if after is not None:
+            frames = frames.where(F.unix_seconds("ts") > after)
+        last = ranking.top_n_per_group(rows, ["id"], [F.desc("timestamp"), F.desc("seq")], 2).drop("row_num")
+        return frames, last
+
+    return scan_in_order(spark, stream_table(spark, data_dir, "sensor_readings"), step, READING_SCHEMA,
+                         "seq BIGINT, id STRING, ts TIMESTAMP, cnt BIGINT, avg_temperature DOUBLE",
+                         root or new_work_dir(spark, "over-rows"))
+
 
 def session_count_stream_job(spark: SparkSession, data_dir: str, gap_seconds: int = 10,
                              root: str | None = None) -> DataFrame:
-    """Readings per gap session of each sensor, over all readings that the stream has delivered."""
-    landed = _landed_readings(spark, data_dir, "session_count_stream", root)
-    sessions = windows.gap_sessions(landed, ["id"], gap_seconds, {"cnt": F.count(F.lit(1))})
-    return sessions.select("id", "session_start", "session_end", "cnt")
+    """Readings per gap session of each sensor on the reading stream. Sessions that later readings may
+    continue are kept between micro-batches."""
+    def step(readings: DataFrame, memory: DataFrame, _: int | None,
+             upto: int | None) -> tuple[DataFrame, DataFrame]:
+        sessions = windows.gap_sessions(readings, ["id"], gap_seconds, {"cnt": F.count(F.lit(1))}, earlier=memory)
+        is_open = F.lit(False) if upto is None else F.unix_seconds("session_end") > upto
+        return sessions.where(~is_open), sessions.where(is_open)
+
+    schema = "id STRING, session_start TIMESTAMP, session_end TIMESTAMP, cnt BIGINT"
+    return scan_in_order(spark, stream_table(spark, data_dir, "sensor_readings"), step, schema, schema,
+                         root or new_work_dir(spark, "sessions"))
 
 
 def rolling_sum_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -517,8 +403,7 @@ def jump_alerts_with_carry(batch: DataFrame, last: DataFrame, threshold: float =
     rows = batch.select("seq", "id", "temperature", F.lit(False).alias("_carried"))
     carried = last.select("seq", "id", "temperature", F.lit(True).alias("_carried"))
     combined = rows.unionByName(carried)
-    alerts = keyed.jump_alerts(combined, threshold=threshold, zero_seed=zero_seed)
-    fresh = alerts.join(rows.select("seq"), "seq", "left_semi")
+    fresh = keyed.jump_alerts(combined, threshold=threshold, zero_seed=zero_seed, only=~F.col("_carried"))
     newest = latest_per_key(combined, "id", ["seq", "temperature"], "seq")
     return fresh, newest.select("id", "seq", "temperature")
 
