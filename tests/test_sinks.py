@@ -30,6 +30,8 @@ def test_java_double_text(spark):
     rng = random.Random(11)
     values = [2e23, 1e7, 1e-4, 0.001, 9999999.999, 123.456, -35.80018327300259, 0.1 + 0.2,
               1 / 3, 1e300, -1.5e-7, 42.0, 1.79944725875147872e17]
+    # Doubles that some JVMs write with a digit too many.
+    values += [9.892985009487028e17, 8.32498966371959e-258, 2.4996964836998023e25]
     values += [rng.uniform(-150, 150) for _ in range(300)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 15) for _ in range(300)]
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
@@ -39,6 +41,13 @@ def test_java_double_text(spark):
         assert t == _java_text(v), (v, t)
 
 
+def test_text_of_special_doubles(spark):
+    df = spark.createDataFrame([(-0.0,), (0.0,), (float("nan"),), (float("-inf"),), (None,)], "x DOUBLE")
+    plain, signed = zip(*df.select(java_double_text(F.col("x")), java_double_text(F.col("x"), True)).collect())
+    assert plain == ("0.0", "0.0", "NaN", "-Infinity", None)
+    assert signed == ("-0.0", *plain[1:])
+
+
 class FakeCursor:
     def __init__(self, log):
         self.log = log

@@ -17,7 +17,7 @@ def hash_fields(df: DataFrame, hash_key: str, field_col: str, value_col: str,
     latest = latest_per_key(df.where(F.col(value_col).isNotNull()), field_col, [value_col],
                             arrival)
     return latest.select(F.lit(hash_key).alias("hash_key"), F.col(field_col).alias("field"),
-                         java_double_text(F.col(value_col)).alias("value"))
+                         java_double_text(F.col(value_col), signed_zero=True).alias("value"))
 
 
 def set_partition(rows: Iterable, connect: Callable, pipeline_size: int = 1000) -> None:

@@ -366,7 +366,7 @@ def kv_hash_stream_job(spark: SparkSession, data_dir: str,
         latest = latest_per_key(batch.where(F.col("temperature").isNotNull()), "id",
                                 ["temperature", "seq"], "seq")
         write_batch(latest.select(F.col("id").alias("field"),
-                                  java_double_text(F.col("temperature")).alias("value"),
+                                  java_double_text(F.col("temperature"), signed_zero=True).alias("value"),
                                   F.col("seq").alias("arrival")), out, batch_id)
 
     run_until_done(stream_table(spark, data_dir, "sensor_readings").writeStream
