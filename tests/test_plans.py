@@ -69,3 +69,9 @@ def test_page_view_filter_reaches_the_scan(spark, data_root):
 def test_top_words_rank_only_the_top_rows(spark, data_root):
     plan = _plan(word_count.word_count_top_n(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_routes_and_fold_come_from_one_read(spark, data_root):
+    plan = _plan(sensor_jobs.sensor_transform_job(spark, f"{data_root}/sf0.01"))
+    # The second branch reuses the shuffled rows of the first one.
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan

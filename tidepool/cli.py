@@ -10,77 +10,29 @@ are printed. ``--checkpoint-dir`` names the shared folder for checkpoints and st
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, shopping, topic_jobs, word_count
 from tidepool.streaming import jobs as stream_jobs
 from tidepool.streaming import window_jobs
 
-JOBS = {
-    # Shop behaviour
-    "hot_items_job": hot_items.hot_items_job,
-    "hot_items_streaming": window_jobs.hot_items_streaming,
-    "hot_items_from_lines": window_jobs.hot_items_from_lines,
-    "hot_items_per_category": hot_items.hot_items_per_category,
-    "hot_items_on_time": hot_items.hot_items_on_time,
-    "hot_items_late_views": hot_items.hot_items_late_views,
-    "hot_items_approx": hot_items.hot_items_approx,
-    "hot_items_changelog": window_jobs.hot_items_changelog,
-    "sliding_item_counts": hot_items.sliding_item_counts,
-    "parse_user_behavior": hot_items.parse_user_behavior,
-    "watermark_ascending_audit": hot_items.watermark_ascending_audit,
-    "user_session_count": hot_items.user_session_count,
-    # Sensor tables, routes and folds
-    "event_time_table_job": stream_jobs.event_time_table_job,
-    "proc_time_table_job": stream_jobs.proc_time_table_job,
-    "csv_table_job": sensor_jobs.csv_table_job,
-    "csv_table_sink_job": sensor_jobs.csv_table_sink_job,
-    "sensor_transform_job": sensor_jobs.sensor_transform_job,
-    "sensor_connect_job": sensor_jobs.sensor_connect_job,
-    "freezing_alert_job": sensor_jobs.freezing_alert_job,
-    "jump_alert_job": stream_jobs.jump_alert_job,
-    "jump_alert": sensor_jobs.jump_alert,
-    "rolling_reduce": stream_jobs.rolling_reduce_job,
-    "rolling_sum": sensor_jobs.rolling_sum,
-    "over_rows_count_avg": sensor_jobs.over_rows_count_avg,
-    "rising_alert_job": stream_jobs.rising_alert_stream_job,
-    "rising_alert_processing_time": stream_jobs.rising_alert_processing_time,
-    "changelog_upsert": stream_jobs.changelog_upsert,
-    # Sensor windows and lateness
-    "sensor_window_stats": sensor_jobs.sensor_window_stats,
-    "window_min_job": window_jobs.window_min_job,
-    "window_sql_job": window_jobs.window_sql_job,
-    "session_count": sensor_jobs.session_count,
-    "session_count_stream": stream_jobs.session_count_stream_job,
-    "over_rows_stream": stream_jobs.over_rows_stream_job,
-    "rolling_sum_stream": stream_jobs.rolling_sum_stream_job,
-    "watermark_assign_job": lateness.watermark_assign_job,
-    "watermark_periodic_audit": lateness.watermark_periodic_audit,
-    "watermark_punctuated_audit": lateness.watermark_punctuated_audit,
-    "late_data_drop": lateness.late_data_drop,
-    "tumbling_count_on_time": lateness.tumbling_count_on_time,
-    "window_min_on_time": lateness.window_min_on_time,
-    # Word counts
-    "word_count_batch_job": word_count.word_count_batch_job,
-    "word_count_stream_job": stream_jobs.word_count_stream_job,
-    "tokenize": word_count.tokenize,
-    "word_count_running": word_count.word_count_running,
-    "word_count_top_n": word_count.word_count_top_n,
-    "word_count_per_file": word_count.word_count_per_file,
-    "word_count_approx": word_count.word_count_approx,
-    # Delivery and topic
-    "db_upsert_job": stream_jobs.db_upsert_job,
-    "db_bulk_append": delivery.db_bulk_append,
-    "db_query_job": delivery.db_query_job,
-    "kv_hash_job": stream_jobs.kv_hash_stream_job,
-    "search_index_job": stream_jobs.search_index_stream_job,
-    "parse_sensor_readings": topic_jobs.parse_sensor_readings,
-    "parse_sensor_csv_strict": topic_jobs.parse_sensor_csv_strict,
-    "topic_source_job": stream_jobs.topic_source_job,
-    "topic_table_job": stream_jobs.topic_table_job,
-    "topic_to_index_job": stream_jobs.topic_to_index_job,
-    "topic_to_db_upsert_job": stream_jobs.topic_to_db_upsert_job,
-}
+# Stream forms come last and replace batch forms of the same name.
+MODULES = (hot_items, shopping, sensor_jobs, lateness, word_count, topic_jobs, delivery, stream_jobs, window_jobs)
+
+
+def jobs() -> dict[str, Callable]:
+    """Every public function of ``MODULES`` that turns the tables of a folder into one result."""
+    found = {}
+    for module in MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            takes = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and not name.startswith("_") and takes[:2] == ["spark", "data_dir"]
+                    and fn.__annotations__["return"] == "DataFrame"
+                    and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])):
+                found[name] = fn
+    return found
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -96,19 +48,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
+    known = jobs()
     if args.list or not args.job:
-        for name, fn in JOBS.items():
+        for name, fn in sorted(known.items()):
             summary = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"{name:30s} {summary}")
         return 0
-    if args.job not in JOBS or not args.data:
+    if args.job not in known or not args.data:
         parser.error("give a known job name and --data")
+    if args.run_dir and "root" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} is not a stream job, so it has no --run-dir")
     from tidepool.session import build_session
     spark = build_session(args.master, app_name=f"tidepool {args.job}")
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     options = {"root": args.run_dir} if args.run_dir else {}
-    result = JOBS[args.job](spark, args.data, **options)
+    result = known[args.job](spark, args.data, **options)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -31,7 +31,7 @@ def time_chunk(readings: DataFrame, seconds: int | None, rows: int = DEFAULT_CHU
 
 
 def with_rolling_fold(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      bump: float = 10.0) -> DataFrame:
+                      bump: float = 10.0, one_read: bool = False) -> DataFrame:
     """Add ``rolled_timestamp`` and ``rolled_temperature``: each sensor folded in arrival order
     with ``(acc.id, acc.timestamp + 1, new.temperature + bump)``.
 
@@ -39,7 +39,7 @@ def with_rolling_fold(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     the first, which passes unchanged.
     """
     scanned = running_totals(readings, ["id"], ["seq"], range_chunk("seq", chunk_rows),
-                             count_out="_n", firsts={"_first_ts": "timestamp"})
+                             count_out="_n", firsts={"_first_ts": "timestamp"}, one_read=one_read)
     return (scanned
             .withColumn("rolled_timestamp", F.col("_first_ts") + F.col("_n") - 1)
             .withColumn("rolled_temperature",

@@ -77,13 +77,15 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                    count_out: str | None = None, sums: dict[str, Column] | None = None,
-                   firsts: dict[str, str] | None = None, maxes: dict[str, Column] | None = None) -> DataFrame:
+                   firsts: dict[str, str] | None = None, maxes: dict[str, Column] | None = None,
+                   one_read: bool = False) -> DataFrame:
     """Add inclusive running aggregates per key in ``order``.
 
     ``count_out``: 1-based position of the row within its key.
     ``sums``: output name -> Column to add up (use an exact type, integer or decimal, so the
     result does not depend on how rows were grouped into chunks).
     ``firsts``: output name -> column whose value on the key's first row is wanted.
+    ``one_read``: take the chunk totals from the shuffled rows instead of reading the input twice.
     ``maxes``: output name -> Column whose greatest value so far is wanted; nulls are ignored.
     """
     sums = sums or {}
@@ -103,11 +105,15 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     # Chunk totals straight from the rows: mergeable aggregates that Spark partially
     # aggregates per task, so only one small row per (key, chunk) and task is shuffled.
     order_key = F.struct(*order)
-    summary = d.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
+    # Whole rows in the order of the window need what the scan needs, so that both share its shuffle.
+    whole = [F.min_by(F.struct(*d.columns), "_rn").alias("_row")] if one_read else []
+    summary = (local if one_read else d).groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"), *whole,
         *[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in sums],
         *[F.max(f"_v_{name}").alias(f"_s_{name}") for name in maxes],
         *[F.min_by(col, order_key).alias(f"_f_{name}") for name, col in firsts.items()])
+    if one_read:
+        summary = summary.where(F.col("_row").isNotNull())
     by_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

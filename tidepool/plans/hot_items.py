@@ -65,7 +65,7 @@ def behavior_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tag_behavior_lines(read_table(spark, data_dir, "behavior_lines"))
     path = new_work_dir(spark, "behavior_lines") + "/parsed"
     write_by_outcome(tagged, path)
-    return read_outcome(spark, path, True).select(
+    return read_outcome(tagged, path, True).select(
         "line_no", "user_id", "item_id", "category_id", "behavior", "timestamp")
 
 

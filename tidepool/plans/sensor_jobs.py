@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import keyed, routing, windows
 from tidepool.plans.common import readings
+from tidepool.sinks.console import print_table
 from tidepool.sinks.files import read_csv_table, write_csv_table
 from tidepool.session import new_work_dir
 
@@ -30,8 +31,9 @@ def proc_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_table_job(spark: SparkSession, data_dir: str, sensor: str = "sensor_1") -> DataFrame:
-    """Register readings as a named table and select one sensor's readings in SQL."""
+    """Register readings as a named table, print it and select one sensor's readings in SQL."""
     readings(spark, data_dir, with_nulls=True).createOrReplaceTempView("sensor_table")
+    print_table(spark.table("sensor_table").select("id", "timestamp", "temperature"))
     return spark.sql("SELECT seq, id, temperature FROM sensor_table WHERE id = :sensor",
                      args={"sensor": sensor})
 
@@ -51,7 +53,7 @@ def sensor_transform_job(spark: SparkSession, data_dir: str, threshold: float =
     """The high, low, all and rolling outputs of one read of the readings, told apart by
     ``output``. The route tag and the fold are computed on the same scan, then every reading
     is fanned out to its three labelled copies."""
-    folded = keyed.with_rolling_fold(readings(spark, data_dir), chunk_rows=chunk_rows)
+    folded = keyed.with_rolling_fold(readings(spark, data_dir), chunk_rows=chunk_rows, one_read=True)
     route = F.when(F.col("temperature") > threshold, F.lit("high")).otherwise(F.lit("low"))
     own = F.struct("seq", "id", "timestamp", "temperature")
     rolled = F.struct("seq", "id", F.col("rolled_timestamp").alias("timestamp"),

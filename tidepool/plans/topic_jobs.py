@@ -16,31 +16,29 @@ from tidepool.sources.tables import read_table
 READING_COLUMNS = ["msg_offset", "id", "timestamp", "temperature"]
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 
 
-def _parse_and_quarantine(spark: SparkSession, tagged: DataFrame, purpose: str) -> DataFrame:
-    path = new_work_dir(spark, purpose) + "/parsed"
+def _parse_and_quarantine(tagged: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(tagged.sparkSession, purpose) + "/parsed"
     write_by_outcome(tagged, path)
-    return read_outcome(spark, path, True).select(*READING_COLUMNS)
+    return read_outcome(tagged, path, True).select(*READING_COLUMNS)
 
 
 def parse_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from topic messages (lenient trimming); rejected messages quarantined."""
-    return _parse_and_quarantine(spark, tag_sensor_messages(messages(spark, data_dir)),
-                                 "sensor_messages")
+    return _parse_and_quarantine(tag_sensor_messages(_messages(spark, data_dir)), "sensor_messages")
 
 
 def parse_sensor_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from message lines read as strict CSV; rejected lines quarantined."""
-    return _parse_and_quarantine(spark, tag_sensor_csv_strict(messages(spark, data_dir)),
-                                 "sensor_csv_strict")
+    return _parse_and_quarantine(tag_sensor_csv_strict(_messages(spark, data_dir)), "sensor_csv_strict")
 
 
 def topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's offset and value text exactly as sent."""
-    return messages(spark, data_dir).select("msg_offset", "value")
+    return _messages(spark, data_dir).select("msg_offset", "value")
 
 
 def topic_documents(parsed: DataFrame) -> DataFrame:

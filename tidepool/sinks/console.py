@@ -1,7 +1,9 @@
-"""Console output with an optional label, for batch results and streams."""
+"""Console output with an optional label."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,13 @@ def labelled(df: DataFrame, label: str | None) -> DataFrame:
     return df if label is None else df.select(F.lit(label).alias("label"), "*")
 
 
-def preview(df: DataFrame, label: str | None = None, n: int = 20) -> None:
-    """Print the first n rows of a batch result."""
-    labelled(df, label).show(n, truncate=False)
-
-
-def write_lines(df: DataFrame, path: str, label: str | None = None) -> None:
-    """Write a whole labelled result as lines of JSON, for results too long to print."""
-    labelled(df, label).write.json(path)
+def print_table(df: DataFrame, label: str | None = None) -> None:
+    """Print every row, as a line of JSON, where it is computed.
 
+    Each executor prints its own rows to its log, so a table of any size passes through no single machine."""
+    def show(rows: Iterable) -> None:
+        for row in rows:
+            print(row[0])
 
-def console_stream(df: DataFrame, label: str | None = None, mode: str = "append"):
-    """A console sink writer for a stream; start it with a checkpoint."""
-    return labelled(df, label).writeStream.format("console").outputMode(mode) \
-        .option("truncate", "false")
+    every = labelled(df, label)
+    every.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreachPartition(show)

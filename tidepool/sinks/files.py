@@ -42,8 +42,7 @@ def write_by_outcome(tagged: DataFrame, path: str, flag: str = "accepted") -> No
     tagged.write.mode("errorifexists").partitionBy(flag).parquet(path)
 
 
-def read_outcome(spark: SparkSession, path: str, outcome: bool, flag: str = "accepted") -> DataFrame:
-    """One side of an outcome-partitioned folder written by ``write_by_outcome``."""
-    # The folder of an outcome exists only if it has rows, so the parent is read with its schema.
-    written = spark.read.parquet(path)
-    return written.where(F.col(flag).cast("string") == str(outcome).lower()).drop(flag)
+def read_outcome(tagged: DataFrame, path: str, outcome: bool, flag: str = "accepted") -> DataFrame:
+    """One side of the folder that ``write_by_outcome`` wrote from ``tagged``; it may have no rows."""
+    written = tagged.sparkSession.read.schema(tagged.schema).parquet(path)
+    return written.where(F.col(flag) == outcome).drop(flag)

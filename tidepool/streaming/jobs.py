@@ -112,14 +112,14 @@ def word_count_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return running_word_counts(spark, stream_text_lines(spark, folder))
 
 
-def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def changelog_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running reading count and highest temperature per sensor as an upsert changelog."""
     readings = stream_table(spark, data_dir, "sensor_readings").where(
         F.col("temperature").isNotNull())
     return running_aggregate_changelog(
         spark, readings, "id",
         {"cnt": F.count(F.lit(1)), "max_temperature": F.max("temperature")},
-        "id STRING, cnt BIGINT, max_temperature DOUBLE", "changelog_upsert")
+        "id STRING, cnt BIGINT, max_temperature DOUBLE", "changelog_upsert", root)
 
 
 # --- Database upserts and topic jobs -----------------------------------------------------------
@@ -173,8 +173,8 @@ def topic_table_job(spark: SparkSession, data_dir: str, root: str | None = None)
 
     tagged = tag_sensor_messages(stream_table(spark, data_dir, "sensor_messages"))
     run_until_done(tagged.writeStream.foreachBatch(deliver), checkpoint)
-    landed = spark.read.parquet(out)
-    return (landed.where(F.col("accepted").cast("string") == "true")
+    landed = spark.read.schema(tagged.schema).parquet(out)
+    return (landed.where("accepted")
             .select("msg_offset", "id", "timestamp", "temperature"))
 
 
@@ -324,14 +324,15 @@ def rolling_sum_stream_job(spark: SparkSession, data_dir: str, root: str | None
 
 # --- Tables emitted as append streams ------------------------------------------------------------
 
-def _append_table(spark: SparkSession, table: DataFrame, schema: str, purpose: str) -> DataFrame:
-    checkpoint, out = _work(spark, purpose)
+def _append_table(spark: SparkSession, table: DataFrame, schema: str, purpose: str,
+                  root: str | None) -> DataFrame:
+    checkpoint, out = _work(spark, purpose, root)
     run_until_done(table.writeStream.outputMode("append").format("parquet")
                    .option("path", out), checkpoint)
     return spark.read.schema(schema).parquet(out)
 
 
-def event_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_table_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Readings as an append stream whose ``ts`` (from epoch seconds) is the declared
     event-time attribute (the stream's watermark column)."""
     table = (stream_table(spark, data_dir, "sensor_readings")
@@ -339,28 +340,28 @@ def event_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
              .withWatermark("ts", "0 seconds"))
     table.printSchema()
     return _append_table(spark, table, "seq BIGINT, id STRING, ts TIMESTAMP, temperature DOUBLE",
-                         "event_time_table")
+                         "event_time_table", root)
 
 
-def proc_time_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def proc_time_table_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Readings as an append stream with ``pt``, the processing time of each micro-batch."""
     table = stream_table(spark, data_dir, "sensor_readings").select(
         "seq", "id", "timestamp", "temperature", F.current_timestamp().alias("pt"))
     return _append_table(spark, table, "seq BIGINT, id STRING, timestamp BIGINT, "
-                                       "temperature DOUBLE, pt TIMESTAMP", "proc_time_table")
+                                       "temperature DOUBLE, pt TIMESTAMP", "proc_time_table", root)
 
 
 # --- Key-value hash and search index fed by the reading stream ----------------------------------
 
-def kv_hash_stream_job(spark: SparkSession, data_dir: str,
-                       hash_key: str = "SensorReading") -> DataFrame:
+def kv_hash_stream_job(spark: SparkSession, data_dir: str, hash_key: str = "SensorReading",
+                       root: str | None = None) -> DataFrame:
     """Each sensor's latest temperature as a text field of one hash, from the reading stream.
 
     Every micro-batch reduces to the latest reading per sensor and is delivered as field
     updates, written replay-safely (a replayed batch sets the same fields again); the hash is
     the result of applying the updates in order. ``sinks.keyvalue.write_hash`` sends the same
     updates to a key-value store."""
-    checkpoint, out = _work(spark, "kv_hash")
+    checkpoint, out = _work(spark, "kv_hash", root)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch.where(F.col("temperature").isNotNull()), "id",
@@ -376,11 +377,11 @@ def kv_hash_stream_job(spark: SparkSession, data_dir: str,
     return latest.select(F.lit(hash_key).alias("hash_key"), "field", "value")
 
 
-def search_index_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One all-text document per reading with a temperature, indexed from the reading stream
     under ids derived from (id, seq); a replayed batch rewrites the same documents.
     ``sinks.search.index_documents`` sends the same documents in bulk requests."""
-    checkpoint, out = _work(spark, "search_index")
+    checkpoint, out = _work(spark, "search_index", root)
     run_until_done(stream_table(spark, data_dir, "sensor_readings").writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(reading_documents(batch, "seq"), out, batch_id)),
         checkpoint)
