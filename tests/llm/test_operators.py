@@ -2,16 +2,18 @@
 
 import itertools
 import math
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm import expected
 from tests.llm.conftest import LONG, PASSAGE, TEXTS
 from tidepool.llm import (chat, decontamination, line_dedup, near_duplicates, packing, pii,
-                          quality_classifier, quality_rules, token_files, url_filter)
+                          quality_classifier, quality_rules, token_files, tokens, url_filter)
 from tidepool.llm.common import running_total
 
 EVERY = [*TEXTS, TEXTS[0]]
@@ -62,7 +64,10 @@ def test_rules_run_by_rejections_per_cost(documents):
         return True
 
     rules = {"slow": slow, "never": lambda t: False, "quick": lambda t: True}
-    assert quality_rules.rule_order(documents, rules) == ["quick", "slow", "never"]
+    assert quality_rules.rule_order(documents, rules, lambda t: False) == ["quick", "slow", "never"]
+    # What the base test has counted costs a rule nothing more.
+    rules = {"repeats": lambda t: t.n_repeat_words >= 0, "letters": lambda t: t.letter_words >= 0}
+    assert quality_rules.rule_order(documents, rules, lambda t: t.n_repeat_words < 0)[0] == "repeats"
 
 
 def test_contamination(spark, documents):
@@ -156,6 +161,24 @@ def test_one_labelled_section_does_not_speak_for_others(spark):
     assert not [r for r in url_filter.rejected_templates(df).collect() if not r["shape"].startswith("/de/")]
 
 
+@pytest.mark.parametrize("sections", [12, 19, 20, 21, 40])
+def test_the_number_of_sections_does_not_decide(spark, sections):
+    # All labelled sections are bad, so the one without a label is as well, however many there are.
+    pages = [("h", f"/{chr(97 + i // 26)}{chr(97 + i % 26)}/x", 1) for i in range(sections)] + [("h", "/zz/x", None)]
+    df = spark.createDataFrame(pages, "host string, path string, label int")
+    assert ("h", "/zz/x") in [tuple(r) for r in url_filter.rejected_templates(df).collect()]
+
+
+@pytest.mark.parametrize("name", [tokens.VOCABULARY, "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_whole_text(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = [t for _, t in TEXTS] + ["don't I'LL'Ve it's 3rd x²y a's'st --->'m \x7f", "Ünïcode, naïve. <|x|> 'd'd"]
+    encoder, whole = tokens.WordEncoder(tokens.tokenizer_json(path), remembered=50), Tokenizer.from_file(path)
+    for _ in range(2):
+        got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+        assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files(spark, documents, tokenizer, tmp_path):
     token_files.write_token_files(documents, str(tmp_path / "ids"))
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -90,25 +91,32 @@ RULES: dict[str, Rule] = {
 }
 
 
-def rule_order(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000) -> list[str]:
-    """Names of ``rules`` by rejections per second over at most ``sample_rows`` documents.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-    The sample is spread over the whole table, and each rule is timed on texts whose statistics are
-    not yet known. Without any document the given order stays.
+
+def rule_order(docs: DataFrame, rules: dict[str, Rule], base_test: Rule, sample_rows: int = 2000) -> list[str]:
+    """Names of ``rules`` by rejections per second over about ``sample_rows`` documents.
+
+    The sample is spread over the whole table and is judged where it lies. Rules are timed as they will run:
+    on texts that pass the base test, whose counts are known by then. Without any such text the given order
+    stays.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
         for batch in batches:
             for text in batch.column(0).to_pylist():
+                counted = TextStatistics(text)
+                if base_test(counted):
+                    continue
                 for name, rule in rules.items():
-                    fresh = TextStatistics(text)
+                    fresh = copy(counted)
                     began = time.perf_counter()
                     rejected[name] += rule(fresh)
                     spent[name] += time.perf_counter() - began
         yield pa.RecordBatch.from_pydict({"rule": list(rules), "spent": list(spent.values()),
                                           "rejected": list(rejected.values())})
 
-    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("h")).orderBy("h").limit(sample_rows)
+    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     found = (sample.select("text").mapInArrow(measure, "rule string, spent double, rejected long")
              .groupBy("rule").agg(F.sum("spent").alias("spent"), F.sum("rejected").alias("rejected"))
              .collect())
@@ -128,21 +136,27 @@ def judge_by_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     """
     ship_package(docs.sparkSession)
     rules = RULES if rules is None else rules
-    ordered = [rules[name] for name in rule_order(docs, rules, sample_rows)]
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    schema = ", ".join(f"{c} long" for c in counts) + ", base_failed boolean, kept boolean"
+
+    def base_test(t: TextStatistics) -> bool:
+        # All counts are part of the result, so they are known before any rule runs.
+        for name in COUNTS:
+            getattr(t, name)
+        return t.n_words < min_words or 100 * t.n_repeat_words > max_repeat_percent * t.n_words
+
+    ordered = [rules[name] for name in rule_order(docs, rules, base_test, sample_rows)]
+    schema = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
 
     @F.pandas_udf(schema)
     def judge(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             t = TextStatistics(text)
-            failed = t.n_words < min_words or 100 * t.n_repeat_words > max_repeat_percent * t.n_words
-            rows.append((*(getattr(t, c) for c in counts), failed,
+            failed = base_test(t)
+            rows.append((*(getattr(t, c) for c in COUNTS), failed,
                          not failed and not any(rule(t) for rule in ordered)))
-        return pd.DataFrame(rows, columns=[*counts, "base_failed", "kept"])
+        return pd.DataFrame(rows, columns=[*COUNTS, "base_failed", "kept"])
 
-    new = [*counts, "base_failed", "kept"]
+    new = [*COUNTS, "base_failed", "kept"]
     rest = [c for c in docs.columns if c not in new]
     return (docs.select(*rest, judge("text").alias("__judged"))
             .select(*rest, *[F.col("__judged")[c].alias(c) for c in new]))

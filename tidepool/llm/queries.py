@@ -108,7 +108,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for name in base]
     return found.select("doc_id", *counts,
                         F.sha2(_listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
-                        _listed(F.col("spans")).alias("spans"))
+                        _listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +28,77 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+# How tokenizers that can be applied word by word prepare a text. They lower-case it, drop white space and
+# split words into runs of letters, single digits and runs of other characters.
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+PREPARATION = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+# The same split for lower-case words of printable ASCII characters.
+ASCII_PARTS = re.compile(CONTRACTIONS + "|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of frequent words.
+    """Encodes texts word by word and remembers the ids of frequent words and their parts.
 
-    This equals encoding the text at once for tokenizers that lower-case, drop white space and never join
-    characters across it. Two generations of at most ``remembered`` words each bound the memory.
+    This gives the ids of the whole text for tokenizers with the ``PREPARATION`` above. Texts for other
+    tokenizers are encoded whole, which is slower. Two generations of at most ``remembered`` words each, and
+    as many parts of words, bound the memory.
     """
 
     def __init__(self, definition: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_str(definition)
+        described = json.loads(definition)
+        self.by_word = all(described[k] == v for k, v in PREPARATION.items())
         self.remembered = remembered
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
         self.fence = self.tokenizer.encode(FENCE, add_special_tokens=False).ids
+        model = self.tokenizer.model
+
+        def encode_part(part: str) -> bytes:
+            return b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(part))
+
+        self.part = lru_cache(remembered)(encode_part)
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, "<u4")
 
     def _encode_new(self, found: list[bytes]) -> None:
-        """Encode many words in one call, with a fence between them, and tell their ids apart by it."""
-        plain = [w.decode() for w in found]
-        ids = self._ids(f" {FENCE} ".join(plain))
+        """Encode many words: plain ones by their parts, and the others in one call.
+
+        There, a fence stands between the words to tell their ids apart.
+        """
+        others = []
+        for word in found:
+            text = word.decode()
+            if text.isascii() and text.isprintable() and "<|" not in text:
+                self.young[word] = b"".join(map(self.part, ASCII_PARTS.findall(text.lower())))
+            else:
+                others.append((word, text))
+        if not others:
+            return
+        ids = self._ids(f" {FENCE} ".join(text for _, text in others))
         ends = np.append(np.flatnonzero(ids == self.fence[0]), len(ids)).tolist()
-        if len(ends) == len(found):
+        if len(ends) == len(others):
             joined, begin = ids.tobytes(), 0
-            for word, end in zip(found, ends, strict=True):
+            for (word, _), end in zip(others, ends, strict=True):
                 self.young[word] = joined[4 * begin:4 * end]
                 begin = end + 1
         else:  # a word holds the fence itself
-            for word, text in zip(found, plain, strict=True):
+            for word, text in others:
                 self.young[word] = self._ids(text).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        if not self.by_word:
+            return [self._ids(text or "").tobytes() for text in texts]
         if len(self.young) > self.remembered:
             self.old, self.young = self.young, {}
         split, missing = [], set()

@@ -45,11 +45,11 @@ def _matched(rules: list[Rule], value: str) -> Column:
                         for r in longest], F.lit(None).cast("string"))
 
 
-def _folded(placed: DataFrame, level: int, max_branches: int, min_purity: float, smoothing: float) -> DataFrame:
+def _folded(placed: DataFrame, level: int, min_purity: float, smoothing: float) -> DataFrame:
     """``placed`` with ``*`` for the segment at ``level`` of each ``template`` where it is variable.
 
-    That takes over ``max_branches`` branches below one parent, and labels in many of them that agree. A
-    branch agrees if its share of bad labels is near the median of its siblings. Each branch counts once,
+    That takes labels in several branches below one parent that agree; how many there are in all plays no
+    part. A branch agrees if its share of bad labels is near the median of its siblings. Each branch counts once,
     however many labels it has, so one labelled section never speaks for the others. Branches that disagree
     keep their segment, and those without labels join the wildcard.
     """
@@ -61,9 +61,9 @@ def _folded(placed: DataFrame, level: int, max_branches: int, min_purity: float,
                 .agg(F.sum("n").alias("own_n"), F.sum("bad").alias("own_bad"))
                 .withColumn("share", F.try_divide("own_bad", "own_n")))
     parents = (branches.groupBy(*keys)
-               .agg(F.count("*").alias("branches"), F.percentile_approx("share", 0.5).alias("median"),
+               .agg(F.percentile_approx("share", 0.5).alias("median"),
                     F.try_divide(F.sum("own_bad"), F.sum("own_n")).alias("mean"))
-               .filter((F.col("branches") > max_branches) & F.col("median").isNotNull()))
+               .filter(F.col("median").isNotNull()))
     spread = 2 * F.sqrt(F.col("mean") * (1 - F.col("mean")) / F.col("own_n"))
     agrees = F.when(F.col("own_n") > 0, F.abs(F.col("share") - F.col("median")) <= 1 - min_purity + spread)
     judged = branches.join(parents, keys).withColumn("agrees", agrees)
@@ -79,26 +79,28 @@ def _folded(placed: DataFrame, level: int, max_branches: int, min_purity: float,
                     .alias("template")))
 
 
-def rejected_templates(pages: DataFrame, max_branches: int = 20, min_purity: float = 0.9,
+def rejected_templates(pages: DataFrame, min_purity: float = 0.9,
                        smoothing: float = 2.0) -> DataFrame:
     """(``host``, ``shape``) of rejected path templates from ``host``, ``path`` and ``label``.
 
     ``label`` is 1 for a bad page, 0 for a good one and null for an unknown one. A shape is the path with
-    ``*`` for numbers and other segments with digits. Where a branch has over ``max_branches`` different
-    next segments, those whose labels agree become a wildcard as well; see ``_folded``. Sibling templates whose shares of bad labels do
-    not differ by two standard errors are merged. Purity is the share of bad labels, drawn by ``smoothing``
+    ``*`` for numbers and other segments with digits. Next segments whose labels agree become a wildcard as
+    well; see ``_folded``. Sibling templates whose shares of bad labels do not differ by two standard errors
+    are merged. Purity is the share of bad labels, drawn by ``smoothing``
     labels towards the share among all labels but never above one half, so templates without labels are
     never rejected.
     """
     shapes = stored(pages.groupBy("host", path_shape(F.col("path")).alias("shape"))
                     .agg(F.count("label").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("bad")),
                     "templates")
-    levels = shapes.select("host", F.posexplode(F.split("shape", "/", -1)).alias("level", "segment"))
-    wide = (levels.distinct().groupBy("host", "level").count().filter(F.col("count") > max_branches)
+    # With fewer labelled branches than this, smoothed agreement can't reach the purity.
+    enough = smoothing * (min_purity - 0.5) / (1 - min_purity)
+    levels = shapes.filter("n > 0").select("host", F.posexplode(F.split("shape", "/", -1)).alias("level", "segment"))
+    wide = (levels.distinct().groupBy("host", "level").count().filter(F.col("count") > enough - 0.5)
             .select("level").distinct().collect())
     placed = shapes.withColumn("template", F.col("shape"))
     for level in sorted(r["level"] for r in wide):
-        placed = stored(_folded(placed, level, max_branches, min_purity, smoothing), "templates")
+        placed = stored(_folded(placed, level, min_purity, smoothing), "templates")
     # Siblings have the same number of segments and differ only in the last one that is no wildcard.
     parent = F.regexp_replace("template", r"[^/*]++((?:/\*?)*)$", "*$1")
     templates = (placed.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -123,8 +125,7 @@ def path_shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "/+$", ""), "(?<=/)[^/0-9]*+[0-9][^/]*+", "*")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], max_branches: int = 20,
-               min_purity: float = 0.9) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], min_purity: float = 0.9) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every page by its ``url``.
 
     Columns of those names are replaced. The longest rule that fits decides; ``rule`` is its host and path.
@@ -138,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], max_branches: int = 20,
               .withColumns({"rule": _matched(rules, "name"), "__action": _matched(rules, "action")}))
     labelled = parsed.select("host", "path", F.when(F.col("__action") == "block", 1).when(
         F.col("__action") == "allow", 0).alias("label"))
-    rejected = (rejected_templates(labelled.filter("host <> ''"), max_branches, min_purity)
+    rejected = (rejected_templates(labelled.filter("host <> ''"), min_purity)
                 .withColumnRenamed("shape", "__shape").withColumn("__rejected", F.lit("block")))
     return (parsed.withColumn("__shape", path_shape(F.col("path"))).join(rejected, ["host", "__shape"], "left")
             .select(*rest, "host", "path", "rule",
