@@ -4,9 +4,10 @@ on the regular tables and on the small tables with nulls, repeats and duplicate
 import pytest
 
 from tests.conftest import assert_same_rows, duck_frame, to_pandas
-from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, shopping, topic_jobs, word_count
+from tidepool.plans import (delivery, hot_items, lateness, sensor_health, sensor_jobs, shopping, topic_jobs,
+                            word_count)
+from tidepool.streaming import alert_jobs, window_jobs
 from tidepool.streaming import jobs as stream_jobs
-from tidepool.streaming import window_jobs
 
 CASES = [
     (hot_items.hot_items_job, hot_items.HOT_ITEMS_SQL),
@@ -54,6 +55,11 @@ CASES = [
     (delivery.db_reconcile_job, delivery.DB_RECONCILE_SQL),
     (shopping.shop_traffic_job, shopping.SHOP_TRAFFIC_SQL),
     (shopping.view_to_purchase_job, shopping.VIEW_TO_PURCHASE_SQL),
+    (shopping.cart_abandonment_job, shopping.CART_ABANDONMENT_SQL),
+    (shopping.next_items_job, shopping.NEXT_ITEMS_SQL),
+    (sensor_health.sensor_silence_job, sensor_health.SENSOR_SILENCE_SQL),
+    (sensor_health.sensor_series_job, sensor_health.SENSOR_SERIES_SQL),
+    (sensor_health.sensor_outlier_job, sensor_health.SENSOR_OUTLIER_SQL),
     (delivery.db_query_job, delivery.DB_QUERY_SQL),
     (topic_jobs.parse_sensor_readings, topic_jobs.PARSE_SENSOR_READINGS_SQL),
     (topic_jobs.parse_sensor_csv_strict, topic_jobs.PARSE_SENSOR_CSV_STRICT_SQL),
@@ -61,6 +67,7 @@ CASES = [
 ]
 
 STREAM_CASES = [
+    (alert_jobs.sensor_alerts_job, topic_jobs.SENSOR_ALERTS_SQL),
     (stream_jobs.sensor_dedup_job, sensor_jobs.SENSOR_DEDUP_SQL),
     (window_jobs.hot_items_stream_late_bound, hot_items.HOT_ITEMS_LATE_BOUND_SQL),
     (window_jobs.punctuated_window_counts, lateness.PUNCTUATED_COUNT_SQL),

@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows, to_pandas
 from tidepool import schemas
 from tidepool.operators import keyed, wordcount
 from tidepool.plans import hot_items, sensor_jobs
-from tidepool.streaming import jobs, window_jobs
+from tidepool.streaming import alert_jobs, jobs, window_jobs
 from tidepool.streaming.ordered import DELAY_SECONDS
 from tidepool.streaming.runner import run_until_done, stream_parquet
 
@@ -208,9 +208,10 @@ def test_session_bound_on_files_per_trigger(spark, tmp_path, data_root, readings
 
 @pytest.fixture(scope="module")
 def cut_tables(spark, tmp_path_factory, data_root):
-    """The reading and behaviour tables cut into 16 files in arrival order."""
+    """The reading, message and behaviour tables cut into 16 files in arrival order."""
     folder = tmp_path_factory.mktemp("cut")
-    for name, order in (("sensor_readings", "seq"), ("user_behavior", "seq"), ("behavior_lines", "line_no")):
+    for name, order in (("sensor_readings", "seq"), ("sensor_messages", "msg_offset"), ("user_behavior", "seq"),
+                        ("behavior_lines", "line_no")):
         table = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
         table.repartitionByRange(16, order).sortWithinPartitions(order).write.parquet(f"{folder}/{name}.parquet")
         parts = sorted(p for p in os.listdir(f"{folder}/{name}.parquet") if p.endswith(".parquet"))
@@ -228,6 +229,7 @@ def cut_tables(spark, tmp_path_factory, data_root):
     (jobs.over_rows_stream_job, sensor_jobs.over_rows_count_avg),
     (jobs.rising_alert_stream_job, sensor_jobs.rising_alert_job),
     (jobs.sensor_dedup_job, jobs.sensor_dedup_job),
+    (alert_jobs.sensor_alerts_job, alert_jobs.sensor_alerts_job),
     (window_jobs.hot_items_stream_late_bound, window_jobs.hot_items_stream_late_bound),
     (partial(window_jobs.hot_items_stream_late_bound, lateness_seconds=0), hot_items.hot_items_on_time),
     (window_jobs.punctuated_window_counts, window_jobs.punctuated_window_counts),
@@ -324,3 +326,22 @@ def test_wall_clock_alerts_follow_the_whole_input(spark, cut_tables, data_root):
     alerts = jobs.rising_alert_processing_time(spark, cut_tables)
     assert alerts.count() > 0
     assert alerts.where("message <> concat(id, '\u6e29\u5ea6\u8fde\u7eed\u4e0a\u5347')").isEmpty()
+
+
+def test_topic_alerts_resume_and_know_earlier_messages(spark, tmp_path):
+    # Readings made up for the test. The second run repeats a message of the first one.
+    topic, schema = f"{tmp_path}/sensor_messages.parquet", schemas.TABLES["sensor_messages"]
+
+    def arrive(first_offset, *values):
+        rows = [(first_offset + i, 0, None, value, None) for i, value in enumerate(values)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(topic)
+
+    def run():
+        found = alert_jobs.sensor_alerts_job(spark, str(tmp_path), root=f"{tmp_path}/run").collect()
+        return sorted((row.msg_offset, row.alert, row.prev_temperature) for row in found)
+
+    arrive(0, "a,100,40.0", "b,100,31.0", "b,100,31", "nonsense")
+    assert run() == [(1, "freezing", None)]
+    arrive(4, "b,100,31.0", "a,101,50.0", "a,100,40.0", "a,102,60.5")
+    assert run() == [(1, "freezing", None), (7, "jump", 50.0)]
+    assert spark.read.parquet(f"{tmp_path}/run/quarantine").count() == 1

@@ -14,12 +14,14 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tidepool.plans import delivery, hot_items, lateness, sensor_jobs, shopping, topic_jobs, word_count
+from tidepool.plans import (delivery, hot_items, lateness, sensor_health, sensor_jobs, shopping, topic_jobs,
+                            word_count)
+from tidepool.streaming import alert_jobs, window_jobs
 from tidepool.streaming import jobs as stream_jobs
-from tidepool.streaming import window_jobs
 
 # Stream forms come last and replace batch forms of the same name.
-MODULES = (hot_items, shopping, sensor_jobs, lateness, word_count, topic_jobs, delivery, stream_jobs, window_jobs)
+MODULES = (hot_items, shopping, sensor_health, sensor_jobs, lateness, word_count, topic_jobs, delivery,
+           stream_jobs, window_jobs, alert_jobs)
 
 
 def jobs() -> dict[str, Callable]:

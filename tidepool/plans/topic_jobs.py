@@ -96,3 +96,13 @@ latest AS (SELECT id AS sensor, arg_max(temperature, msg_offset) AS temp FROM ok
 SELECT sensor, temp FROM temperatures WHERE sensor NOT IN (SELECT sensor FROM latest)
 UNION ALL SELECT sensor, temp FROM latest
 """
+
+SENSOR_ALERTS_SQL = _LENIENT_CTE + """,
+once AS (SELECT min(msg_offset) AS msg_offset, id, temperature FROM ok GROUP BY id, timestamp, temperature),
+prev AS (SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY msg_offset) AS prev_temperature FROM once)
+SELECT msg_offset, 'freezing' AS alert, id, temperature, NULL::DOUBLE AS prev_temperature
+FROM once WHERE temperature < 32
+UNION ALL
+SELECT msg_offset, 'jump', id, temperature, prev_temperature
+FROM prev WHERE abs(temperature - prev_temperature) > 10
+"""

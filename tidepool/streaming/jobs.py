@@ -409,7 +409,7 @@ def jump_alerts_with_carry(batch: DataFrame, last: DataFrame, threshold: float =
     return fresh, newest.select("id", "seq", "temperature")
 
 
-def _state_before(spark: SparkSession, state_dir: str, batch_id: int, schema: str) -> DataFrame:
+def state_before(spark: SparkSession, state_dir: str, batch_id: int, schema: str) -> DataFrame:
     """State left by the batch before ``batch_id``. Only the first batch starts without any; a
     version that cannot be read stops the job."""
     if batch_id == 0:
@@ -432,7 +432,7 @@ def jump_alert_carry_stream(spark: SparkSession, readings: DataFrame, zero_seed:
     checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        previous = _state_before(spark, state_dir, batch_id, LAST_READING_SCHEMA)
+        previous = state_before(spark, state_dir, batch_id, LAST_READING_SCHEMA)
         batch = batch.where(F.col("temperature").isNotNull()).persist()
         alerts, newest = jump_alerts_with_carry(batch, previous, zero_seed=zero_seed)
         write_batch(alerts, out, batch_id)
@@ -481,7 +481,7 @@ def _carry_stream(spark: SparkSession, readings: DataFrame, shape, schema: str,
     checkpoint, out, state_dir = f"{root}/checkpoint", f"{root}/out", f"{root}/state"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        carried = _state_before(spark, state_dir, batch_id, TOTALS_SCHEMA)
+        carried = state_before(spark, state_dir, batch_id, TOTALS_SCHEMA)
         batch = batch.where(F.col("temperature").isNotNull()).persist()
         fresh, newest = running_totals_with_carry(batch, carried)
         write_batch(shape(fresh), out, batch_id)
