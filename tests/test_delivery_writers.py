@@ -5,7 +5,9 @@ import json
 import os
 import uuid
 from datetime import datetime
+from types import SimpleNamespace
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tidepool.operators.parsing import accepted_rows, tag_sensor_messages
@@ -111,6 +113,19 @@ def test_database_upsert_sends_each_key(spark, tmp_path):
     assert sorted(rows) == sorted((f"s{i}", float(i)) for i in range(12))
 
 
+def test_upsert_statements_update_and_insert():
+    engine = duckdb.connect()
+    engine.execute("CREATE TABLE temperatures (sensor TEXT, temp DOUBLE)")
+    engine.execute("INSERT INTO temperatures VALUES ('a', 1.0), ('b', 2.0)")
+    connection = SimpleNamespace(cursor=engine.cursor, commit=lambda: None, close=lambda: None)
+    rows = [{"sensor": "b", "temp": 3.0}, {"sensor": "c", "temp": None}, {"sensor": "d", "temp": 4.5}]
+    for _ in range(2):  # A retried partition changes nothing.
+        database.upsert_partition(iter(rows), lambda: connection, "temperatures", "sensor", ["temp"], batch_size=2)
+        assert engine.execute("SELECT * FROM temperatures ORDER BY sensor").fetchall() == [
+            ("a", 1.0), ("b", 3.0), ("c", None), ("d", 4.5)]
+    assert not any("?" in s for s in database.upsert_statements("t", "k", ["v"], marker="%s"))
+
+
 def test_topic_rows_feed_the_parser(spark):
     # Rows made up for the test, shaped like the Kafka source's output.
     kafka = spark.createDataFrame(

@@ -151,7 +151,8 @@ def hot_items_approx(spark: SparkSession, data_dir: str, counters: int = 499) ->
 
     Each task keeps at most ``counters`` item counters per five-minute pane (a mergeable
     Misra-Gries summary), so memory does not grow with the number of distinct items. The small
-    pane summaries are then fanned out to the 12 windows each pane belongs to and summed.
+    summaries of all tasks are summed per pane and then fanned out to the 12 windows each pane
+    belongs to.
     Estimates never fall below the true count and exceed it by at most N / (counters + 1) for
     a window of N views.
     """
@@ -159,7 +160,8 @@ def hot_items_approx(spark: SparkSession, data_dir: str, counters: int = 499) ->
     views = page_views(spark, data_dir).select(
         "item_id", F.floor(F.col("timestamp") / SLIDE_SECONDS).cast("bigint").alias("_slot"))
     panes = sketches.misra_gries(views, "item_id", counters, group_cols=["_slot"])
-    fanned = panes.select(
+    merged = panes.groupBy("_slot", "item").agg(*[F.sum(c).alias(c) for c in ("mg", "dec", "n")])
+    fanned = merged.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(per_window))).alias("_j")).select(
         ((F.col("_slot") + F.col("_j")) * SLIDE_SECONDS).alias("_end"),
         "item", "mg", "dec", "n")

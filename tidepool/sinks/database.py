@@ -32,29 +32,30 @@ def merge_upsert(prior: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_statements(table: str, key: str, value_cols: Sequence[str],
-                      dialect: str = "standard") -> list[str]:
+                      dialect: str = "standard", marker: str = "?") -> list[str]:
     """Parameterised statements for a keyed upsert.
 
     ``mysql`` uses one ``INSERT ... ON DUPLICATE KEY UPDATE`` (the key must be unique);
-    ``standard`` uses ``UPDATE`` and then ``INSERT`` of rows whose key is absent.
+    ``standard`` uses ``UPDATE`` and then ``INSERT`` of rows whose key is absent, in SQL that needs no
+    ``SELECT`` without ``FROM``. ``marker`` is the driver's parameter marker, such as ``%s``.
     """
     cols = [key, *value_cols]
-    marks = ", ".join(["?"] * len(cols))
+    marks = ", ".join([marker] * len(cols))
     if dialect == "mysql":
         updates = ", ".join(f"{c} = VALUES({c})" for c in value_cols)
         return [f"INSERT INTO {table} ({', '.join(cols)}) VALUES ({marks}) "
                 f"ON DUPLICATE KEY UPDATE {updates}"]
-    sets = ", ".join(f"{c} = ?" for c in value_cols)
-    return [f"UPDATE {table} SET {sets} WHERE {key} = ?",
+    sets = ", ".join(f"{c} = {marker}" for c in value_cols)
+    return [f"UPDATE {table} SET {sets} WHERE {key} = {marker}",
             f"INSERT INTO {table} ({', '.join(cols)}) SELECT {marks} "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = ?)"]
+            f"FROM (SELECT COUNT(*) AS n FROM {table} WHERE {key} = {marker}) found WHERE found.n = 0"]
 
 
 def upsert_partition(rows: Iterable, connect: Callable, table: str, key: str,
                      value_cols: Sequence[str], dialect: str = "standard",
-                     batch_size: int = 1000) -> None:
+                     batch_size: int = 1000, marker: str = "?") -> None:
     """Deliver one partition of latest rows with batched statements on one connection."""
-    statements = upsert_statements(table, key, value_cols, dialect)
+    statements = upsert_statements(table, key, value_cols, dialect, marker)
     conn = connect()
     try:
         cur = conn.cursor()
@@ -84,12 +85,13 @@ def upsert_partition(rows: Iterable, connect: Callable, table: str, key: str,
 
 
 def upsert_to_database(latest: DataFrame, connect: Callable, table: str, key: str,
-                       value_cols: Sequence[str], dialect: str = "standard") -> None:
+                       value_cols: Sequence[str], dialect: str = "standard", marker: str = "?") -> None:
     """Upsert the latest rows into a database table, one connection per partition.
 
-    ``connect`` is a picklable zero-argument factory returning a DB-API connection."""
+    ``connect`` is a picklable zero-argument factory returning a DB-API connection whose driver marks
+    parameters with ``marker``."""
     latest.foreachPartition(
-        lambda rows: upsert_partition(rows, connect, table, key, value_cols, dialect))
+        lambda rows: upsert_partition(rows, connect, table, key, value_cols, dialect, marker=marker))
 
 
 def append_to_database(df: DataFrame, url: str, table: str, properties: dict | None = None,
