@@ -126,6 +126,23 @@ def test_replaying_the_hot_items_changelog_rebuilds_the_ranking(spark, tmp_path,
     assert rebuilt == want
 
 
+def test_hot_items_changelog_keeps_counts_where_they_are(spark, tmp_path):
+    # Counts of all items are too many to send to every task; rankings are small.
+    views = spark.range(200_000).select(
+        F.col("id").alias("seq"), F.lit(1).cast("long").alias("user_id"), (F.col("id") % 100_000).alias("item_id"),
+        F.lit(1).alias("category_id"), F.lit("pv").alias("behavior"), F.lit(600).cast("long").alias("timestamp"))
+    views.repartitionByRange(2, "seq").write.parquet(str(tmp_path / "views"))
+    stream = stream_parquet(spark, str(tmp_path / "views"), schemas.USER_BEHAVIOR, max_files_per_trigger=1)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "80m")
+    try:
+        changes = window_jobs.hot_items_changelog_stream(spark, stream).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    now = {(r.item_id, r.cnt, r.row_num) for r in changes if r.is_add and r.batch == 1}
+    assert now == {(item, 2, item + 1) for item in range(5)}
+    assert sum(r.is_add for r in changes) - sum(not r.is_add for r in changes) == 12 * 5
+
+
 def test_word_count_over_arriving_text_files(spark, tmp_path):
     # Text made up for the test: repeated words, a doubled space and an empty line.
     inbox = tmp_path / "texts"

@@ -77,8 +77,8 @@ def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame, root: s
     the addition of the new one, with the micro-batch it came from.
 
     Views count at once, in open and closed windows alike. Counts only grow, so an item that a micro-batch
-    doesn't change can't enter a top five that it wasn't in. New rankings come from the old ones and the changed
-    items alone, and only those of changed windows are written.
+    doesn't change can't enter a top five that it wasn't in. New rankings come from the old ones and the best
+    changed items alone, and only those of changed windows are written.
     """
     root = root or new_work_dir(spark, "hot-items-changelog")
 
@@ -88,24 +88,31 @@ def hot_items_changelog_stream(spark: SparkSession, behavior: DataFrame, root: s
         number = F.col("batch").cast("long")
         log = read_batches(spark, f"{root}/panes", PANE_SCHEMA).where(number <= batch_id)
         new = log.where(number == batch_id)
-        changed, old = sliding_totals(new), spark.createDataFrame([], RANKING_SCHEMA)
-        if batch_id:
+        if not batch_id:
+            old, ranking_now = spark.createDataFrame([], RANKING_SCHEMA), rank_windows(sliding_totals(new)).persist()
+        else:
             first, last = new.agg(F.min("pane"), F.max("pane")).first()
             reach = WINDOW_SECONDS - SLIDE_SECONDS
             near = log.where(F.col("pane").between((first or 0) - reach, (last or 0) + reach))
-            totals = sliding_totals(near.join(new.select("item_id").distinct(), "item_id", "left_semi"))
-            changed = totals.join(changed.select("item_id", "window_end"), ["item_id", "window_end"], "left_semi")
+            # A micro-batch can hold any number of items, too many to send to every task.
+            items = new.select("item_id").distinct().hint("merge")
+            ends = F.explode(F.sequence(F.col("pane") + SLIDE_SECONDS, F.col("pane") + WINDOW_SECONDS,
+                                        F.lit(SLIDE_SECONDS)))
+            changed = (new.select("pane").distinct().select(ends.alias("end")).distinct()
+                       .select(F.timestamp_seconds("end").alias("window_end")))
+            totals = sliding_totals(near.join(items, "item_id", "left_semi"))
+            best = rank_windows(totals.join(changed, "window_end", "left_semi"))
             ranked = read_batches(spark, f"{root}/rankings", RANKING_SCHEMA).where(number < batch_id)
-            touched = ranked.join(changed.select("window_end").distinct(), "window_end", "left_semi")
+            touched = ranked.join(changed, "window_end", "left_semi")
             newest = F.max(number).over(Window.partitionBy("window_end"))
-            old = touched.withColumn("newest", newest).where(number == F.col("newest")).select(*old.columns)
-        changed = changed.select("item_id", "cnt", "window_end").persist()
-        unchanged = old.select("item_id", "cnt", "window_end").join(changed, ["item_id", "window_end"], "left_anti")
-        ranking_now = rank_windows(unchanged.select(*changed.columns).unionByName(changed)).persist()
+            old = touched.withColumn("newest", newest).where(number == F.col("newest")).select(*best.columns)
+            # The greater count of an item is the newer one. An outdated count whose item is not among the best
+            # changed ones is below all five of them.
+            counts = old.unionByName(best).groupBy("item_id", "window_end").agg(F.max("cnt").alias("cnt"))
+            ranking_now = rank_windows(counts).persist()
         write_batch(ranking_now, f"{root}/rankings", batch_id)
         write_batch(retract_changes(old, ranking_now), f"{root}/changes", batch_id)
         ranking_now.unpersist()
-        changed.unpersist()
 
     run_until_done(behavior.writeStream.foreachBatch(deliver), f"{root}/checkpoint")
     return (read_batches(spark, f"{root}/changes", RANKING_SCHEMA + ", is_add BOOLEAN")
