@@ -4,6 +4,7 @@ single partition, filters reach the Parquet scan, and column-expression jobs sta
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.plans import hot_items, lateness, sensor_jobs, topic_jobs, word_count
 
@@ -66,6 +67,16 @@ def test_page_view_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,timestamp:bigint>" in scan
 
 
+def test_windows_are_counted_in_all_partitions(spark):
+    # Few bytes of panes make many windows, so their tasks must not be merged by the bytes they read.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    views = spark.range(1000).select(F.col("id").alias("item_id"), (F.col("id") * 7).alias("timestamp"))
+    counts = hot_items.item_window_counts(views)
+    assert counts.rdd.getNumPartitions() == partitions
+    panes = views.select("item_id", F.lit(0).alias("pane"), F.lit(1).alias("first_open"), F.lit(1).alias("n"))
+    assert hot_items.open_window_counts(panes).rdd.getNumPartitions() == partitions
+
+
 def test_top_words_rank_only_the_top_rows(spark, data_root):
     plan = _plan(word_count.word_count_top_n(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan

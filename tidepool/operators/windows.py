@@ -23,6 +23,17 @@ def tumbling(readings: DataFrame, size: str, aggs: Sequence[Column], key: str =
                           *[c for c in grouped.columns if c not in (key, "w")])
 
 
+def spread_by_key(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Panes dealt over all shuffle partitions by key, ahead of their fan-out to windows.
+
+    Adaptive execution sizes tasks by the bytes they read, and would give each as many panes as fit. Their
+    windows take far more memory, so the number of partitions is fixed here. A key's panes meet in one task,
+    where its windows are summed without another shuffle.
+    """
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return panes.repartition(partitions, *keys)
+
+
 def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "timestamp",
                    size_seconds: int = 3600, slide_seconds: int = 300,
                    weight: Column | None = None) -> DataFrame:
@@ -32,7 +43,7 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
     Rows are first counted per *pane* (key, slide slot), which Spark pre-aggregates map-side
     before the shuffle, and only the pane counts are fanned out to the size/slide windows each
     pane belongs to. A hot key therefore costs one partial count per task, and the fan-out works
-    on panes rather than events.
+    on panes rather than events, in tasks of bounded size.
     """
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
@@ -40,7 +51,7 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
     slot = F.floor(F.col(epoch_col) / F.lit(slide_seconds)).cast("bigint")
     amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
     panes = events.groupBy(*keys, slot.alias("_slot")).agg(amount.alias("_n"))
-    fanned = panes.select(*keys, "_n", F.explode(F.sequence(F.lit(1), F.lit(per_window)))
+    fanned = spread_by_key(panes, keys).select(*keys, "_n", F.explode(F.sequence(F.lit(1), F.lit(per_window)))
                           .alias("_j"), "_slot")
     ends = (F.col("_slot") + F.col("_j")) * F.lit(slide_seconds)
     return (fanned.groupBy(*keys, ends.alias("_end")).agg(F.sum("_n").cast("bigint").alias("cnt"))

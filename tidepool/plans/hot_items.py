@@ -122,7 +122,7 @@ def open_window_panes(views: DataFrame) -> DataFrame:
 def open_window_counts(panes: DataFrame) -> DataFrame:
     """Views per item and window from the result of ``open_window_panes``: each pane is fanned out
     to the windows it still counts in."""
-    fanned = panes.select("item_id", "n", "pane", F.explode(F.sequence(
+    fanned = windows.spread_by_key(panes, ["item_id"]).select("item_id", "n", "pane", F.explode(F.sequence(
         F.col("first_open"), F.lit(WINDOW_SECONDS // SLIDE_SECONDS))).alias("j"))
     end = F.col("pane") + F.col("j") * SLIDE_SECONDS
     return (fanned.groupBy("item_id", end.alias("end")).agg(F.sum("n").cast("bigint").alias("cnt"))
