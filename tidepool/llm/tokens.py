@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ class WordEncoder:
         model = self.tokenizer.model
 
         def encode_part(part: str) -> bytes:
-            return b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(part))
+            found = [t.id for t in model.tokenize(part)]
+            return pack(f"<{len(found)}I", *found)
 
         self.part = lru_cache(remembered)(encode_part)
 
@@ -101,14 +103,17 @@ class WordEncoder:
             return [self._ids(text or "").tobytes() for text in texts]
         if len(self.young) > self.remembered:
             self.old, self.young = self.young, {}
-        split, missing = [], set()
+        known, missing = [], set()
         for text in texts:
             data = (text or "").encode()
             # Special tokens are spelt with "<|" and in lower case only.
             words = (data if b"<|" in data else data.lower()).split()
-            split.append(words)
-            if None in (ids := list(map(self.young.get, words))):
-                missing.update(w for w, x in zip(words, ids, strict=True) if x is None)
+            ids, gaps = list(map(self.young.get, words)), []
+            for _ in range(ids.count(None)):
+                at = ids.index(None, gaps[-1][0] + 1 if gaps else 0)
+                gaps.append((at, words[at]))
+            missing.update(word for _, word in gaps)
+            known.append((ids, gaps))
         new = []
         for word in missing:
             if (ids := self.old.get(word)) is None:
@@ -117,7 +122,10 @@ class WordEncoder:
                 self.young[word] = ids
         for start in range(0, len(new), 1000):
             self._encode_new(new[start:start + 1000])
-        return [b"".join(map(self.young.__getitem__, words)) for words in split]
+        for ids, gaps in known:
+            for at, word in gaps:
+                ids[at] = self.young[word]
+        return [b"".join(ids) for ids, _ in known]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
