@@ -179,6 +179,31 @@ def test_ids_are_those_of_the_whole_text(name):
         assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character_is_encoded_as_in_the_whole_text():
+    definition = tokens.tokenizer_json()
+    encoder, whole = tokens.WordEncoder(definition), Tokenizer.from_str(definition)
+    letters = [chr(c) for c in range(0x3000) if chr(c).isprintable()] + ["\u212a", "\u212b", "\ufb01", "\U0001f600"]
+    texts = [f"{x} a{x}b {x}{x}'s 1{x}. {x}\u0301" for x in letters] + ["", " ", "\n a\x1cb\xa0c\x85 \x01 "]
+    got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_repeated_words_are_looked_up_once():
+    seen = []
+
+    class Memory(dict):
+        def get(self, word):
+            seen.append(word)
+            return super().get(word)
+
+    encoder = tokens.WordEncoder(tokens.tokenizer_json())
+    encoder.young = Memory()
+    encoder.encode(["a tree"])
+    seen.clear()
+    encoder.encode(["A tree a tree", "tree a"] * 50)
+    assert sorted(seen) == [b"a", b"tree"]
+
+
 def test_token_files(spark, documents, tokenizer, tmp_path):
     token_files.write_token_files(documents, str(tmp_path / "ids"))
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()

@@ -24,7 +24,7 @@ from tidepool.llm.tokens import END_ID, id_lists, shared_encoder, tokenizer_json
 from tidepool.session import ship_package
 
 CAPACITY = 4096
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 2000
 
 # Lengths in one sequence, longest first, and how many sequences are filled like that.
 Filling = tuple[tuple[int, ...], int]

@@ -27,7 +27,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 2000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from itertools import chain
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # A control character that stands between words while new words are encoded together.
 FENCE = "\x01"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -40,62 +41,92 @@ PREPARATION = {
          "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
 }
-# The same split for lower-case words of printable ASCII characters.
-ASCII_PARTS = re.compile(CONTRACTIONS + "|[a-z]+|[0-9]|[^a-z0-9]+")
+# Lower-case Latin letters that no normalization changes, and the same split for words of them and printable ASCII.
+LATIN = "a-zß-öø-ſ"
+PLAIN_WORD = f"^[!-~{LATIN}]*$"
+PLAIN_PART = f"{CONTRACTIONS}|[{LATIN}]+|[0-9]|[^{LATIN}0-9]+"
+# Byte-level models spell each byte as a printable character: most as themselves, the others from U+0100 on.
+SPELT_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def _listed(values: pa.Array) -> list:
+    """Python values of an Arrow array; for many short ones this is faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of frequent words and their parts.
 
     This gives the ids of the whole text for tokenizers with the ``PREPARATION`` above. Texts for other
-    tokenizers are encoded whole, which is slower. Two generations of at most ``remembered`` words each, and
-    as many parts of words, bound the memory.
+    tokenizers are encoded whole, which is slower. Two generations of about ``remembered`` words and parts
+    each bound the memory.
     """
 
     def __init__(self, definition: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         described = json.loads(definition)
         self.by_word = all(described[k] == v for k, v in PREPARATION.items())
         self.remembered = remembered
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
         self.fence = self.tokenizer.encode(FENCE, add_special_tokens=False).ids
-        model = self.tokenizer.model
-
-        def encode_part(part: str) -> bytes:
-            found = [t.id for t in model.tokenize(part)]
-            return pack(f"<{len(found)}I", *found)
-
-        self.part = lru_cache(remembered)(encode_part)
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, "<u4")
 
-    def _encode_new(self, found: list[bytes]) -> None:
-        """Encode many words: plain ones by their parts, and the others in one call.
+    def _encode_part(self, part: bytes) -> bytes:
+        text = part.decode() if part.isascii() else part.decode("latin-1").translate(SPELT_BYTES)
+        found = [t.id for t in self.model.tokenize(text)]
+        return pack(f"<{len(found)}I", *found)
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        return list(map(self._encode_part, parts))
 
-        There, a fence stands between the words to tell their ids apart.
+    def _encode_fenced(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in one call, with a fence between them to tell their ids apart."""
+        texts = [word.decode() for word in words]
+        ids = self._ids(f" {FENCE} ".join(texts))
+        ends = np.append(np.flatnonzero(ids == self.fence[0]), len(ids)).tolist()
+        if len(ends) != len(words):  # a word holds the fence itself
+            return [self._ids(text).tobytes() for text in texts]
+        joined, begins = ids.tobytes(), [0, *(end + 1 for end in ends[:-1])]
+        return [joined[4 * begin:4 * end] for begin, end in zip(begins, ends, strict=True)]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode plain words by their parts, which many words share, and the others fenced."""
+        lower = pa.array(b"\n".join(words).decode().lower().split("\n"), pa.large_string())
+        plain = pc.and_not(pc.match_substring_regex(lower, PLAIN_WORD), pc.match_substring(lower, "<|"))
+        apart = pc.replace_substring_regex(lower.filter(plain), PLAIN_PART, r"\0 ")
+        by_parts = iter(self._joined(pc.ascii_split_whitespace(apart), self._encode_parts))
+        is_plain = _listed(plain)
+        others = [word for word, known in zip(words, is_plain, strict=True) if not known]
+        fenced = chain.from_iterable(
+            self._encode_fenced(others[start:start + 1000]) for start in range(0, len(others), 1000))
+        return [next(by_parts if known else fenced) for known in is_plain]
+
+    def _joined(self, lists: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
+        """Ids of each list of words in a row; ``encode`` gives those of words that are not remembered.
+
+        Each different word is looked up once, however often the lists hold it.
         """
-        others = []
-        for word in found:
-            text = word.decode()
-            if text.isascii() and text.isprintable() and "<|" not in text:
-                self.young[word] = b"".join(map(self.part, ASCII_PARTS.findall(text.lower())))
+        places = lists.flatten().dictionary_encode()
+        words = _listed(places.dictionary.cast(pa.large_binary()))
+        ids = list(map(self.young.get, words))
+        missing = [at for at, found in enumerate(ids) if found is None]
+        new = []
+        for at in missing:
+            if (found := self.old.get(words[at])) is None:
+                new.append(at)
             else:
-                others.append((word, text))
-        if not others:
-            return
-        ids = self._ids(f" {FENCE} ".join(text for _, text in others))
-        ends = np.append(np.flatnonzero(ids == self.fence[0]), len(ids)).tolist()
-        if len(ends) == len(others):
-            joined, begin = ids.tobytes(), 0
-            for (word, _), end in zip(others, ends, strict=True):
-                self.young[word] = joined[4 * begin:4 * end]
-                begin = end + 1
-        else:  # a word holds the fence itself
-            for word, text in others:
-                self.young[word] = self._ids(text).tobytes()
+                ids[at] = self.young[words[at]] = found
+        if new:
+            unseen = [words[at] for at in new]
+            for at, word, found in zip(new, unseen, encode(unseen), strict=True):
+                ids[at] = self.young[word] = found
+        in_order = pa.array(ids, pa.large_binary()).take(places.indices)
+        return _listed(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, in_order), NOTHING))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -103,29 +134,11 @@ class WordEncoder:
             return [self._ids(text or "").tobytes() for text in texts]
         if len(self.young) > self.remembered:
             self.old, self.young = self.young, {}
-        known, missing = [], set()
-        for text in texts:
-            data = (text or "").encode()
-            # Special tokens are spelt with "<|" and in lower case only.
-            words = (data if b"<|" in data else data.lower()).split()
-            ids, gaps = list(map(self.young.get, words)), []
-            for _ in range(ids.count(None)):
-                at = ids.index(None, gaps[-1][0] + 1 if gaps else 0)
-                gaps.append((at, words[at]))
-            missing.update(word for _, word in gaps)
-            known.append((ids, gaps))
-        new = []
-        for word in missing:
-            if (ids := self.old.get(word)) is None:
-                new.append(word)
-            else:
-                self.young[word] = ids
-        for start in range(0, len(new), 1000):
-            self._encode_new(new[start:start + 1000])
-        for ids, gaps in known:
-            for at, word in gaps:
-                ids[at] = self.young[word]
-        return [b"".join(ids) for ids, _ in known]
+        column = pa.array(texts, pa.large_string()).fill_null("")
+        # Special tokens are spelt with "<|" and in lower case only.
+        special = pc.match_substring(column, "<|")
+        lower = pc.if_else(special, column, pc.ascii_lower(column))
+        return self._joined(pc.ascii_split_whitespace(lower), self._encode_words)
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
