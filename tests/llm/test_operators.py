@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -204,6 +205,19 @@ def test_repeated_words_are_looked_up_once():
     assert sorted(seen) == [b"a", b"tree"]
 
 
+def test_rare_words_do_not_fill_the_memory():
+    encoder = tokens.WordEncoder(tokens.tokenizer_json(), remembered=1000)
+    encoder.encode([" ".join(f"tree{i}" for i in range(1000, 3000)) + " often often"])
+    assert b"often" in encoder.young and len(encoder.young) < 200
+
+
+def test_texts_are_grouped_by_their_size():
+    texts = ["aaaa", None, "bb", "", "c" * 50, "é", "dddd", "e"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(8), "text": texts})
+    groups = [g.column(1).to_pylist() for g in tokens.text_groups([batch.slice(0, 0), batch, batch.slice(6)], 6)]
+    assert groups == [["aaaa", None, "bb", ""], ["c" * 50], ["é", "dddd"], ["e"], ["dddd", "e"]]
+
+
 def test_token_files(spark, documents, tokenizer, tmp_path):
     token_files.write_token_files(documents, str(tmp_path / "ids"))
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()

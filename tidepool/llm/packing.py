@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import stored
-from tidepool.llm.tokens import END_ID, id_lists, shared_encoder, tokenizer_json
+from tidepool.llm.tokens import END_ID, id_lists, shared_encoder, text_groups, tokenizer_json
 from tidepool.session import ship_package
 
 CAPACITY = 4096
-ROWS_AT_ONCE = 2000
 
 # Lengths in one sequence, longest first, and how many sequences are filled like that.
 Filling = tuple[tuple[int, ...], int]
@@ -43,21 +42,19 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                rows, pieces = [], []
-                for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        rows.append((row, piece, start // 4))
-                        pieces.append(ids[start:start + 4 * capacity])
-                row, piece, start = np.array(rows, np.int64).T
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)),
-                     pa.array(start), pa.array([len(x) // 4 for x in pieces], pa.int64()),
-                     id_lists(pieces), pa.array([zlib.crc32(x) for x in pieces], pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
+        for batch in text_groups(batches):
+            rows, pieces = [], []
+            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    rows.append((row, piece, start // 4))
+                    pieces.append(ids[start:start + 4 * capacity])
+            row, piece, start = np.array(rows, np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)),
+                 pa.array(start), pa.array([len(x) // 4 for x in pieces], pa.int64()),
+                 id_lists(pieces), pa.array([zlib.crc32(x) for x in pieces], pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from struct import pack
 
@@ -18,6 +18,8 @@ END_ID = 1
 # A control character that stands between words while new words are encoded together.
 FENCE = "\x01"
 NOTHING = pa.scalar(b"", pa.large_binary())
+# Encoding a group of texts takes about ten times their size in memory.
+BYTES_AT_ONCE = 4_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -59,7 +61,7 @@ class WordEncoder:
 
     This gives the ids of the whole text for tokenizers with the ``PREPARATION`` above. Texts for other
     tokenizers are encoded whole, which is slower. Two generations of about ``remembered`` words and parts
-    each bound the memory.
+    each bound the memory. Words that stand only once among the given texts fill a tenth of it at most.
     """
 
     def __init__(self, definition: str, remembered: int = 300_000):
@@ -123,8 +125,11 @@ class WordEncoder:
                 ids[at] = self.young[words[at]] = found
         if new:
             unseen = [words[at] for at in new]
-            for at, word, found in zip(new, unseen, encode(unseen), strict=True):
-                ids[at] = self.young[word] = found
+            again = (np.bincount(places.indices, minlength=len(words)) > 1)[new].tolist()
+            for at, word, found, frequent in zip(new, unseen, encode(unseen), again, strict=True):
+                ids[at] = found
+                if frequent or len(self.young) < self.remembered // 10:
+                    self.young[word] = found
         in_order = pa.array(ids, pa.large_binary()).take(places.indices)
         return _listed(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, in_order), NOTHING))
 
@@ -153,6 +158,22 @@ def shared_encoder(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def text_groups(batches: Iterable[pa.RecordBatch], most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut batches into groups of rows whose texts, in the second column, have at most ``most_bytes``.
+
+    A longer text is a group of its own. After each group, the memory that Arrow no longer uses goes back to the
+    system, because an executor and its Python workers have to share what there is.
+    """
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0), dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+            start = end
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Arrow lists of integers from encoded texts."""
     offsets = np.zeros(len(encoded) + 1, np.int32)
