@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,28 @@ def test_one_label_covers_a_list_of_numbers(spark):
     assert found == {1: ["123-45-6789", "987-65-4321", "111-22-3333"], 2: ["a1" * 10, "b2" * 10]}
 
 
+def test_hints_lose_no_personal_data(spark):
+    # Addresses, numbers and tokens made up for the test.
+    texts = [None, "", "no data", "a@b.c", "@b.c x@b", "1.2.3.4", "1.2.3", "v11.22.33.44.55", "4111-1111 11111111",
+             "4222222222222 12 34", "411 111", "+49 30 1234567", "GB82WEST12345698765432",
+             "GB82 WEST 1234 5698 7654 32", "ssn 123-45-6789",
+             *(f"token {'a' * i}7{'b' * (19 - i)}" for i in range(20)), "key x token " + "a" * 30]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(3, "a@b.c")], "doc_id long, text string")
+    kinds = pii.BASE_KINDS + pii.MORE_KINDS
+    plain = pii.find_personal_data(df, tuple(replace(k, hint=None) for k in kinds))
+    found = pii.find_personal_data(df, kinds)
+    assert rows(found, "*") == rows(plain, "*")
+    assert {s.kind for r in found.collect() for s in r.spans} == {k.name for k in kinds}
+    assert found.filter("doc_id between 15 and 34 and size(spans) = 1").count() == 20
+
+
+def test_texts_are_searched_once_for_each_kind(documents):
+    plan = pii.find_personal_data(documents)._jdf.queryExecution().optimizedPlan().toString()
+    for kind in pii.BASE_KINDS + pii.MORE_KINDS:
+        # Once for the matches and, where there are any, once for what stands between them.
+        assert plan.count(f", {kind.pattern}, ") == 2
+
+
 def test_personal_data_in_very_long_texts(spark):
     # Made-up texts that make careless patterns take quadratic time or overflow the stack.
     texts = ["a" * 300_000, "1" * 300_000, "x@" + "a." * 100_000 + "a", "1.1.1.1 " * 5_000]

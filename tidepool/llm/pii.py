Search texts for personal data only where a hint stands

Symptom: op9_personal_data spent 480 JVM CPU seconds per GB of documents, all in one map stage.
Evidence: seven slow patterns ran over every text, and the plan repeated each search wherever its matches were used, so the few texts with matches (2 to 7 % for most kinds) cost about a third of the time.
Fix: each kind but phone numbers has a cheap pattern that every valid match implies and that begins with a rare character; only texts with it are searched, and matches and the gaps between them are columns of their own, so each text is searched at most twice per kind.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 962 -> 248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 77 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8488 -> 1287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 203 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 277 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -42,6 +42,9 @@ class Kind:
 
     A span scores ``score``, plus half a point if one of ``context`` stands in the 40 characters before it.
     Groups in ``pattern`` neither backtrack nor recurse, so very long texts take linear time.
+
+    ``hint`` is a pattern that is found faster, as it begins with a rare character. Every text with a valid
+    match has to hold it; texts without it are not searched.
     """
 
     name: str
@@ -49,34 +52,42 @@ class Kind:
     valid: Callable[[Column], Column] | None = None
     score: float = 1.0
     context: str | None = None
+    hint: str | None = None
+
 
+# So many characters before a span are searched for context.
+CONTEXT_WIDTH = 40
 
 # Addresses and numbers that are personal data wherever they stand.
 BASE_KINDS = (
     # A match starts where a run of its characters does, or where the match before ended.
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+         hint=r"@[A-Za-z0-9-]++\."),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         lambda m: m.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?:\.|$)){4}$")),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn),
+         lambda m: m.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?:\.|$)){4}$"),
+         hint=r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn, hint=r"[0-9](?:[\x20-]?[0-9]){11}"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.char_length(_digits(m)).between(9, 15)),
 )
 # More kinds, found by check digits or by the words before them.
 MORE_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _mod_97),
+         _mod_97, hint=r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9])",
          lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.4,
-         r"(?i)(?:token|secret|password|passwd|api[ _-]?key|credential)"),
+         r"(?i)(?:token|secret|password|passwd|api[ _-]?key|credential)",
+         # Of 20 characters, at least ten stand on one side of a digit among them.
+         hint=r"[0-9](?:[A-Za-z0-9_-]{10}|(?<=[A-Za-z0-9_-]{11}))"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.4,
-         r"(?i)(?:\bssn\b|social security|national id|tax id)"),
+         r"(?i)(?:\bssn\b|social security|national id|tax id)", hint=r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
 )
 
 
-def _before(gaps: Column, matches: Column, width: int = 40) -> Column:
+def _before(gaps: Column, matches: Column, width: int = CONTEXT_WIDTH) -> Column:
     """For each match the last ``width`` characters before it, earlier matches included.
 
-    ``gaps`` holds what stands between a match and the one before it. Ends of ever more neighbours are put
-    together, so the work follows the number of matches.
+    ``gaps`` holds what stands between a match and the one before it, of which the last ``width`` characters
+    are enough. Ends of ever more neighbours are put together, so the work follows the number of matches.
     """
     def last(text: Column) -> Column:
         return F.right(text, F.lit(width))
@@ -98,15 +109,23 @@ def _before(gaps: Column, matches: Column, width: int = 40) -> Column:
     return joined(ends, gaps, 1)
 
 
-def _spans(text: Column, order: int, kind: Kind) -> Column:
+def _matches(text: Column, kind: Kind) -> Column:
+    """Matches of one kind in order; texts without its hint have none."""
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast("array<string>")) if kind.hint else found
+
+
+def _gaps(text: Column, matches: Column, kind: Kind) -> Column:
+    """Length and last characters of what stands between each match and the one before it."""
+    between = F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches))
+    return F.when(F.size(matches) > 0, F.transform(between, lambda b: F.struct(
+        F.char_length(b).alias("length"), F.right(b, F.lit(CONTEXT_WIDTH)).alias("end"))))
+
+
+def _spans(matches: Column, gaps: Column, order: int, kind: Kind) -> Column:
     """Spans of one kind, with their places counted in characters."""
-    pattern = F.lit(kind.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, kind.pattern, -1)
-    lengths = F.transform(matches, lambda m: F.char_length(m))
-    gaps = F.transform(F.slice(between, 1, F.size(matches)), lambda b: F.char_length(b))
     # A match ends after all gaps and matches up to it.
-    ends = running_total(F.zip_with(gaps, lengths, lambda g, n: g + n))
+    ends = running_total(F.zip_with(gaps, matches, lambda g, m: g["length"] + F.char_length(m)))
 
     def span(z: Column) -> Column:
         score = F.lit(kind.score)
@@ -118,7 +137,7 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
 
     columns = [matches.alias("match"), ends.alias("end")]
     if kind.context:
-        columns.append(_before(F.slice(between, 1, F.size(matches)), matches).alias("before"))
+        columns.append(_before(gaps["end"], matches).alias("before"))
     zipped = F.arrays_zip(*columns)
     valid = F.filter(zipped, lambda z: kind.valid(z["match"])) if kind.valid else zipped
     found = F.transform(valid, span)
@@ -137,5 +156,11 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + M
     empty texts have no spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    every = F.array_sort(F.flatten(F.array(*[_spans(text, i, k) for i, k in enumerate(kinds)])))
-    return docs.withColumn("spans", F.filter(every, lambda s: s["score"] >= min_score))
+    matches, gaps = ([f"__{name}_{i}" for i in range(len(kinds))] for name in ("matches", "gaps"))
+    # Columns of their own keep Spark from searching a text again wherever its matches are used.
+    searched = (docs.withColumns({m: _matches(text, k) for m, k in zip(matches, kinds, strict=True)})
+                .withColumns({g: _gaps(text, F.col(m), k) for m, g, k in zip(matches, gaps, kinds, strict=True)}))
+    every = F.array_sort(F.flatten(F.array(*[
+        _spans(F.col(m), F.col(g), i, k) for i, (m, g, k) in enumerate(zip(matches, gaps, kinds, strict=True))])))
+    return (searched.withColumn("spans", F.filter(every, lambda s: s["score"] >= min_score))
+            .drop(*matches, *gaps))
