@@ -86,10 +86,27 @@ def test_contamination(spark, documents):
 
 
 def test_contamination_without_broadcast(spark, documents, monkeypatch):
-    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    items = [(1, PASSAGE), (2, "first line"), (3, " ".join(f"wort{i % 997} und{i % 13}" for i in range(4000, 4020)))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    columns = "doc_id", "n_words", "n_hit", "cast(items as string)", "contaminated"
+    sent = rows(decontamination.find_contamination(documents, benchmark).selectExpr(*columns), "*")
     monkeypatch.setattr(decontamination, "BROADCAST_CHARACTERS", 0)
-    got = decontamination.find_contamination(documents, benchmark).filter("contaminated").collect()
-    assert [(r.doc_id, r["items"]) for r in got] == [(10, [1])]
+    found = decontamination.find_contamination(documents, benchmark)
+    assert rows(found.selectExpr(*columns), "*") == sent
+    got = found.filter("contaminated").collect()
+    assert {(r.doc_id, *r["items"]) for r in got} == {(10, 1), (1, 2)}
+
+
+def test_contamination_is_joined_without_texts(spark, documents):
+    def joined(plan):
+        below = plan.children()
+        found = [x for i in range(below.size()) for x in joined(below.apply(i))]
+        return [*found, plan.output().mkString(" ")] if plan.nodeName() == "Join" else found
+
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    found = decontamination.find_contamination(documents, benchmark).select("doc_id", "n_words", "n_hit", "items")
+    last = joined(found._jdf.queryExecution().optimizedPlan())[-1]
+    assert "__found#" in last and "text#" not in last
 
 
 def test_personal_data(documents):

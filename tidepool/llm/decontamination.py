Compare benchmark windows before documents are shuffled

Symptom: op8_decontamination shuffled 1.4 MB for each MB of documents that it read.
Evidence: every text crossed the network (568 of 712 MB on 0.51 GB of documents) only to have its words compared after a join with places that might hold a benchmark window; those places took another 140 MB.
Fix: where the benchmark is small enough to be on every executor, the words are compared while the document is being split, so that only hits are shuffled, and words are counted ahead of the join, so that texts stay behind unless the caller keeps them; larger benchmarks are still compared after the join, with each text split once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 548 -> 566 s, shuffle 0.72 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 4325 -> 4006 s, shuffle 7.20 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 342 -> 304 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,13 +2,14 @@
 
 Each item is cut into windows of words. A document can only hold a window if it holds the window's rarest
 word, so words are counted over all documents, and only the places of those anchor words are joined with
-windows. Places where the window would run over the document's ends drop out at once. The few that are
-left return to their documents, where the words are compared one by one.
+windows. Places where the window would run over the document's ends drop out at once. At the few that are
+left, the words are compared one by one: right there if the benchmark was sent to every executor, so that only
+hits return to their documents, or else after the places returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import stored, words
@@ -59,28 +60,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         .withColumn("rank", F.row_number().over(rarest)).filter("rank = 1 and n > 0")
         .select("word", "window_id", "at", "length"), "anchors")
 
+    def holds(w: Column, start: Column, window: Column) -> Column:
+        return F.slice(w, start + 1, F.size(window)) == window
+
+    in_place = size <= BROADCAST_CHARACTERS
     text = F.coalesce(F.col("text"), F.lit(""))
     # Rows that share an id are told apart by their texts.
     marked = (docs.drop("n_words", "n_hit", "items", "contaminated")
               .withColumn("__doc", F.xxhash64("doc_id", text)).withColumn("__more", F.xxhash64(text, "doc_id")))
-    places = (marked.select("__doc", "__more", words(F.col("text")).alias("w"))
-              .select("__doc", "__more", F.size("w").alias("n"), F.posexplode("w").alias("place", "word"))
+    places = (marked.select("__doc", "__more", words(F.col("text")).alias("__w"))
+              .select("__doc", "__more", "__w", F.size("__w").alias("n"), F.posexplode("__w").alias("place", "word"))
               .join(_sent_if_small(anchors, size), "word")
               .withColumn("start", F.col("place") - F.col("at"))
               .filter("start >= 0 and start + length <= n"))
-    candidates = (places.join(_sent_if_small(windows, size), "window_id")
-                  .groupBy("__doc", "__more")
-                  .agg(F.collect_set(F.struct("start", "item_id", "window")).alias("__found")))
-
-    found = F.filter("__found", lambda f: F.slice("__w", f["start"] + 1, F.size(f["window"])) == f["window"])
-    covered = F.flatten(F.transform(
-        "__hits", lambda f: F.sequence(f["start"], f["start"] + F.size(f["window"]) - 1)))
+    candidates = places.join(_sent_if_small(windows, size), "window_id")
+    found = ["start", "length", "item_id"]
+    if in_place:
+        candidates = candidates.filter(holds(F.col("__w"), F.col("start"), F.col("window")))
+    else:
+        found.append("window")
+    candidates = candidates.groupBy("__doc", "__more").agg(F.collect_set(F.struct(*found)).alias("__found"))
+
+    # The array around a document's words names them, so that the text is split once and not for each window.
+    compared = F.get(F.transform(F.array(words(F.col("text"))), lambda w: F.filter(
+        "__found", lambda f: holds(w, f["start"], f["window"]))), F.lit(0))
+    hits = F.col("__found") if in_place else F.when(F.col("__found").isNotNull(), compared)
+    covered = F.flatten(F.transform("__hits", lambda f: F.sequence(f["start"], f["start"] + f["length"] - 1)))
     rest = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
-    return (marked.join(candidates, ["__doc", "__more"], "left")
-            .withColumn("__w", words(F.col("text")))
-            .withColumn("__hits", F.when(F.col("__found").isNotNull(), found))
+    # Words are counted ahead of the join, which then needs no texts unless the caller does.
+    return (marked.withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+            .join(candidates, ["__doc", "__more"], "left")
+            .withColumn("__hits", hits)
             .withColumns({
-                "n_words": F.size("__w").cast("long"),
                 "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"),
                 "items": F.coalesce(F.array_sort(F.array_compact(F.array_distinct(
                     F.transform("__hits", lambda f: f["item_id"])))), F.array().cast("array<long>"))})
