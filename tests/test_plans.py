@@ -2,10 +2,12 @@
 single partition, filters reach the Parquet scan, and column-expression jobs stay in the JVM."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators.windows import sliding_counts
 from tidepool.plans import hot_items, lateness, sensor_jobs, topic_jobs, word_count
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -77,6 +79,25 @@ def test_windows_are_counted_in_all_partitions(spark):
     assert hot_items.open_window_counts(panes).rdd.getNumPartitions() == partitions
 
 
+def test_categories_are_ranked_where_their_items_are_counted(spark, data_root):
+    # One shuffle merges the panes and one brings a category's items together.
+    assert _plan(hot_items.hot_items_per_category(spark, f"{data_root}/sf0.01")).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("size", [300, 3600, 7200])
+def test_counts_for_a_ranking_are_those_of_all_windows(spark, size):
+    times = [None, -1, 0, 299, 300, 3299, 3300, 3600, 3600, 7199, 86_400]
+    rows = [(category, item, t) for category in (None, 1, 2) for item in (None, 3, 4, 4) for t in times]
+    views = spark.createDataFrame(rows, "category_id int, item_id long, timestamp long")
+
+    def counts(df, **kwargs):
+        found = sliding_counts(df, ["category_id", "item_id"], size_seconds=size, **kwargs)
+        return Counter(map(tuple, found.select("category_id", "item_id", "window_end", "cnt").collect()))
+
+    assert counts(views, together=["category_id"]) == counts(views)
+    assert not counts(views.limit(0), together=["category_id"])
+
+
 def test_top_words_rank_only_the_top_rows(spark, data_root):
     plan = _plan(word_count.word_count_top_n(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan

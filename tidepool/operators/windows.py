Rank a category's items where their windows are counted

Symptom: hot_items_per_category shuffled 191 MB for a behaviour table of about 50 MB.
Evidence: 133 MB of it were 12.6 million window counts, sent to be ranked by category; few categories have many items in a task, so keeping the top five ahead of that shuffle hardly made it smaller.
Fix: each five-minute count is sent to the category's task for each of the one or two hours in which its windows end; the twelve windows of an hour are summed in one row per item and ranked right there.
Effect: at 1 GB of input CPU 664 -> 454 s, shuffle 2.59 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2919 -> 2030 s, shuffle 13.78 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1141 -> 621 MB; with hot keys, at 1 GB of input CPU 624 -> 438 s, shuffle 2.15 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 327 MB.

@@ -23,6 +23,10 @@ def tumbling(readings: DataFrame, size: str, aggs: Sequence[Column], key: str =
                           *[c for c in grouped.columns if c not in (key, "w")])
 
 
+# Windows that are counted in one row when keys are ranked afterwards.
+STRETCH_WINDOWS = 12
+
+
 def spread_by_key(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Panes dealt over all shuffle partitions by key, ahead of their fan-out to windows.
 
@@ -36,7 +40,7 @@ def spread_by_key(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "timestamp",
                    size_seconds: int = 3600, slide_seconds: int = 300,
-                   weight: Column | None = None) -> DataFrame:
+                   weight: Column | None = None, together: Sequence[str] = ()) -> DataFrame:
     """Count rows per key in every sliding window of ``size_seconds`` starting every
     ``slide_seconds`` (epoch-aligned). Returns keys, window_end (timestamp) and cnt.
 
@@ -44,6 +48,10 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
     before the shuffle, and only the pane counts are fanned out to the size/slide windows each
     pane belongs to. A hot key therefore costs one partial count per task, and the fan-out works
     on panes rather than events, in tasks of bounded size.
+
+    To rank keys within some of them, name those in ``together``. The result then also has ``stretch``, which
+    numbers runs of successive windows, and a ranking grouped by ``together``, ``stretch`` and window_end needs no
+    further shuffle. Weights must not be null in this case.
     """
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
@@ -51,6 +59,8 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
     slot = F.floor(F.col(epoch_col) / F.lit(slide_seconds)).cast("bigint")
     amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
     panes = events.groupBy(*keys, slot.alias("_slot")).agg(amount.alias("_n"))
+    if together:
+        return _counts_by_stretch(panes, keys, together, per_window, slide_seconds)
     fanned = spread_by_key(panes, keys).select(*keys, "_n", F.explode(F.sequence(F.lit(1), F.lit(per_window)))
                           .alias("_j"), "_slot")
     ends = (F.col("_slot") + F.col("_j")) * F.lit(slide_seconds)
@@ -58,6 +68,31 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], epoch_col: str = "tim
             .select(*keys, F.timestamp_seconds("_end").alias("window_end"), "cnt"))
 
 
+def _counts_by_stretch(panes: DataFrame, keys: Sequence[str], together: Sequence[str], per_window: int,
+                       slide_seconds: int) -> DataFrame:
+    """Window counts from panes, with all keys of one stretch that agree in ``together`` in one task.
+
+    A pane is sent once to each stretch that it counts in, rather than once for each window. A key has one row
+    with a sum for each window of a stretch, which takes less memory than a row for each window.
+    """
+    def stretch(slots: int) -> Column:
+        return F.floor((F.col("_slot") + slots) / F.lit(STRETCH_WINDOWS))
+
+    # The outer form keeps events without a time.
+    dealt = spread_by_key(panes.select("*", F.explode_outer(F.sequence(stretch(1), stretch(per_window)))
+                                       .alias("stretch")), [*together, "stretch"])
+    first = F.col("stretch") * STRETCH_WINDOWS
+    amounts = [F.when((first + i - F.col("_slot")).between(1, per_window), F.col("_n"))
+               for i in range(STRETCH_WINDOWS)]
+    # Their windows have no end and are one group.
+    amounts[0] = amounts[0].when(F.col("_slot").isNull(), F.col("_n") * per_window)
+    sums = [F.sum(amount).cast("bigint").alias(f"_{i}") for i, amount in enumerate(amounts)]
+    counted = dealt.groupBy(*keys, "stretch").agg(*sums).select(
+        *keys, "stretch", F.posexplode(F.array(*[f"_{i}" for i in range(STRETCH_WINDOWS)])).alias("_i", "cnt"))
+    return counted.where(F.col("cnt").isNotNull()).select(
+        *keys, "stretch", F.timestamp_seconds((first + F.col("_i")) * slide_seconds).alias("window_end"), "cnt")
+
+
 def gap_sessions(events: DataFrame, keys: Sequence[str], gap_seconds: int,
                  aggs: dict[str, Column], epoch_col: str = "timestamp",
                  chunk_seconds: int = 60, earlier: DataFrame | None = None) -> DataFrame:

@@ -54,8 +54,8 @@ def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed items of each category in every sliding hour."""
     views = page_views(spark, data_dir).where(F.col("category_id").isNotNull())
     counts = windows.sliding_counts(views, ["category_id", "item_id"], "timestamp",
-                                    WINDOW_SECONDS, SLIDE_SECONDS)
-    ranked = ranking.rank_hot_items(counts, TOP_N, group_cols=("category_id", "window_end"))
+                                    WINDOW_SECONDS, SLIDE_SECONDS, together=["category_id"])
+    ranked = ranking.rank_hot_items(counts, TOP_N, group_cols=("category_id", "stretch", "window_end"))
     return ranked.select("category_id", "window_end", "item_id", "cnt", "row_num")
 
 
